@@ -153,9 +153,10 @@ def duplicate_report(df: DataFrame, key: Sequence[str], copies: str = "copies")
     back, rather than windowed, so a hot key is never sorted or buffered as
     one group.  Keys compare NULL-safely.
     """
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias(copies)).filter(F.col(copies) > 1)
-    cond = [df[k].eqNullSafe(counts[k]) for k in key]
-    return df.join(counts, cond, "inner").select(*[df[c] for c in df.columns], counts[copies])
+    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]
+    counts = df.groupBy(*renamed).agg(F.count(F.lit(1)).alias(copies)).filter(F.col(copies) > 1)
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(key)]
+    return df.join(counts, cond, "inner").select(*df.columns, copies)
 
 
 def order_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:

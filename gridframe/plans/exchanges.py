@@ -119,6 +119,10 @@ SELECT '{feed}' AS flow_type, bidding_zone_from, bidding_zone_to, for_date, sum(
 FROM both_ways GROUP BY ALL
 """
 
+NET_EXCHANGES_PHYSICAL_SQL = NET_EXCHANGES_SQL.format(feed="physical_flow")
+NET_EXCHANGES_DA_COMEX_SQL = NET_EXCHANGES_SQL.format(feed="da_comex")
+NET_EXCHANGES_DA_TOTAL_COMEX_SQL = NET_EXCHANGES_SQL.format(feed="da_total_comex")
+
 NAME_FLOW_ENDPOINTS_SQL = """
 SELECT e.feed, a_out.name AS bidding_zone_from, a_in.name AS bidding_zone_to,
        e.for_date AT TIME ZONE 'UTC' AS for_date, e.value
@@ -145,7 +149,7 @@ SELECT zone, 'BE', for_date, -v FROM h
 """
 
 RECONCILED_FLOWS_SQL = f"""
-WITH e AS ({NET_EXCHANGES_SQL.format(feed='physical_flow')}),
+WITH e AS ({NET_EXCHANGES_PHYSICAL_SQL}),
 l AS ({BE_BORDER_FLOWS_SQL})
 SELECT CASE WHEN e.for_date IS NOT NULL THEN e.bidding_zone_from ELSE l.bidding_zone_from END AS bidding_zone_from,
        CASE WHEN e.for_date IS NOT NULL THEN e.bidding_zone_to ELSE l.bidding_zone_to END AS bidding_zone_to,

@@ -68,16 +68,16 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     The batch replaces every non-key column of a stored key, even with NULL.
     Keys compare NULL-safely.
     """
-    keys = batch.select(*key).distinct()
-    cond = [target[k].eqNullSafe(keys[k]) for k in key]
+    keys = batch.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]).distinct()
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(key)]
     kept = target.join(keys, cond, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 
 def merge_insert_if_absent(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Batch rows whose key no stored row has; stored rows never change."""
-    keys = target.select(*key).distinct()
-    cond = [batch[k].eqNullSafe(keys[k]) for k in key]
+    keys = target.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]).distinct()
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(key)]
     return batch.join(keys, cond, "left_anti")
 
 

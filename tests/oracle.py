@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -32,6 +33,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm_value(v.item())
     if type(v).__name__ == "datetime" and getattr(v, "tzinfo", None) is not None:
