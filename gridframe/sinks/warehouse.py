@@ -56,10 +56,8 @@ class TableSpec:
         return T.StructType(fields)
 
     def with_partitions(self, df: DataFrame) -> DataFrame:
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        for name, expr in self.partitions:
-            out = out.withColumn(name, F.expr(expr).cast("string"))
-        return out
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+                         *[F.expr(expr).cast("string").alias(name) for name, expr in self.partitions])
 
 
 def merge_upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
