@@ -79,6 +79,25 @@ def merge_insert_if_absent(target: DataFrame, batch: DataFrame, key: Sequence[st
     return batch.join(keys, cond, "left_anti")
 
 
+def merge_latest(target: DataFrame, batch: DataFrame, key: Sequence[str], order: str = "landing") -> DataFrame:
+    """Upsert that keeps, per key, the row with the greatest ``order`` (stored rows without one lose).
+
+    Stored keys the batch lacks stay as they are, repeats included.  For a
+    contested key the latest landing wins whichever arrives first, so
+    loading batches in any order, or loading one twice, gives the same
+    table.
+    """
+    from gridframe.operators.series import latest_per_key
+
+    keys = batch.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]).distinct()
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(key)]
+    kept = target.join(keys, cond, "left_anti")
+    contested = target.join(keys, cond, "left_semi").unionByName(batch.select(*target.columns))
+    rank = F.struct(F.col(order).isNotNull().cast("int"), F.col(order))
+    best = latest_per_key(contested, list(key), [rank])
+    return kept.unionByName(best.select(*target.columns))
+
+
 class Warehouse:
     """Stored tables under one root folder."""
 
@@ -199,6 +218,14 @@ class Warehouse:
         """Upsert a batch holding one row per key; only touched partitions are rewritten."""
         return self._merge(batch, spec, merge_upsert)
 
+    def upsert_latest(self, batch: DataFrame, spec: TableSpec, order: str = "landing") -> DataFrame:
+        """Upsert where the latest landing wins per key, whatever order batches arrive in."""
+        return self._merge(batch, spec, lambda existing, staged, key: merge_latest(existing, staged, key, order))
+
+    def append_side(self, df: DataFrame, name: str) -> None:
+        """Append rows to a report table (one per micro-batch, for instance)."""
+        df.write.mode("append").parquet(self.path(name))
+
     def insert_if_absent(self, batch: DataFrame, spec: TableSpec) -> DataFrame:
         """Append batch rows for keys the table lacks; stored rows never change."""
         def merge(existing, staged, key):

@@ -52,12 +52,16 @@ def _usable(docs: DataFrame) -> DataFrame:
 
 
 def dedupe_landings(rows: DataFrame, key: Sequence[str], columns: Sequence[str], ordinal: Sequence[str],
-                    first_in_file: bool) -> DataFrame:
-    """One row per key: latest landing, then greatest path, then first (or last) in the file."""
+                    first_in_file: bool, with_landing: bool = False) -> DataFrame:
+    """One row per key: latest landing, then greatest path, then first (or last) in the file.
+
+    With ``with_landing`` the winning order is kept as a ``landing`` struct.
+    """
     order = landing_order([F.col(c) for c in ordinal], first_in_file=first_in_file)
     tagged = rows.select(*columns, *[o.alias(f"_ord{i}") for i, o in enumerate(order)])
-    best = latest_per_key(tagged, key, [F.col(f"_ord{i}") for i in range(len(order))])
-    return best.select(*columns)
+    ords = [F.col(f"_ord{i}") for i in range(len(order))]
+    best = latest_per_key(tagged, key, ords)
+    return best.select(*columns, *([F.struct(*ords).alias("landing")] if with_landing else []))
 
 
 def repeated_in_file(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -92,7 +96,7 @@ OUTAGE_FEEDS = ("forced_outages", "planned_outages")
 _OUTAGE_TIMES = ("startdatetime", "enddatetime", "startoutagetstime", "endoutagetstime", "lastupdated")
 
 
-def outages(files: DataFrame, feeds: Sequence[str] = OUTAGE_FEEDS) -> Parsed:
+def outages(files: DataFrame, feeds: Sequence[str] = OUTAGE_FEEDS, with_landing: bool = False) -> Parsed:
     """Outage messages, every version kept; the latest landing wins per ``(feed, mrid, version)``."""
     schema = _fields(total_count=L, results=T.ArrayType(OUTAGE_ELEMENT))
     parts = [parse_json_files(files, schema, f"elia/{f}/") for f in feeds]
@@ -107,7 +111,8 @@ def outages(files: DataFrame, feeds: Sequence[str] = OUTAGE_FEEDS) -> Parsed:
         (to_instant(F.col(f"e.{c}")) if c in _OUTAGE_TIMES else F.col(f"e.{c}")).alias(c)
         for c in OUTAGE_COLUMNS[1:]]
     rows = exploded.select("path", "modification_time", "i", *cols)
-    return Parsed(dedupe_landings(rows, OUTAGE_KEY, OUTAGE_COLUMNS, ["i"], first_in_file=False), _rejects(docs))
+    best = dedupe_landings(rows, OUTAGE_KEY, OUTAGE_COLUMNS, ["i"], first_in_file=False, with_landing=with_landing)
+    return Parsed(best, _rejects(docs))
 
 
 # -- French operator -------------------------------------------------------

@@ -107,12 +107,18 @@ def _ordinal() -> list[Column]:
     return [F.col("s_i"), F.col("p_i"), F.col("q_i")]
 
 
-def _dedupe(rows: DataFrame, key: Sequence[str], columns: Sequence[str], first_in_file: bool = False) -> DataFrame:
-    """Latest landing per key (then greatest path, then document order) -- one row per key."""
+def _dedupe(rows: DataFrame, key: Sequence[str], columns: Sequence[str], first_in_file: bool = False,
+            with_landing: bool = False) -> DataFrame:
+    """Latest landing per key (then greatest path, then document order) -- one row per key.
+
+    With ``with_landing`` the winning order is kept as a ``landing`` struct,
+    so later loads can compare against what is stored.
+    """
     order = landing_order(_ordinal(), first_in_file=first_in_file)
     tagged = rows.select(*columns, *[o.alias(f"_ord{i}") for i, o in enumerate(order)])
-    best = latest_per_key(tagged, key, [F.col(f"_ord{i}") for i in range(len(order))])
-    return best.select(*columns)
+    ords = [F.col(f"_ord{i}") for i in range(len(order))]
+    best = latest_per_key(tagged, key, ords)
+    return best.select(*columns, *([F.struct(*ords).alias("landing")] if with_landing else []))
 
 
 def _s(name: str) -> Column:
@@ -126,7 +132,7 @@ GENERATION_COLUMNS = ["for_date", "bidding_zone", "psr_type", "flow_type", "gene
 GENERATION_KEY = ["bidding_zone", "psr_type", "flow_type", "for_date"]
 
 
-def generation_by_fuel(files: DataFrame, dedupe: bool = True) -> Parsed:
+def generation_by_fuel(files: DataFrame, dedupe: bool = True, with_landing: bool = False) -> Parsed:
     """Generation and own consumption per zone, production type and interval.
 
     A series with an in-zone is generation in that zone, else one with an
@@ -145,7 +151,8 @@ def generation_by_fuel(files: DataFrame, dedupe: bool = True) -> Parsed:
         .otherwise(F.lit("unknown")).alias("flow_type"),
         F.col("q.quantity").try_cast("double").alias("generation_mw"),
         _s("quantity_Measure_Unit.name").alias("unit"), "doc_type")
-    out = _dedupe(rows, GENERATION_KEY, GENERATION_COLUMNS) if dedupe else rows.select(*GENERATION_COLUMNS)
+    out = (_dedupe(rows, GENERATION_KEY, GENERATION_COLUMNS, with_landing=with_landing) if dedupe
+           else rows.select(*GENERATION_COLUMNS))
     return Parsed(out, _rejects(docs))
 
 
@@ -158,7 +165,7 @@ LOAD_COLUMNS = ["for_date", "out_bidding_zone_mrid", "load_mw", "mrid", "busines
 LOAD_KEY = ["out_bidding_zone_mrid", "for_date"]
 
 
-def zone_load(files: DataFrame, dedupe: bool = True) -> Parsed:
+def zone_load(files: DataFrame, dedupe: bool = True, with_landing: bool = False) -> Parsed:
     """Total load per zone and interval with its series attributes; acknowledgements give no rows."""
     docs = parse_documents(under(files, "entsoe/load/"), document_schema(LOAD_SERIES),
                            ["GL_MarketDocument"], ["A65"])
@@ -170,7 +177,8 @@ def zone_load(files: DataFrame, dedupe: bool = True) -> Parsed:
         _s("mRID").alias("mrid"), _s("businessType").alias("business_type"),
         _s("objectAggregation").alias("object_aggregation"),
         _s("quantity_Measure_Unit.name").alias("quantity_measure_unit"), _s("curveType").alias("curve_type"))
-    out = _dedupe(rows, LOAD_KEY, LOAD_COLUMNS) if dedupe else rows.select(*LOAD_COLUMNS)
+    out = (_dedupe(rows, LOAD_KEY, LOAD_COLUMNS, with_landing=with_landing) if dedupe
+           else rows.select(*LOAD_COLUMNS))
     return Parsed(out, _rejects(docs))
 
 
@@ -184,7 +192,8 @@ EXCHANGE_COLUMNS = ["for_date", "in_domain", "out_domain", "value", "unit", "doc
 EXCHANGE_KEY = ["feed", "in_domain", "out_domain", "for_date"]
 
 
-def cross_border_exchanges(files: DataFrame, feeds: Sequence[str] = EXCHANGE_FEEDS, dedupe: bool = True) -> Parsed:
+def cross_border_exchanges(files: DataFrame, feeds: Sequence[str] = EXCHANGE_FEEDS, dedupe: bool = True,
+                           with_landing: bool = False) -> Parsed:
     """Physical flows and scheduled exchanges; the feed is the path's second folder.
 
     Domain tags fall back to the bidding-zone tags; the unit is optional.
@@ -199,7 +208,8 @@ def cross_border_exchanges(files: DataFrame, feeds: Sequence[str] = EXCHANGE_FEE
         F.coalesce(_s("out_Domain.mRID"), _s("outBiddingZone_Domain.mRID")).alias("out_domain"),
         F.col("q.quantity").try_cast("double").alias("value"),
         _s("quantity_Measure_Unit.name").alias("unit"))
-    out = _dedupe(rows, EXCHANGE_KEY, EXCHANGE_COLUMNS) if dedupe else rows.select(*EXCHANGE_COLUMNS)
+    out = (_dedupe(rows, EXCHANGE_KEY, EXCHANGE_COLUMNS, with_landing=with_landing) if dedupe
+           else rows.select(*EXCHANGE_COLUMNS))
     return Parsed(out, _rejects(docs))
 
 
@@ -210,7 +220,7 @@ PRICE_COLUMNS = ["for_date", "bidding_zone", "resolution", "price", "currency",
 PRICE_KEY = ["bidding_zone", "resolution", "for_date"]
 
 
-def day_ahead_prices(files: DataFrame, dedupe: bool = True) -> Parsed:
+def day_ahead_prices(files: DataFrame, dedupe: bool = True, with_landing: bool = False) -> Parsed:
     """Day-ahead prices per zone, keeping each resolution (``60min``, ``15min``) as its own key."""
     docs = parse_documents(under(files, "entsoe/prices/"),
                            document_schema(PRICE_SERIES, point_fields=("position", "price.amount")),
@@ -222,7 +232,8 @@ def day_ahead_prices(files: DataFrame, dedupe: bool = True) -> Parsed:
         resolution_label(F.col("p.resolution")).alias("resolution"),
         F.col("q")["price.amount"].try_cast("double").alias("price"),
         _s("currency_Unit.name").alias("currency"), _s("price_Measure_Unit.name").alias("unit"))
-    out = _dedupe(rows, PRICE_KEY, PRICE_COLUMNS) if dedupe else rows.select(*PRICE_COLUMNS)
+    out = (_dedupe(rows, PRICE_KEY, PRICE_COLUMNS, with_landing=with_landing) if dedupe
+           else rows.select(*PRICE_COLUMNS))
     return Parsed(out, _rejects(docs))
 
 
