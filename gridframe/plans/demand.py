@@ -9,16 +9,16 @@ from gridframe.catalog import read_table
 from gridframe.operators import balances as bal
 from gridframe.operators import reconcile as rec
 from gridframe.plans import belgium
-from gridframe.plans.feeds import ingest_grid_load
+from gridframe.plans.feeds import grid_load
 from gridframe.plans.generation import generation, signed_generation_from
-from gridframe.plans.ingest import ingest_zone_load
+from gridframe.plans.ingest import zone_load
 
 QUARTER_HOUR = "PT15M"
 
 
 def align_demand(spark: SparkSession, root: str) -> DataFrame:
     """Grid load (from landed files) and total load on the union of their quarter-hours."""
-    grid = (ingest_grid_load(spark, root).filter(F.col("resolutioncode") == QUARTER_HOUR)
+    grid = (grid_load(spark, root).filter(F.col("resolutioncode") == QUARTER_HOUR)
             .select(F.col("datetime").alias("for_date"), F.col("eliagridload").alias("grid_load")))
     total = (read_table(spark, root, "be_load", ["datetime", "resolutioncode", "totalload"])
              .filter(F.col("resolutioncode") == QUARTER_HOUR)
@@ -28,7 +28,7 @@ def align_demand(spark: SparkSession, root: str) -> DataFrame:
 
 def _zone_demand(spark: SparkSession, root: str, zone: str) -> DataFrame:
     areas = read_table(spark, root, "areas", ["code", "name"])
-    return bal.demand_by_zone(ingest_zone_load(spark, root), areas).filter(F.col("bidding_zone") == zone)
+    return bal.demand_by_zone(zone_load(spark, root), areas).filter(F.col("bidding_zone") == zone)
 
 
 def reconcile_demand(spark: SparkSession, root: str, zone: str = "BE", fill_gaps: bool = False) -> DataFrame:

@@ -77,6 +77,11 @@ def _wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
 
 # -- Belgian operator ------------------------------------------------------
 
+def grid_load(spark: SparkSession, root: str) -> DataFrame:
+    """Grid load as a first load of the landed JSON arrays stores it, as one lazy plan."""
+    return jf.grid_load(landed(spark, root)).rows
+
+
 def ingest_grid_load(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stored Belgian grid load from landed JSON arrays, latest landing winning per instant."""
     wh = _wh(spark, warehouse)
@@ -96,7 +101,7 @@ def ingest_outages(spark: SparkSession, root: str, warehouse: Warehouse | None =
 def outages_updated_in_window(spark: SparkSession, root: str, start: str = "2024-06-01",
                               end: str = "2024-06-30") -> DataFrame:
     """Outage versions last updated in the publication window ``[start, end + 1 day)`` UTC."""
-    return ser.publication_window(ingest_outages(spark, root), "lastupdated", start, end)
+    return ser.publication_window(jf.outages(landed(spark, root)).rows, "lastupdated", start, end)
 
 
 # -- French operator -------------------------------------------------------
@@ -214,7 +219,7 @@ INDICATOR_GRAINS = ("five_minutes", "ten_minutes", "fifteen_minutes", "hour", "d
 
 def resample_indicator_values(spark: SparkSession, root: str) -> DataFrame:
     """Indicator values resampled on Madrid wall-clock time to seven grains, as mean, sum and count."""
-    values = ingest_indicator_values(spark, root)
+    values = jf.indicator_values(landed(spark, root))[0].rows
     out = ser.resample(values, ["indicator_id", "geo_id"], "for_date_cet", "value", INDICATOR_GRAINS)
     return out.select("indicator_id", "geo_id", "grain", F.col("period_start").cast("timestamp_ntz").alias("period_start"),
                       "avg_value", "sum_value", "points")

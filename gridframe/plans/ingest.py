@@ -146,10 +146,15 @@ def ingest_zone_load(spark: SparkSession, root: str, warehouse: Warehouse | None
     return wh.upsert(parsed.rows, ZONE_LOAD)
 
 
+def zone_load(spark: SparkSession, root: str) -> DataFrame:
+    """Zone load as a first load of the landed A65 documents stores it, as one lazy plan."""
+    return mx.zone_load(landed(spark, root)).rows
+
+
 def demand_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Stored zone load with zone names."""
+    """Zone load with zone names: the demand model read by reconciliation."""
     areas = read_table(spark, root, "areas", ["code", "name"])
-    return bal.demand_by_zone(ingest_zone_load(spark, root), areas)
+    return bal.demand_by_zone(zone_load(spark, root), areas)
 
 
 def ingest_day_ahead_prices(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -160,10 +165,15 @@ def ingest_day_ahead_prices(spark: SparkSession, root: str, warehouse: Warehouse
     return wh.upsert(parsed.rows, PRICES)
 
 
+def day_ahead_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Day-ahead prices as a first load of the landed A44 documents stores them, as one lazy plan."""
+    return mx.day_ahead_prices(landed(spark, root)).rows
+
+
 def prices_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Stored day-ahead prices with zone names."""
+    """Day-ahead prices with zone names, at every resolution."""
     areas = read_table(spark, root, "areas", ["code", "name"])
-    return bal.prices_by_zone(ingest_day_ahead_prices(spark, root), areas)
+    return bal.prices_by_zone(day_ahead_prices(spark, root), areas)
 
 
 def hourly_prices(spark: SparkSession, root: str) -> DataFrame:
