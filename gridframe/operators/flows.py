@@ -72,7 +72,8 @@ def net_hourly_pairs(named: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     forward = _sum_or_null(fw, -bw)
     backward = _sum_or_null(bw, -fw)
     self_pair = lo.eqNullSafe(hi)
-    rows = F.when(self_pair, F.array(F.struct(lo.alias(FROM), hi.alias(TO), forward.alias(V))))\
+    # A zone paired with itself nets its own mirror: mean - mean.
+    rows = F.when(self_pair, F.array(F.struct(lo.alias(FROM), hi.alias(TO), (fw - fw).alias(V))))\
         .otherwise(F.array(F.struct(lo.alias(FROM), hi.alias(TO), forward.alias(V)),
                            F.struct(hi.alias(FROM), lo.alias(TO), backward.alias(V))))
     return (pairs.select(*group, T, F.inline(rows))

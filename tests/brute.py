@@ -197,3 +197,182 @@ def grid_load_batch(root: str) -> list[tuple]:
             rows.append((mtime, path, i, (_instant(e["datetime"]), e.get("resolutioncode"),
                                           None if v is None else float(v))))
     return latest(rows, lambda r: r[0])
+
+
+def _json_files(root, prefix):
+    for path, mtime, content in landed(root, prefix):
+        try:
+            yield path, mtime, json.loads(content)
+        except ValueError:
+            continue
+
+
+def _float(v):
+    return None if v is None else float(v)
+
+
+def rte_series_batch(root, prefix, field, key_fields, first_only=False, drop_total=False, trim=False):
+    rows = []
+    for path, mtime, doc in _json_files(root, prefix):
+        series = doc.get(field) if isinstance(doc, dict) else None
+        if series is None:
+            continue
+        if trim:
+            first, last = path.split("/")[2].split("_")
+            lo = _paris_bound(first, 0)
+            hi = _paris_bound(last, 23)
+        for si, s in enumerate(series):
+            if first_only and si > 0:
+                break
+            if drop_total and s.get("production_type") == "TOTAL":
+                continue
+            for vi, v in enumerate(s.get("values") or []):
+                start = _instant(v["start_date"])
+                if trim and not (lo <= start <= hi):
+                    continue
+                rec = tuple(s.get(k) for k in key_fields) + (start, _instant(v["end_date"]),
+                                                             _instant(v["updated_date"]), _float(v.get("value")))
+                rows.append((mtime, path, (-si, -vi), rec))
+    n = len(key_fields)
+    return latest(rows, lambda r: r[: n + 1])
+
+
+def _paris_bound(day: str, hour: int) -> dt.datetime:
+    from zoneinfo import ZoneInfo
+    local = dt.datetime.fromisoformat(day).replace(hour=hour, tzinfo=ZoneInfo("Europe/Paris"))
+    return local.astimezone(UTC).replace(tzinfo=None)
+
+
+def rte_unit_batch(root):
+    rows = []
+    for path, mtime, doc in _json_files(root, "rte/actual_generations_per_unit/"):
+        first, last = path.split("/")[2].split("_")
+        lo, hi = _paris_bound(first, 0), _paris_bound(last, 23)
+        for ui, u in enumerate(doc.get("actual_generations_per_unit") or []):
+            unit = u["unit"]
+            for vi, v in enumerate(u.get("values") or []):
+                start = _instant(v["start_date"])
+                if not (lo <= start <= hi):
+                    continue
+                rows.append((mtime, path, (-ui, -vi), (unit.get("eic_code"), start, unit.get("production_type"),
+                                                        unit.get("name"), _instant(v["end_date"]),
+                                                        _instant(v["updated_date"]), v.get("value"))))
+    return latest(rows, lambda r: (r[0], r[1]))
+
+
+def french_flow_batch(root):
+    rows = []
+    for path, mtime, doc in _json_files(root, "rte/physical_flows/"):
+        for fi, f in enumerate(doc.get("physical_flows") or []):
+            for vi, v in enumerate(f.get("values") or []):
+                rows.append((mtime, path, (-fi, -vi), (f["sender_country_name"], f["receiver_country_name"],
+                                                        _instant(v["start_date"]), v.get("value"))))
+    points = latest(rows, lambda r: (r[0], r[1], r[2]))
+    out = {}
+    for snd, rcv, start, value in points:
+        if rcv == "France":
+            out.setdefault((snd, start), [None, None])[0] = _float(value)
+        elif snd == "France":
+            out.setdefault((rcv, start), [None, None])[1] = _float(value)
+    return [(k[0], k[1], i, e, None if i is None or e is None else i - e) for k, (i, e) in out.items()]
+
+
+def outage_batch(root):
+    rows = []
+    times = ("startdatetime", "enddatetime", "startoutagetstime", "endoutagetstime")
+    for feed in ("forced_outages", "planned_outages"):
+        for path, mtime, doc in _json_files(root, f"elia/{feed}/"):
+            for i, r in enumerate(doc.get("results") or []):
+                rec = (feed, r.get("mrid"), r.get("version"), *[_instant(r[t]) if r.get(t) else None for t in times],
+                       r.get("productionunitname"), r.get("uniteic"), _float(r.get("technicalpmax")),
+                       _float(r.get("availablepowerduringoutage")), r.get("outagereason"), r.get("outagestatus"),
+                       _instant(r["lastupdated"]) if r.get("lastupdated") else None)
+                rows.append((mtime, path, i, rec))
+    return latest(rows, lambda r: r[:3])
+
+
+def indicator_batch(root):
+    rows = []
+    for path, mtime, doc in _json_files(root, "esios/indicators/"):
+        ind = doc.get("indicator") or {}
+        for i, v in enumerate(ind.get("values") or []):
+            wall = dt.datetime.fromisoformat(re.sub(r"(Z|[+-]\d\d:\d\d)$", "", v["datetime"]))
+            rows.append((mtime, path, i, (ind.get("id"), ind.get("short_name"), v.get("geo_id"), v.get("geo_name"),
+                                          _instant(v["datetime_utc"]), wall, _float(v.get("value")),
+                                          ind.get("composited"), ind.get("step_type"), ind.get("disaggregated"),
+                                          _instant(ind["values_updated_at"]))))
+    return latest(rows, lambda r: (r[0], r[2], r[4]))
+
+
+def hydro_batch(root):
+    rows = []
+    names = {"Small Hydro": 0, "Run-of-River": 1, "Reservoirs": 2, None: 3}
+    for path, mtime, doc in _json_files(root, "ren/hydro/"):
+        day = dt.datetime.fromisoformat(path.split("/")[2])
+        arrays = [None] * 4
+        for s in doc.get("series") or []:
+            k = names.get(s.get("name"), -1)
+            if k >= 0 and arrays[k] is None:
+                arrays[k] = s.get("data") or []
+        n = max(len(a or []) for a in arrays)
+        for i in range(n):
+            vals = [a[i] if a is not None and i < len(a) else None for a in arrays]
+            total = sum(v for v in vals[:3] if v is not None)
+            rec = (day + dt.timedelta(minutes=15 * i), vals[0], vals[1], vals[2],
+                   None if vals[3] is None else abs(vals[3]), float(total))
+            rows.append((mtime, path, i, rec))
+    return latest(rows, lambda r: r[0])
+
+
+def marginal_batch(root):
+    rows = []
+    for path, mtime, content in landed(root, "omie/marginalpdbc/"):
+        lines = [ln for ln in content.decode("latin-1").splitlines() if ln.strip()]
+        for i, ln in enumerate(lines[1:-1]):
+            f = ln.split(";")
+            rows.append((mtime, path, i, (int(f[0]), int(f[1]), int(f[2]), int(f[3]), float(f[4]), float(f[5]))))
+    return latest(rows, lambda r: r[:4])
+
+
+def bid_detail_rows(root):
+    out = []
+    for path, _, content in landed(root, "omie/det/"):
+        day = dt.datetime.strptime(re.search(r"det_(\d{8})", path).group(1), "%Y%m%d").date()
+        lines = [ln for ln in re.split(r"\r?\n", content.decode("latin-1")) if ln != ""]
+        for n, ln in enumerate(lines, 1):
+            def cut(a, b):
+                t = ln[a:b].strip()
+                return t or None
+
+            def num(t, kind):
+                try:
+                    return kind(t) if t is not None else None
+                except ValueError:
+                    return None
+            out.append((path, n, day, cut(0, 7), num(cut(7, 10), int), num(cut(10, 12), int), num(cut(12, 14), int),
+                        num(cut(31, 48), float), num(cut(48, 55), float), cut(55, 56), cut(56, 57)))
+    return out
+
+
+def bid_curve_rows(root):
+    files = {}
+    for path, mtime, content in landed(root, "omie/curva_pbc_uof/"):
+        month = path.split("/")[2]
+        lines = content.decode("latin-1").splitlines()[3:]
+        for ln in lines:
+            if not ln.strip():
+                continue
+            f = [x.strip() for x in ln.split(";")]
+            if not f[5]:
+                continue
+
+            def es(t):
+                return float(t.replace(".", "").replace(",", ".")) if t else None
+            day = dt.datetime.strptime(f[1], "%d/%m/%Y").date()
+            files.setdefault(day, {}).setdefault((mtime, path), []).append(
+                (f"{month[:4]}-{month[4:]}-01", day, int(f[0]), f[2] or None, f[3] or None, f[4] or None,
+                 es(f[5]), es(f[6]), f[7] or None))
+    out = []
+    for day, by_file in files.items():
+        out.extend(by_file[max(by_file)])
+    return out

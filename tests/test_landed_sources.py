@@ -30,3 +30,48 @@ def test_landed_job_matches_python_reading(spark, sf_mid, name, job, reference,
     files = read_table(spark, sf_mid, "landed_files")
     got = job(files).select(*columns)
     assert_same_rows(got, _frame(reference(sf_mid), columns))
+
+
+JSON_CASES = [
+    ("rte_by_type", lambda f: jf.rte_generation_by_type(f)[0].rows,
+     lambda r: brute.rte_series_batch(r, "rte/actual_generations_per_production_type/",
+                                      "actual_generations_per_production_type", ["production_type"], drop_total=True),
+     ["production_type", "start_date", "end_date", "updated_date", "value"]),
+    ("rte_mix", lambda f: jf.rte_generation_mix(f)[0].rows,
+     lambda r: brute.rte_series_batch(r, "rte/generation_mix_15min_time_scale/", "generation_mix_15min_time_scale",
+                                      ["production_type", "production_subtype"]),
+     ["production_type", "production_subtype", "start_date", "end_date", "updated_date", "value"]),
+    ("rte_consolidated", lambda f: jf.rte_consolidated_consumption(f)[0].rows,
+     lambda r: brute.rte_series_batch(r, "rte/consolidated_power_consumption/", "consolidated_power_consumption",
+                                      [], first_only=True, trim=True),
+     ["start_date", "end_date", "updated_date", "value"]),
+    ("rte_units", lambda f: jf.rte_unit_generation(f)[0].rows, brute.rte_unit_batch, jf.RTE_UNIT_COLUMNS),
+    ("outages", lambda f: jf.outages(f).rows, brute.outage_batch, jf.OUTAGE_COLUMNS),
+    ("indicators", lambda f: jf.indicator_values(f)[0].rows, brute.indicator_batch, jf.INDICATOR_COLUMNS),
+    ("hydro", lambda f: jf.hydro_production(f).rows, brute.hydro_batch, jf.HYDRO_COLUMNS),
+]
+
+
+@pytest.mark.parametrize("name,job,reference,columns", JSON_CASES, ids=[c[0] for c in JSON_CASES])
+def test_json_job_matches_python_reading(spark, sf_mid, name, job, reference, columns):
+    files = read_table(spark, sf_mid, "landed_files")
+    assert_same_rows(job(files).select(*columns), _frame(reference(sf_mid), columns))
+
+
+def test_french_flow_balance_matches_python_reading(spark, sf_mid):
+    from gridframe.plans import feeds
+    cols = ["counterparty", "for_date", "imports", "exports", "net_imports"]
+    got = feeds.ingest_rte_physical_flows(spark, sf_mid).select(*cols)
+    assert_same_rows(got, _frame(brute.french_flow_batch(sf_mid), cols))
+
+
+def test_text_jobs_match_python_reading(spark, sf_mid):
+    from gridframe.sources import text_feeds as tf
+    files = read_table(spark, sf_mid, "landed_files")
+    det_cols = ["path", "line", "for_day", "offer_code", "version", "period", "block_number", "price", "volume",
+                "divisible_block_indicator", "removable_block_indicator"]
+    assert_same_rows(tf.bid_details(files).select(*det_cols), _frame(brute.bid_detail_rows(sf_mid), det_cols))
+    mcols = ["year", "month", "day", "hour", "pt", "es"]
+    assert_same_rows(tf.marginal_prices(files).select(*mcols), _frame(brute.marginal_batch(sf_mid), mcols))
+    rows, _ = tf.bid_curves(files)
+    assert_same_rows(rows.select(*tf.BID_CURVE_COLUMNS), _frame(brute.bid_curve_rows(sf_mid), tf.BID_CURVE_COLUMNS))
