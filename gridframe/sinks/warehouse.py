@@ -166,23 +166,41 @@ class Warehouse:
         if spec.sort_by:
             writer_df = writer_df.sortWithinPartitions(*spec.sort_by)
         writer = writer_df.write.mode(mode)
+        if mode == "overwrite":
+            # A full write replaces every partition, whatever the session's overwrite mode.
+            writer = writer.option("partitionOverwriteMode", "static")
         if spec.partitions:
             writer = writer.partitionBy(*spec.partition_columns)
         writer.parquet(path)
 
     def replace(self, df: DataFrame, spec: TableSpec) -> DataFrame:
-        """Replace the whole table (full refresh) and return it as stored."""
+        """Replace the whole table (full refresh) and return it as stored.
+
+        The rows are written straight to the table.  When ``df`` itself reads
+        the table, they are staged first, since Spark cannot overwrite a path
+        it is reading.
+        """
+        target = self.path(spec.name)
+        reads_target = self._fs_exists(target) and any(f.startswith(self._qualified(target)) for f in df.inputFiles())
+        if not reads_target:
+            self._write(df, spec, target, "overwrite")
+            return self.read(spec)
         staging = self._staging(spec.name)
         self._write(df, spec, staging, "overwrite")
         staged = self.spark.read.schema(spec.stored_schema()).parquet(staging)
-        out = staged.select(*spec.columns, *spec.partition_columns)
-        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if spec.partitions:
             writer = writer.partitionBy(*spec.partition_columns)
-        writer.parquet(self.path(spec.name))
+        writer.parquet(target)
         self._fs_delete(staging)
         return self.read(spec)
 
+    def _qualified(self, path: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return str(p.getFileSystem(conf).makeQualified(p).toString())
+
     def write_side(self, df: DataFrame, name: str) -> None:
         """Write a small report table (rejected files, collisions) next to the stored tables."""
         df.write.mode("overwrite").parquet(self.path(name))
