@@ -250,17 +250,19 @@ TIMESTAMP_LIKE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
 
 
 def allocation_records(files: DataFrame, feed: str) -> DataFrame:
-    """Records of one allocation feed as ``(path, position, id, fields)``.
+    """Records of one allocation feed as ``(path, modification_time, position, id, fields)``.
 
     ``fields`` maps every field name to its value as JSON text, so nested
     values stay JSON and feeds can add fields freely; :func:`type_records`
     turns them into typed columns.
     """
-    picked = under(files, f"jao/{feed}/").select("path", F.try_parse_json(text_of("content")).alias("v"))
-    items = picked.select("path", F.posexplode(F.try_variant_get("v", "$.data", "array<variant>")).alias("position", "item"))
+    picked = under(files, f"jao/{feed}/").select("path", "modification_time",
+                                                 F.try_parse_json(text_of("content")).alias("v"))
+    items = picked.select("path", "modification_time",
+                          F.posexplode(F.try_variant_get("v", "$.data", "array<variant>")).alias("position", "item"))
     as_map = F.from_json(F.to_json("item"), T.MapType(S, S))
-    return items.select("path", "position", F.try_variant_get("item", "$.id", "bigint").alias("id"),
-                        as_map.alias("fields"))
+    return items.select("path", "modification_time", "position",
+                        F.try_variant_get("item", "$.id", "bigint").alias("id"), as_map.alias("fields"))
 
 
 def record_columns(records: DataFrame, max_fields: int = 10_000) -> list[tuple[str, str]]:
