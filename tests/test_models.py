@@ -1,6 +1,7 @@
 import pytest
 
 from gridframe.plans import belgium as be
+from gridframe.plans import demand as dm
 from gridframe.plans import generation as gen
 from tests.oracle import assert_same_rows, duckdb_result
 
@@ -23,6 +24,8 @@ CASES = [
     (be, "pivot_fuels_day_ahead", be.PIVOT_FUELS_DAY_AHEAD_SQL),
     (be, "align_generation", be.ALIGN_GENERATION_SQL),
     (be, "duplicate_report", be.DUPLICATE_REPORT_SQL),
+    (dm, "reconcile_generation", dm.RECONCILE_GENERATION_SQL),
+    (dm, "reconcile_generation_fill_gaps", dm.RECONCILE_GENERATION_FILL_GAPS_SQL),
 ]
 
 
