@@ -308,11 +308,10 @@ class Warehouse:
                        f"PARTITIONED BY ({', '.join(spec.partition_columns)}) LOCATION '{self.path(spec.name)}'")
         try:
             self.spark.sql(f"ALTER TABLE {view} RECOVER PARTITIONS")
-            cols = ", ".join(f"`{f.name}`" for f in data_cols)
+            empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
             for part in partitions:
                 pspec = ", ".join(f"{k} = '{v}'" for k, v in part.items())
-                self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({pspec}) "
-                               f"SELECT {cols} FROM {view} WHERE false")
+                self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({pspec}) SELECT {empty} WHERE false")
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {view}")
 
