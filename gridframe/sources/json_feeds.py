@@ -72,17 +72,31 @@ def repeated_in_file(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 # -- Belgian operator ------------------------------------------------------
 
+def operator_series(files: DataFrame, prefix: str, element: T.StructType, key: Sequence[str],
+                    time_fields: Sequence[str] = ("datetime",)) -> Parsed:
+    """Rows of an operator feed published as a top-level JSON array of flat records.
+
+    ``element`` declares the record; ``time_fields`` are read as instants
+    with their offsets.  The latest landing wins per ``key``, then the later
+    element of the file.  Grid load, total load, generation, wind, solar and
+    border flows all use this shape.
+    """
+    docs = parse_json_files(files, T.ArrayType(element), prefix)
+    cols = [(to_instant(F.col(f"e.{f.name}")) if f.name in time_fields else F.col(f"e.{f.name}")).alias(f.name)
+            for f in element.fields]
+    rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc").alias("i", "e"))
+            .select("path", "modification_time", "i", *cols))
+    names = [f.name for f in element.fields]
+    return Parsed(dedupe_landings(rows, list(key), names, ["i"], first_in_file=False), _rejects(docs))
+
+
 GRID_LOAD_ELEMENT = _fields(datetime=S, resolutioncode=S, eliagridload=D)
 GRID_LOAD_COLUMNS = ["datetime", "resolutioncode", "eliagridload"]
 
 
 def grid_load(files: DataFrame) -> Parsed:
     """Grid load per instant from top-level JSON arrays; the latest landing wins, then the later element."""
-    docs = parse_json_files(files, T.ArrayType(GRID_LOAD_ELEMENT), "elia/grid_load/")
-    rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc").alias("i", "e"))
-            .select("path", "modification_time", "i", to_instant(F.col("e.datetime")).alias("datetime"),
-                    F.col("e.resolutioncode").alias("resolutioncode"), F.col("e.eliagridload").alias("eliagridload")))
-    return Parsed(dedupe_landings(rows, ["datetime"], GRID_LOAD_COLUMNS, ["i"], first_in_file=False), _rejects(docs))
+    return operator_series(files, "elia/grid_load/", GRID_LOAD_ELEMENT, ["datetime"])
 
 
 OUTAGE_ELEMENT = _fields(startdatetime=S, enddatetime=S, startoutagetstime=S, endoutagetstime=S,
