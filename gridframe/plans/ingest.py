@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+
 from gridframe.catalog import read_table
 from gridframe.operators import balances as bal
 from gridframe.operators import flows as fl
@@ -58,6 +62,23 @@ UNIT_GENERATION = TableSpec(
 )
 
 
+@contextmanager
+def parsed_once(parsed):
+    """Keep the parsed documents while both rows and rejects are written, so each file is parsed once.
+
+    Blocks spill to disk and are recomputed from the landed files if an
+    executor is lost.
+    """
+    docs = parsed.docs
+    if docs is not None:
+        docs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield parsed
+    finally:
+        if docs is not None:
+            docs.unpersist()
+
+
 def landed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_files", LANDED_COLUMNS)
 
@@ -75,9 +96,9 @@ def scan_landed_documents(spark: SparkSession, root: str, warehouse: Warehouse |
 def load_generation(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Seed the stored table from ``generation_by_fuel``, upsert the landed A75 batch, rebuild the fact table."""
     wh.replace(generation(spark, root), GENERATION)
-    parsed = mx.generation_by_fuel(landed(spark, root))
-    wh.write_side(parsed.rejects, "rejected_generation_files")
-    stored = wh.upsert(parsed.rows, GENERATION)
+    with parsed_once(mx.generation_by_fuel(landed(spark, root))) as parsed:
+        wh.write_side(parsed.rejects, "rejected_generation_files")
+        stored = wh.upsert(parsed.rows, GENERATION)
     areas = read_table(spark, root, "areas", ["code", "name"])
     fuels = read_table(spark, root, "fuel_types", ["fuel_code", "long_name"])
     wh.replace(bal.signed_generation(stored, areas, fuels), SIGNED_GENERATION)
@@ -115,9 +136,9 @@ def reconciled_generation_from(spark: SparkSession, root: str, signed: DataFrame
 
 def load_exchanges(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     wh.replace(read_table(spark, root, "border_exchanges", exchanges.EXCHANGE_COLUMNS), EXCHANGES)
-    parsed = mx.cross_border_exchanges(landed(spark, root))
-    wh.write_side(parsed.rejects, "rejected_exchange_files")
-    return wh.upsert(parsed.rows, EXCHANGES)
+    with parsed_once(mx.cross_border_exchanges(landed(spark, root))) as parsed:
+        wh.write_side(parsed.rejects, "rejected_exchange_files")
+        return wh.upsert(parsed.rows, EXCHANGES)
 
 
 def ingest_cross_border_exchanges(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -141,9 +162,9 @@ def ingest_zone_load(spark: SparkSession, root: str, warehouse: Warehouse | None
     """Stored zone load from landed A65 documents, latest landing winning per zone and interval."""
     wh = warehouse or Warehouse.for_run(spark)
     files = landed(spark, root)
-    parsed = mx.zone_load(files)
-    wh.write_side(parsed.rejects, "rejected_load_files")
-    return wh.upsert(parsed.rows, ZONE_LOAD)
+    with parsed_once(mx.zone_load(files)) as parsed:
+        wh.write_side(parsed.rejects, "rejected_load_files")
+        return wh.upsert(parsed.rows, ZONE_LOAD)
 
 
 def zone_load(spark: SparkSession, root: str) -> DataFrame:
@@ -160,9 +181,9 @@ def demand_by_zone(spark: SparkSession, root: str) -> DataFrame:
 def ingest_day_ahead_prices(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stored day-ahead prices from landed A44 documents, each resolution kept."""
     wh = warehouse or Warehouse.for_run(spark)
-    parsed = mx.day_ahead_prices(landed(spark, root))
-    wh.write_side(parsed.rejects, "rejected_price_files")
-    return wh.upsert(parsed.rows, PRICES)
+    with parsed_once(mx.day_ahead_prices(landed(spark, root))) as parsed:
+        wh.write_side(parsed.rejects, "rejected_price_files")
+        return wh.upsert(parsed.rows, PRICES)
 
 
 def day_ahead_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -185,6 +206,7 @@ def ingest_unit_generation(spark: SparkSession, root: str, warehouse: Warehouse
     """Stored per-unit generation from landed A73 documents; skipped series are reported."""
     wh = warehouse or Warehouse.for_run(spark)
     parsed, skipped = mx.generation_by_unit(landed(spark, root))
-    wh.write_side(parsed.rejects, "rejected_unit_files")
-    wh.write_side(skipped, "skipped_unit_series")
-    return wh.upsert(parsed.rows, UNIT_GENERATION)
+    with parsed_once(parsed):
+        wh.write_side(parsed.rejects, "rejected_unit_files")
+        wh.write_side(skipped, "skipped_unit_series")
+        return wh.upsert(parsed.rows, UNIT_GENERATION)

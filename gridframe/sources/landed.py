@@ -17,10 +17,15 @@ REJECT_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructFie
 
 
 class Parsed(NamedTuple):
-    """Rows a job produced and the files it rejected, with a reason."""
+    """Rows a job produced and the files it rejected, with a reason.
+
+    ``docs`` is the parsed-document stage both are derived from; a caller
+    that consumes both can persist it so documents are parsed once.
+    """
 
     rows: DataFrame
     rejects: DataFrame
+    docs: DataFrame | None = None
 
 
 def landed_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:

@@ -153,7 +153,7 @@ def generation_by_fuel(files: DataFrame, dedupe: bool = True, with_landing: bool
         _s("quantity_Measure_Unit.name").alias("unit"), "doc_type")
     out = (_dedupe(rows, GENERATION_KEY, GENERATION_COLUMNS, with_landing=with_landing) if dedupe
            else rows.select(*GENERATION_COLUMNS))
-    return Parsed(out, _rejects(docs))
+    return Parsed(out, _rejects(docs), docs)
 
 
 # -- total load (A65) ------------------------------------------------------
@@ -179,7 +179,7 @@ def zone_load(files: DataFrame, dedupe: bool = True, with_landing: bool = False)
         _s("quantity_Measure_Unit.name").alias("quantity_measure_unit"), _s("curveType").alias("curve_type"))
     out = (_dedupe(rows, LOAD_KEY, LOAD_COLUMNS, with_landing=with_landing) if dedupe
            else rows.select(*LOAD_COLUMNS))
-    return Parsed(out, _rejects(docs))
+    return Parsed(out, _rejects(docs), docs)
 
 
 # -- cross-border exchanges (A11, A09, A61) --------------------------------
@@ -210,7 +210,7 @@ def cross_border_exchanges(files: DataFrame, feeds: Sequence[str] = EXCHANGE_FEE
         _s("quantity_Measure_Unit.name").alias("unit"))
     out = (_dedupe(rows, EXCHANGE_KEY, EXCHANGE_COLUMNS, with_landing=with_landing) if dedupe
            else rows.select(*EXCHANGE_COLUMNS))
-    return Parsed(out, _rejects(docs))
+    return Parsed(out, _rejects(docs), docs)
 
 
 # -- day-ahead prices (A44) ------------------------------------------------
@@ -234,7 +234,7 @@ def day_ahead_prices(files: DataFrame, dedupe: bool = True, with_landing: bool =
         _s("currency_Unit.name").alias("currency"), _s("price_Measure_Unit.name").alias("unit"))
     out = (_dedupe(rows, PRICE_KEY, PRICE_COLUMNS, with_landing=with_landing) if dedupe
            else rows.select(*PRICE_COLUMNS))
-    return Parsed(out, _rejects(docs))
+    return Parsed(out, _rejects(docs), docs)
 
 
 # -- generation per unit (A73) ---------------------------------------------
@@ -282,7 +282,7 @@ def generation_by_unit(files: DataFrame) -> tuple[Parsed, DataFrame]:
               .withColumn("for_date", point_time(F.col("_start"), F.col("_minutes"), F.col("_pos"))))
     rows = points.select("path", "modification_time", "s_i", "p_i", "q_i", *UNIT_COLUMNS)
     out = _dedupe(rows, UNIT_KEY, UNIT_COLUMNS, first_in_file=True)
-    return Parsed(out, _rejects(docs)), skipped
+    return Parsed(out, _rejects(docs), docs), skipped
 
 
 def no_data_files(files: DataFrame, prefix: str) -> DataFrame:
