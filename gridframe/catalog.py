@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridframe.session import configure
+
 # Declared schemas of the stored input tables.  Reading with a declared
 # schema skips footer-based inference and fails loudly on a type change.
 _TS = "timestamp"
@@ -43,7 +45,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One stored table; ``columns`` narrows the scan to what the job needs."""
+    """One stored table; ``columns`` narrows the scan to what the job needs.
+
+    Jobs read times as UTC instants, so the session is pinned to UTC first.
+    """
+    configure(spark)
     ddl = TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(ddl) if ddl else spark.read
     df = reader.parquet(table_path(root, name))
