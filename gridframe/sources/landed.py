@@ -38,9 +38,15 @@ def landed_files(spark: SparkSession, folder: str, glob: str | None = None) -> D
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(folder)
-    prefix = folder.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + prefix.replace(".", r"\.").lstrip("/"), "")
-    return df.select(rel.alias("path"), "modification_time", "length", "content")
+    rel = relative_path(F.col("path"), folder)
+    return df.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
+def relative_path(path: Column, folder: str) -> Column:
+    """The part of a file URI after the landing ``folder`` (matched as plain text)."""
+    marker = "/" + folder.strip("/") + "/"
+    at = F.instr(path, marker)
+    return F.when(at > 0, F.substring(path, at + len(marker), 1 << 30)).otherwise(path)
 
 
 def under(files: DataFrame, *prefixes: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridframe.sinks import TableSpec, Warehouse
-from gridframe.sources.landed import LANDED_COLUMNS, Parsed
+from gridframe.sources.landed import LANDED_COLUMNS, Parsed, relative_path
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -31,6 +31,15 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 
+# The columns a binaryFile scan produces.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
 def landed_stream(spark: SparkSession, folder: str, glob: str | None = None,
                   max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """A stream of landed files from ``folder``.
@@ -45,9 +54,9 @@ def landed_stream(spark: SparkSession, folder: str, glob: str | None = None,
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if fmt == "binaryFile":
-        stream = reader.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-        prefix = folder.rstrip("/") + "/"
-        rel = F.regexp_replace(F.col("path"), r"^.*?" + prefix.replace(".", r"\.").lstrip("/"), "")
+        stream = (reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                  .option("recursiveFileLookup", "true").load(folder))
+        rel = relative_path(F.col("path"), folder)
         return stream.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"),
                              "length", "content")
     return reader.schema(LANDED_SCHEMA).parquet(folder).select(*LANDED_COLUMNS)

@@ -276,3 +276,17 @@ def test_duplicate_report_lists_every_copy(spark):
                                 (T0, "NG", "PT15M", 3.0)], "datetime timestamp, fuelcode string, resolutioncode string, v double")
     got = sorted((r["fuelcode"], r["v"], r["copies"]) for r in ser.duplicate_report(df, ["datetime", "fuelcode", "resolutioncode"]).collect())
     assert got == [("NU", 1.0, 3), ("NU", 1.0, 3), ("NU", 2.0, 3)]
+
+
+def test_landing_folder_scan(spark):
+    from gridframe.sources.landed import landed_files, scan_documents
+    import os
+    folder = tempfile.mkdtemp(prefix="land+ing.")
+    os.makedirs(os.path.join(folder, "entsoe", "generation_by_fuel", "2024-01-01", "x"))
+    with open(os.path.join(folder, "entsoe", "generation_by_fuel", "2024-01-01", "x", "a.xml"), "wb") as fh:
+        fh.write(_a75([(1, 10)]))
+    files = landed_files(spark, folder)
+    assert [r["path"] for r in files.collect()] == ["entsoe/generation_by_fuel/2024-01-01/x/a.xml"]
+    scanned = scan_documents(files).collect()[0]
+    assert (scanned["feed"], scanned["doc_type"], scanned["status"]) == ("entsoe/generation_by_fuel", "A75", "ok")
+    assert mx.generation_by_fuel(files).rows.count() == 1
