@@ -25,11 +25,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,job,reference,columns", CASES, ids=[c[0] for c in CASES])
-def test_landed_job_matches_python_reading(spark, sf_mid, name, job, reference, columns):
+@pytest.mark.parametrize("name,job,python_reading,columns", CASES, ids=[c[0] for c in CASES])
+def test_landed_job_matches_python_reading(spark, sf_mid, name, job, python_reading, columns):
     files = read_table(spark, sf_mid, "landed_files")
     got = job(files).select(*columns)
-    assert_same_rows(got, _frame(reference(sf_mid), columns))
+    assert_same_rows(got, _frame(python_reading(sf_mid), columns))
 
 
 JSON_CASES = [
@@ -52,10 +52,10 @@ JSON_CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,job,reference,columns", JSON_CASES, ids=[c[0] for c in JSON_CASES])
-def test_json_job_matches_python_reading(spark, sf_mid, name, job, reference, columns):
+@pytest.mark.parametrize("name,job,python_reading,columns", JSON_CASES, ids=[c[0] for c in JSON_CASES])
+def test_json_job_matches_python_reading(spark, sf_mid, name, job, python_reading, columns):
     files = read_table(spark, sf_mid, "landed_files")
-    assert_same_rows(job(files).select(*columns), _frame(reference(sf_mid), columns))
+    assert_same_rows(job(files).select(*columns), _frame(python_reading(sf_mid), columns))
 
 
 def test_french_flow_balance_matches_python_reading(spark, sf_mid):
