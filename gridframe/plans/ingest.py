@@ -86,7 +86,10 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
 def scan_landed_documents(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Classify every landed file; rejected files and their reasons go to a side table."""
     wh = warehouse or Warehouse.for_run(spark)
-    scanned = scan_documents(landed(spark, root))
+    # The classification is one small row per file: store it once, then derive the report from the stored rows
+    # rather than parsing every payload twice.
+    wh.write_side(scan_documents(landed(spark, root)), "landed_documents")
+    scanned = wh.read_side("landed_documents")
     wh.write_side(scanned.filter(F.col("status") == "rejected").select("path", "feed", "reason"), "rejected_files")
     return scanned.select("path", "feed", "doc_type", "status", "length")
 
