@@ -376,3 +376,41 @@ def bid_curve_rows(root):
     for day, by_file in files.items():
         out.extend(by_file[max(by_file)])
     return out
+
+
+def classify(root):
+    """Feed, document type and status of every landed file, by plain-Python parsing."""
+    import io
+    import zipfile
+    out = []
+    for path, _, content in landed(root, ""):
+        parts = path.split("/")
+        feed = "/".join(parts[:2])
+        doc_type, status = None, "rejected"
+        if parts[0] == "entsoe":
+            try:
+                doc = ET.fromstring(content) if content else None
+            except ET.ParseError:
+                doc = None
+            if doc is not None:
+                doc_type = _text(doc, "type")
+                if _local(doc.tag) == "Acknowledgement_MarketDocument":
+                    status = "no_data"
+                elif _local(doc.tag) in ("GL_MarketDocument", "Publication_MarketDocument"):
+                    status = "ok"
+        elif feed == "rte/eco2mix":
+            try:
+                zipfile.ZipFile(io.BytesIO(content)).infolist()
+                status = "ok"
+            except (zipfile.BadZipFile, ValueError):
+                pass
+        elif parts[0] in ("rte", "elia") or feed in ("esios/indicators", "ren/hydro"):
+            try:
+                json.loads(content)
+                status = "ok"
+            except ValueError:
+                pass
+        elif parts[0] == "omie" and content:
+            status = "ok"
+        out.append((path, feed, doc_type, status, len(content)))
+    return out

@@ -29,3 +29,12 @@ def sf_small():
 @pytest.fixture(scope="session")
 def sf_mid():
     return os.path.join(data_dir(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf_odd():
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path

@@ -4,7 +4,7 @@ from gridframe.plans import exchanges as ex
 from tests.oracle import assert_same_rows, duckdb_result
 
 
-@pytest.mark.parametrize("name,sql", [
+EXCHANGE_CASES = [
     ("name_flow_endpoints", ex.NAME_FLOW_ENDPOINTS_SQL),
     ("net_exchanges_physical", ex.NET_EXCHANGES_SQL.format(feed="physical_flow")),
     ("net_exchanges_da_comex", ex.NET_EXCHANGES_SQL.format(feed="da_comex")),
@@ -12,10 +12,18 @@ from tests.oracle import assert_same_rows, duckdb_result
     ("be_border_flows", ex.BE_BORDER_FLOWS_SQL),
     ("reconciled_flows", ex.RECONCILED_FLOWS_SQL),
     ("net_import_position", ex.NET_IMPORT_POSITION_SQL),
-])
+]
+
+
+@pytest.mark.parametrize("name,sql", EXCHANGE_CASES)
 def test_exchange_models_match_sql(spark, sf_mid, name, sql):
     assert_same_rows(getattr(ex, name)(spark, sf_mid), duckdb_result(sf_mid, sql))
 
 
 def test_transmission_history_is_the_three_models(spark, sf_small):
     assert_same_rows(ex.transmission_history(spark, sf_small), duckdb_result(sf_small, ex.TRANSMISSION_HISTORY_SQL))
+
+
+@pytest.mark.parametrize("name,sql", EXCHANGE_CASES)
+def test_exchange_models_match_sql_on_odd_tables(spark, sf_odd, name, sql):
+    assert_same_rows(getattr(ex, name)(spark, sf_odd), duckdb_result(sf_odd, sql))

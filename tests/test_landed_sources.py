@@ -75,3 +75,17 @@ def test_text_jobs_match_python_reading(spark, sf_mid):
     assert_same_rows(tf.marginal_prices(files).select(*mcols), _frame(brute.marginal_batch(sf_mid), mcols))
     rows, _ = tf.bid_curves(files)
     assert_same_rows(rows.select(*tf.BID_CURVE_COLUMNS), _frame(brute.bid_curve_rows(sf_mid), tf.BID_CURVE_COLUMNS))
+
+
+@pytest.mark.parametrize("scale", ["sf_small", "sf_mid", "sf_odd"])
+def test_scan_matches_python_classification(spark, request, scale):
+    from gridframe.plans import ingest
+    root = request.getfixturevalue(scale)
+    cols = ["path", "feed", "doc_type", "status", "length"]
+    assert_same_rows(ingest.scan_landed_documents(spark, root).select(*cols), _frame(brute.classify(root), cols))
+
+
+@pytest.mark.parametrize("name,job,python_reading,columns", CASES + JSON_CASES, ids=[c[0] for c in CASES + JSON_CASES])
+def test_landed_jobs_on_odd_tables(spark, sf_odd, name, job, python_reading, columns):
+    files = read_table(spark, sf_odd, "landed_files")
+    assert_same_rows(job(files).select(*columns), _frame(python_reading(sf_odd), columns))

@@ -37,3 +37,8 @@ def test_model_matches_sql(spark, sf_mid, module, name, sql):
 def test_ordered_generation_keeps_order(spark, sf_small):
     assert_same_rows(gen.ordered_generation(spark, sf_small), duckdb_result(sf_small, gen.ORDERED_GENERATION_SQL),
                      ordered=True)
+
+
+@pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
+def test_model_matches_sql_on_odd_tables(spark, sf_odd, module, name, sql):
+    assert_same_rows(getattr(module, name)(spark, sf_odd), duckdb_result(sf_odd, sql))
