@@ -290,3 +290,15 @@ def test_landing_folder_scan(spark):
     scanned = scan_documents(files).collect()[0]
     assert (scanned["feed"], scanned["doc_type"], scanned["status"]) == ("entsoe/generation_by_fuel", "A75", "ok")
     assert mx.generation_by_fuel(files).rows.count() == 1
+
+
+def test_bid_header_layout(spark):
+    # A made-up header line laid out by the documented spans.
+    line = ("OF10683" + "001" + "UNIT001" + "Central de prueba".ljust(30) + "V" + " " + "S" + " " * 34
+            + "   12.5" + "   10.0" + " " * 34 + "  500.0" + " " * 14 + "ES" + "2024" + "07" + "25" + "10" + "30" + "00")
+    f = files(spark, [("omie/cab/202407/cab_20240725_x.1", T0, (line + "\r\n\r\n").encode("latin-1"))])
+    r = tf.bid_details(f, tf.BID_HEADER_LAYOUT, feed="cab").collect()
+    assert len(r) == 1
+    assert (r[0]["offer_code"], r[0]["version"], r[0]["description"], r[0]["max_ramp_up"], r[0]["max_power"],
+            r[0]["interconnection_code"], r[0]["offer_minute"], r[0]["for_day"]) == (
+        "OF10683", 1, "Central de prueba", 12.5, 500.0, "ES", 30, dt.date(2024, 7, 25))
