@@ -91,6 +91,36 @@ def operator_series(files: DataFrame, prefix: str, element: T.StructType, key: S
 
 
 GRID_LOAD_ELEMENT = _fields(datetime=S, resolutioncode=S, eliagridload=D)
+
+_FORECASTS = {"mostrecentforecast": D, "dayaheadforecast": D, "weekaheadforecast": D}
+# Record shapes and keys of the Belgian operator's array feeds, by folder under ``elia/``.
+OPERATOR_FEEDS = {
+    "grid_load": (GRID_LOAD_ELEMENT, ["datetime"]),
+    "total_load": (_fields(datetime=S, resolutioncode=S, totalload=D, mostrecentforecast=D,
+                           mostrecentconfidence10=D, mostrecentconfidence90=D, dayaheadforecast=D,
+                           dayaheadconfidence10=D, dayaheadconfidence90=D, weekaheadforecast=D), ["datetime"]),
+    "generation": (_fields(datetime=S, fuelcode=S, resolutioncode=S, generatedpower=D, totalgeneratedpower=D),
+                   ["datetime", "fuelcode"]),
+    "generation_da": (_fields(datetime=S, fuelcode=S, resolutioncode=S, dayaheadgenerationschedule=D),
+                      ["datetime", "fuelcode"]),
+    "wind": (_fields(datetime=S, offshoreonshore=S, region=S, gridconnectiontype=S, resolutioncode=S, measured=D,
+                     monitoredcapacity=D, loadfactor=D, **_FORECASTS, decrementalbidid=S),
+             ["datetime", "offshoreonshore", "region", "gridconnectiontype"]),
+    "solar": (_fields(datetime=S, region=S, resolutioncode=S, measured=D, monitoredcapacity=D, loadfactor=D,
+                      **_FORECASTS), ["datetime", "region"]),
+    "border_flow": (_fields(datetime=S, controlarea=S, resolutioncode=S, physicalflowatborder=D),
+                    ["datetime", "controlarea"]),
+    "commercial_schedules": (_fields(datetime=S, country=S, direction=S, resolutioncode=S, commercialschedule=D),
+                             ["datetime", "country", "direction"]),
+    "day_ahead_schedules": (_fields(datetime=S, country=S, direction=S, resolutioncode=S, import_value=D,
+                                    export_value=D), ["datetime", "country", "direction"]),
+}
+
+
+def operator_feed(files: DataFrame, feed: str) -> Parsed:
+    """One of the Belgian operator's array feeds (see :data:`OPERATOR_FEEDS`), latest landing winning per key."""
+    element, key = OPERATOR_FEEDS[feed]
+    return operator_series(files, f"elia/{feed}/", element, key)
 GRID_LOAD_COLUMNS = ["datetime", "resolutioncode", "eliagridload"]
 
 
@@ -110,6 +140,21 @@ OUTAGE_FEEDS = ("forced_outages", "planned_outages")
 _OUTAGE_TIMES = ("startdatetime", "enddatetime", "startoutagetstime", "endoutagetstime", "lastupdated")
 
 
+UNIT_ELEMENT = _fields(date=S, technicalunitname=S, unittype=S, technicalpmax=D, fueltypepublication=S)
+
+
+def operator_units(files: DataFrame, prefix: str = "elia/units/") -> Parsed:
+    """Generating units listed per day in a ``results`` envelope; the latest landing wins per day and unit."""
+    docs = parse_json_files(files, _fields(total_count=L, results=T.ArrayType(UNIT_ELEMENT)), prefix)
+    rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc.results").alias("i", "e"))
+            .select("path", "modification_time", "i", F.col("e.date").try_cast("date").alias("date"),
+                    *[F.col(f"e.{n}").alias(n) for n in ("technicalunitname", "unittype", "technicalpmax",
+                                                         "fueltypepublication")]))
+    cols = ["date", "technicalunitname", "unittype", "technicalpmax", "fueltypepublication"]
+    return Parsed(dedupe_landings(rows, ["date", "technicalunitname"], cols, ["i"], first_in_file=False),
+                  _rejects(docs))
+
+
 def outages(files: DataFrame, feeds: Sequence[str] = OUTAGE_FEEDS, with_landing: bool = False) -> Parsed:
     """Outage messages, every version kept; the latest landing wins per ``(feed, mrid, version)``."""
     schema = _fields(total_count=L, results=T.ArrayType(OUTAGE_ELEMENT))

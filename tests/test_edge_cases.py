@@ -302,3 +302,16 @@ def test_bid_header_layout(spark):
     assert (r[0]["offer_code"], r[0]["version"], r[0]["description"], r[0]["max_ramp_up"], r[0]["max_power"],
             r[0]["interconnection_code"], r[0]["offer_minute"], r[0]["for_day"]) == (
         "OF10683", 1, "Central de prueba", 12.5, 500.0, "ES", 30, dt.date(2024, 7, 25))
+
+
+def test_operator_feeds_and_units(spark):
+    wind = [{"datetime": "2024-01-01T00:00:00+01:00", "offshoreonshore": "Offshore", "region": "Federal",
+             "gridconnectiontype": "Elia", "resolutioncode": "PT15M", "measured": v} for v in (1.0, 2.0)]
+    units = {"total_count": 1, "results": [{"date": "2024-01-01", "technicalunitname": "U1", "unittype": "CCGT",
+                                            "technicalpmax": 400.0, "fueltypepublication": "NG"}]}
+    f = files(spark, [("elia/wind/2024-01-01/w.json", T0, json.dumps(wind).encode()),
+                      ("elia/units/2024-01-01/u.json", T0, json.dumps(units).encode())])
+    w = jf.operator_feed(f, "wind").rows.collect()
+    assert [(r["datetime"], r["measured"]) for r in w] == [(dt.datetime(2023, 12, 31, 23, 0), 2.0)]
+    u = jf.operator_units(f).rows.collect()
+    assert [(r["date"], r["technicalunitname"], r["technicalpmax"]) for r in u] == [(dt.date(2024, 1, 1), "U1", 400.0)]
