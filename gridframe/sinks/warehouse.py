@@ -62,9 +62,10 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     """Stored rows whose key the batch lacks, plus every batch row.
 
     The batch replaces every non-key column of a stored key, even with NULL.
-    Keys compare NULL-safely.
+    Keys compare NULL-safely.  Anti and semi joins only test for a match,
+    so the key lists need no ``distinct`` (and no extra shuffle).
     """
-    keys = batch.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]).distinct()
+    keys = batch.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)])
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(key)]
     kept = target.join(keys, cond, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
@@ -72,7 +73,7 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
 
 def merge_insert_if_absent(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Batch rows whose key no stored row has; stored rows never change."""
-    keys = target.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]).distinct()
+    keys = target.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)])
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(key)]
     return batch.join(keys, cond, "left_anti")
 
@@ -87,7 +88,7 @@ def merge_latest(target: DataFrame, batch: DataFrame, key: Sequence[str], order:
     """
     from gridframe.operators.series import latest_per_key
 
-    keys = batch.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]).distinct()
+    keys = batch.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)])
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(key)]
     kept = target.join(keys, cond, "left_anti")
     contested = target.join(keys, cond, "left_semi").unionByName(batch.select(*target.columns))
