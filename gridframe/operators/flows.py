@@ -21,19 +21,20 @@ BELGIAN_CONTROL_AREAS = {
 }
 
 
-def name_flow_endpoints(flows: DataFrame, areas: DataFrame, keep: Sequence[str] = ("feed", T, V)) -> DataFrame:
+def name_flow_endpoints(flows: DataFrame, areas: DataFrame, lead: Sequence[str] = ("feed",),
+                        tail: Sequence[str] = (T, V)) -> DataFrame:
     """Name both ends of each flow row: ``out_domain`` is *from*, ``in_domain`` is *to*.
 
-    Unlisted codes give a NULL name and the row stays.  ``areas`` is a code
-    list; Spark broadcasts it when its size is under the broadcast threshold
-    and falls back to a shuffled join otherwise.
+    Returns ``*lead, from, to, *tail``.  Unlisted codes give a NULL name and
+    the row stays.  ``areas`` is a code list; Spark broadcasts it when its
+    size is under the broadcast threshold and falls back to a shuffled join
+    otherwise.
     """
     a_out = areas.select(F.col("code").alias("_out_code"), F.col("name").alias(FROM))
     a_in = areas.select(F.col("code").alias("_in_code"), F.col("name").alias(TO))
     named = (flows.join(a_out, flows["out_domain"] == a_out["_out_code"], "left")
              .join(a_in, flows["in_domain"] == a_in["_in_code"], "left"))
-    cols = [c for c in keep if c not in (FROM, TO)]
-    return named.select(*cols[:1], FROM, TO, *cols[1:]) if "feed" in keep else named.select(FROM, TO, *cols)
+    return named.select(*lead, FROM, TO, *tail)
 
 
 def _ordered_pair(a: Column, b: Column) -> tuple[Column, Column, Column]:
