@@ -363,7 +363,7 @@ def hydro_production(files: DataFrame, step_minutes: int = 15) -> Parsed:
     sized = ok.select("path", "modification_time", path_part(2).alias("_day"),
                       *[a.alias(f"_{c}") for c, a in arrays.items()])
     n = F.greatest(*[F.coalesce(F.size(f"_{c}"), F.lit(0)) for c in arrays])
-    idx = sized.select("*", F.explode(F.sequence(F.lit(0), n - 1)).alias("i")).filter(n > 0)
+    idx = sized.select("*", F.explode(F.when(n > 0, F.sequence(F.lit(0), n - 1))).alias("i"))
     day = F.to_timestamp_ntz(F.col("_day"), F.lit("yyyy-MM-dd"))
     parts = {c: F.get(F.col(f"_{c}"), F.col("i")) for c in arrays}
     total = sum((F.coalesce(parts[c], F.lit(0.0)) for c in HYDRO_SERIES), F.lit(0.0))
