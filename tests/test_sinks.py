@@ -59,3 +59,22 @@ def test_export_csv_round_trip(spark):
     back = export_csv(df, tempfile.mkdtemp(prefix="csv-") + "/out", ["day", "bidding_zone"], spread_by=["for_date"])
     assert sorted(map(tuple, back.select(*df.columns).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     assert back.filter(F.col("generation_mw").isNull()).count() == 1
+
+
+def test_query_parameters_are_bound_not_spliced(spark, sf_small):
+    from gridframe.plans import generation as gen
+    # A made-up hostile zone name: bound as a value it matches nothing.
+    hostile = gen.read_generation_with_parameters(spark, sf_small, zone="BE' OR '1'='1")
+    assert hostile.count() == 0
+    assert gen.read_generation_with_parameters(spark, sf_small).count() > 0
+
+
+def test_run_warehouse_lies_under_the_shared_checkpoint_folder(spark):
+    folder = tempfile.mkdtemp(prefix="shared-")
+    spark.conf.set("spark.gridframe.warehouse.dir", folder)
+    try:
+        wh = Warehouse.for_run(spark)
+        assert wh.root.startswith(folder + "/gridframe-")
+        assert Warehouse.for_run(spark).root != wh.root
+    finally:
+        spark.conf.unset("spark.gridframe.warehouse.dir")
