@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from gridframe.catalog import read_table
 from gridframe.plans.exchanges import EXCHANGE_COLUMNS
@@ -12,12 +13,13 @@ from gridframe.plans.feeds import NATIONAL_BALANCE, OUTAGES
 from gridframe.plans.generation import GENERATION, GENERATION_COLUMNS
 from gridframe.plans.ingest import EXCHANGES, PRICES, ZONE_LOAD
 from gridframe.sinks import TableSpec, Warehouse
+from gridframe.sinks.warehouse import month_of
 from gridframe.sources import Parsed
 from gridframe.sources import json_feeds as jf
 from gridframe.sources import market_xml as mx
 from gridframe.sources import text_feeds as tf
-from gridframe.streaming.incremental import (incremental_ingest, landed_stream, landing_type_of, seed,
-                                             streamed_spec)
+from gridframe.streaming.incremental import (LANDED_SCHEMA, incremental_ingest, landed_stream, landing_type_of,
+                                             seed, streamed_spec)
 
 
 def run_incremental(spark: SparkSession, stream: DataFrame, parse: Callable[[DataFrame], Parsed], spec: TableSpec,
@@ -80,3 +82,18 @@ def incremental_national_balance(spark: SparkSession, root: str, warehouse: Ware
     wh = warehouse or Warehouse.for_run(spark)
     return run_incremental(spark, _landed(spark, root), lambda f: tf.national_balance(f, with_landing=True)[0],
                            NATIONAL_BALANCE, wh)
+
+
+def incremental_operator_feed(spark: SparkSession, landing_folder: str, feed: str,
+                              warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream one Belgian operator array feed straight from its landing folder into a stored table."""
+    wh = warehouse or Warehouse.for_run(spark)
+    element, key = jf.OPERATOR_FEEDS[feed]
+
+    def parse(files: DataFrame) -> Parsed:
+        return jf.operator_feed(files, feed, with_landing=True)
+
+    fields = [f for f in parse(spark.createDataFrame([], LANDED_SCHEMA)).rows.schema.fields if f.name != "landing"]
+    spec = TableSpec(f"operator_{feed}", T.StructType(fields), key=tuple(key),
+                     partitions=(("for_month", month_of("datetime")),))
+    return run_incremental(spark, landed_stream(spark, landing_folder, fmt="binaryFile"), parse, spec, wh)

@@ -73,7 +73,7 @@ def repeated_in_file(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 # -- Belgian operator ------------------------------------------------------
 
 def operator_series(files: DataFrame, prefix: str, element: T.StructType, key: Sequence[str],
-                    time_fields: Sequence[str] = ("datetime",)) -> Parsed:
+                    time_fields: Sequence[str] = ("datetime",), with_landing: bool = False) -> Parsed:
     """Rows of an operator feed published as a top-level JSON array of flat records.
 
     ``element`` declares the record; ``time_fields`` are read as instants
@@ -87,7 +87,8 @@ def operator_series(files: DataFrame, prefix: str, element: T.StructType, key: S
     rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc").alias("i", "e"))
             .select("path", "modification_time", "i", *cols))
     names = [f.name for f in element.fields]
-    return Parsed(dedupe_landings(rows, list(key), names, ["i"], first_in_file=False), _rejects(docs))
+    best = dedupe_landings(rows, list(key), names, ["i"], first_in_file=False, with_landing=with_landing)
+    return Parsed(best, _rejects(docs), docs)
 
 
 GRID_LOAD_ELEMENT = _fields(datetime=S, resolutioncode=S, eliagridload=D)
@@ -117,10 +118,10 @@ OPERATOR_FEEDS = {
 }
 
 
-def operator_feed(files: DataFrame, feed: str) -> Parsed:
+def operator_feed(files: DataFrame, feed: str, with_landing: bool = False) -> Parsed:
     """One of the Belgian operator's array feeds (see :data:`OPERATOR_FEEDS`), latest landing winning per key."""
     element, key = OPERATOR_FEEDS[feed]
-    return operator_series(files, f"elia/{feed}/", element, key)
+    return operator_series(files, f"elia/{feed}/", element, key, with_landing=with_landing)
 GRID_LOAD_COLUMNS = ["datetime", "resolutioncode", "eliagridload"]
 
 
