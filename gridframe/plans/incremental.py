@@ -88,7 +88,7 @@ def incremental_operator_feed(spark: SparkSession, landing_folder: str, feed: st
                               warehouse: Warehouse | None = None) -> DataFrame:
     """Stream one Belgian operator array feed straight from its landing folder into a stored table."""
     wh = warehouse or Warehouse.for_run(spark)
-    element, key = jf.OPERATOR_FEEDS[feed]
+    key = jf.OPERATOR_FEEDS[feed][1]
 
     def parse(files: DataFrame) -> Parsed:
         return jf.operator_feed(files, feed, with_landing=True)
