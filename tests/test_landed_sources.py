@@ -89,3 +89,21 @@ def test_scan_matches_python_classification(spark, request, scale):
 def test_landed_jobs_on_odd_tables(spark, sf_odd, name, job, python_reading, columns):
     files = read_table(spark, sf_odd, "landed_files")
     assert_same_rows(job(files).select(*columns), _frame(python_reading(sf_odd), columns))
+
+
+def _upserted(stored: pd.DataFrame, batch: list[tuple], columns: list[str], key: list[str]) -> pd.DataFrame:
+    fresh = _frame(batch, columns)
+    keys = set(map(tuple, fresh[key].astype(str).values.tolist()))
+    kept = stored[[tuple(map(str, k)) not in keys for k in stored[key].values.tolist()]]
+    return pd.concat([kept[columns], fresh], ignore_index=True)
+
+
+def test_generation_upsert_matches_python(spark, sf_mid):
+    from gridframe.plans import ingest
+    import duckdb
+    stored = duckdb.connect().execute(
+        f"SELECT for_date AT TIME ZONE 'UTC' AS for_date, bidding_zone, psr_type, flow_type, generation_mw, unit, doc_type "
+        f"FROM read_parquet('{sf_mid}/generation_by_fuel.parquet')").df()
+    stored["for_date"] = pd.to_datetime(stored["for_date"]).dt.to_pydatetime()
+    want = _upserted(stored, brute.generation_batch(sf_mid), mx.GENERATION_COLUMNS, mx.GENERATION_KEY)
+    assert_same_rows(ingest.ingest_generation_by_fuel(spark, sf_mid).select(*mx.GENERATION_COLUMNS), want)
