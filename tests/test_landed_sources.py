@@ -107,3 +107,26 @@ def test_generation_upsert_matches_python(spark, sf_mid):
     stored["for_date"] = pd.to_datetime(stored["for_date"]).dt.to_pydatetime()
     want = _upserted(stored, brute.generation_batch(sf_mid), mx.GENERATION_COLUMNS, mx.GENERATION_KEY)
     assert_same_rows(ingest.ingest_generation_by_fuel(spark, sf_mid).select(*mx.GENERATION_COLUMNS), want)
+
+
+def _stored(root: str, table: str, columns: list[str]) -> pd.DataFrame:
+    import duckdb
+    cols = ", ".join(f"{c} AT TIME ZONE 'UTC' AS {c}" if c == "for_date" else c for c in columns)
+    return duckdb.connect().execute(f"SELECT {cols} FROM read_parquet('{root}/{table}.parquet')").df()
+
+
+def test_exchange_upsert_matches_python(spark, sf_mid):
+    from gridframe.plans import ingest
+    want = _upserted(_stored(sf_mid, "border_exchanges", mx.EXCHANGE_COLUMNS), brute.exchange_batch(sf_mid),
+                     mx.EXCHANGE_COLUMNS, mx.EXCHANGE_KEY)
+    assert_same_rows(ingest.ingest_cross_border_exchanges(spark, sf_mid).select(*mx.EXCHANGE_COLUMNS), want)
+
+
+def test_insert_if_absent_matches_python(spark, sf_mid):
+    from gridframe.plans import ingest
+    stored = _stored(sf_mid, "generation_by_fuel", mx.GENERATION_COLUMNS)
+    keys = set(map(tuple, stored[mx.GENERATION_KEY].astype(str).values.tolist()))
+    fresh = _frame(brute.generation_batch(sf_mid), mx.GENERATION_COLUMNS)
+    new = fresh[[tuple(map(str, k)) not in keys for k in fresh[mx.GENERATION_KEY].values.tolist()]]
+    want = pd.concat([stored, new], ignore_index=True)
+    assert_same_rows(ingest.insert_if_absent_generation(spark, sf_mid).select(*mx.GENERATION_COLUMNS), want)
