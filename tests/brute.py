@@ -414,3 +414,45 @@ def classify(root):
             status = "ok"
         out.append((path, feed, doc_type, status, len(content)))
     return out
+
+
+def national_balance_batch(root):
+    import io
+    import zipfile
+    from zoneinfo import ZoneInfo
+    paris = ZoneInfo("Europe/Paris")
+
+    def to_utc(wall):
+        later = wall.replace(tzinfo=paris, fold=1)
+        back = later.astimezone(UTC).astimezone(paris).replace(tzinfo=None)
+        chosen = later if back == wall else wall.replace(tzinfo=paris, fold=0)
+        return chosen.astimezone(UTC).replace(tzinfo=None)
+
+    rows = []
+    for path, mtime, content in landed(root, "rte/eco2mix/"):
+        try:
+            z = zipfile.ZipFile(io.BytesIO(content))
+            text = z.read(z.infolist()[0]).decode("cp1252")
+        except (zipfile.BadZipFile, ValueError, IndexError):
+            continue
+        lines = text.split("\r\n")
+        if lines and lines[-1] == "":
+            lines = lines[:-1]
+        for n, line in enumerate(lines[1:-1]):
+            f = line.split("\t")
+            if len(f) < 3 or f[2] == "":
+                continue
+            wall = dt.datetime.strptime(f"{f[2]} {f[3]}", "%Y-%m-%d %H:%M")
+            vals = []
+            for k in range(37):
+                v = f[4 + k] if 4 + k < len(f) else None
+                vals.append(None if v in (None, "", "ND", "-") else float(v))
+            consumption = vals[0]
+            order = (mtime, path, -(consumption if consumption is not None else float("inf")), -n)
+            rows.append((order, (f[0], f[1], to_utc(wall), *vals)))
+    best = {}
+    for order, rec in rows:
+        k = rec[:3]
+        if k not in best or order > best[k][0]:
+            best[k] = (order, rec)
+    return [rec for _, rec in best.values()]

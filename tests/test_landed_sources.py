@@ -130,3 +130,10 @@ def test_insert_if_absent_matches_python(spark, sf_mid):
     new = fresh[[tuple(map(str, k)) not in keys for k in fresh[mx.GENERATION_KEY].values.tolist()]]
     want = pd.concat([stored, new], ignore_index=True)
     assert_same_rows(ingest.insert_if_absent_generation(spark, sf_mid).select(*mx.GENERATION_COLUMNS), want)
+
+
+def test_national_balance_matches_python_reading(spark, sf_mid):
+    from gridframe.sources import text_feeds as tf
+    files = read_table(spark, sf_mid, "landed_files")
+    got = tf.national_balance(files)[0].rows.select(*tf.NATIONAL_BALANCE_COLUMNS)
+    assert_same_rows(got, _frame(brute.national_balance_batch(sf_mid), tf.NATIONAL_BALANCE_COLUMNS))
