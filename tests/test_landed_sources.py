@@ -133,3 +133,16 @@ def test_national_balance_matches_python_reading(spark, sf_mid):
     files = read_table(spark, sf_mid, "landed_files")
     got = tf.national_balance(files)[0].rows.select(*tf.NATIONAL_BALANCE_COLUMNS)
     assert_same_rows(got, _frame(brute.national_balance_batch(sf_mid), tf.NATIONAL_BALANCE_COLUMNS))
+
+
+def test_named_prices_and_demand_match_python(spark, sf_mid):
+    from gridframe.plans import ingest
+    areas = dict(_stored(sf_mid, "areas", ["code", "name"]).values.tolist())
+    prices = [(z, areas[z], res, cur, unit, t, p) for t, z, res, p, cur, unit in brute.price_batch(sf_mid) if z in areas]
+    pcols = ["bidding_zone_code", "bidding_zone", "resolution", "currency", "unit", "for_date", "price"]
+    assert_same_rows(ingest.prices_by_zone(spark, sf_mid).select(*pcols), _frame(prices, pcols))
+    hourly = [r for r in prices if r[2] == "60min"]
+    assert_same_rows(ingest.hourly_prices(spark, sf_mid).select(*pcols), _frame(hourly, pcols))
+    load = [(r[1], areas[r[1]], r[0], r[2]) for r in brute.zone_load_batch(sf_mid) if r[1] in areas]
+    dcols = ["bidding_zone_code", "bidding_zone", "for_date", "load_mw"]
+    assert_same_rows(ingest.demand_by_zone(spark, sf_mid).select(*dcols), _frame(load, dcols))
