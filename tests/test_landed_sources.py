@@ -146,3 +146,25 @@ def test_named_prices_and_demand_match_python(spark, sf_mid):
     load = [(r[1], areas[r[1]], r[0], r[2]) for r in brute.zone_load_batch(sf_mid) if r[1] in areas]
     dcols = ["bidding_zone_code", "bidding_zone", "for_date", "load_mw"]
     assert_same_rows(ingest.demand_by_zone(spark, sf_mid).select(*dcols), _frame(load, dcols))
+
+
+def test_reconciled_demand_matches_python(spark, sf_mid):
+    from gridframe.plans import demand
+    grid = pd.DataFrame([(t, v) for t, res, v in brute.grid_load_batch(sf_mid) if res == "PT15M"],
+                        columns=["for_date", "grid_load"])
+    load = _stored(sf_mid, "be_load", ["datetime", "resolutioncode", "totalload"])
+    load = load[load["resolutioncode"] == "PT15M"]
+    total = pd.DataFrame({"for_date": pd.to_datetime(load["datetime"]).dt.tz_convert("UTC").dt.tz_localize(None),
+                          "total_load": load["totalload"]})
+    aligned = grid.merge(total, on="for_date", how="outer")
+    assert_same_rows(demand.align_demand(spark, sf_mid).select("for_date", "grid_load", "total_load"), aligned)
+    areas = dict(_stored(sf_mid, "areas", ["code", "name"]).values.tolist())
+    be = pd.DataFrame([(r[0], r[2]) for r in brute.zone_load_batch(sf_mid) if areas.get(r[1]) == "BE"],
+                      columns=["for_date", "entsoe"])
+    for how, job in (("left", demand.reconcile_demand), ("outer", demand.reconcile_demand_fill_gaps)):
+        merged = be.merge(aligned.rename(columns={"grid_load": "elia_grid_load", "total_load": "elia_total_load"}),
+                          on="for_date", how=how)
+        merged["demand"] = merged["entsoe"].where(merged["entsoe"].notna(), merged["elia_total_load"])
+        merged["data_source"] = ["entsoe" if pd.notna(v) else "elia_total_load" for v in merged["entsoe"]]
+        cols = ["for_date", "entsoe", "elia_grid_load", "elia_total_load", "demand", "data_source"]
+        assert_same_rows(job(spark, sf_mid).select(*cols), merged[cols])
