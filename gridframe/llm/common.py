@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,3 +55,9 @@ def numbered(df: DataFrame, group: str, order: Sequence[str], name: str) -> Data
             .join(F.broadcast(starts), [group, part])
             .withColumn(name, F.col(name) + F.col(start))
             .drop(part, start))
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for files that all executors and the driver can reach, in the checkpoint folder."""
+    top = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="gridframe-")
+    return f"{top.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
