@@ -94,7 +94,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
     """
     streams = checkpointed(_streams(docs, weights, flatten))
     own = streams.where("stream > 0").select(F.struct("source").alias("own_source"), F.col("stream").alias("own_stream"))
-    placed = docs.withColumn("mix_source", F.struct("source")).join(
+    # The row travels as one column, so its other columns may have any names.
+    placed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "doc_id",
+                         F.struct("source").alias("mix_source")).join(
         F.broadcast(own), F.col("mix_source") == F.col("own_source"), "left").drop("own_source", "mix_source")
     placed = placed.withColumn("mix_stream", F.coalesce("own_stream", F.lit(0))).drop("own_stream")
     placed = numbered(placed, "mix_stream", ["doc_id"], "mix_number")
@@ -112,7 +114,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
         F.col("mix_turn") == F.col("block_in_cycle")) & (F.col("mix_cycle") >= F.col("first_cycle")) & (
         F.col("mix_cycle") < F.col("last_cycle")))
     slot = F.col("first_slot") + (F.col("mix_cycle") - F.col("first_cycle")) * F.col("slots") + F.col("slot")
-    return mixed.select(*[F.col(c) for c in docs.columns], slot.alias("mix_slot"), "mix_rank")
+    kept = [F.col(f"document.`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_rank")]
+    return mixed.select(*kept, slot.alias("mix_slot"), "mix_rank")
+
+
+def in_mixed_order(docs: DataFrame) -> DataFrame:
+    """All rows of ``docs`` sorted by their place in the mix, so that written files follow it."""
+    mixed = mix_sources(docs)
+    return mixed.repartitionByRange("mix_slot", "mix_rank").sortWithinPartitions("mix_slot", "mix_rank").select(
+        *[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -56,7 +56,7 @@ def bands(percent: int, largest: int) -> tuple[Band, ...]:
             high = max(high, high * 100 // percent)
         k = 2 * high * (100 - percent) // (100 + percent)
         # Short sets have few elements a part, so there subsets of two parts in three are enumerated.
-        parts, spoiled = (3, 1) if 0 < k <= 120 else (1, 0)
+        parts, spoiled = (3, 1) if 0 < k <= 60 else (1, 0)
         groups = k // (spoiled + 1) + 1 + (ceil(0.1 * k) + 1 if k else 0)
         out.append(Band(len(out), low, high, k, groups, parts, spoiled))
         low = high + 1

@@ -160,6 +160,17 @@ def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(grade, f"doc_id {key}, severity double, toxic boolean")
 
 
+def without_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """The rows of ``docs`` whose expected severity is under a half, as they are."""
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.above(batch.column(place)).sum(axis=1) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def grade_corpus(spark: SparkSession, root: str) -> DataFrame:
     """The severity of every stored document, learned from the stored labels."""
     docs = documents(spark, root, "doc_id", "text")
