@@ -3,7 +3,7 @@
 Two sets that are similar enough share a signature (see ``partenum``), so
 sets joined by chains of shared signatures form groups that no link leaves.
 Within a group the exact similarity decides.  Equal sets count as one from the
-start, and each batch of documents sends a set's signatures on once.
+start, and each task sends a set's signatures on once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridframe.llm.common import checkpointed, documents
 from gridframe.llm.components import connected_components
 from gridframe.llm.partenum import signatures
-from gridframe.llm.shingles import ShingleSets, mix, shingle_sets
+from gridframe.llm.shingles import ShingleSets, mix, shingle_sets, slices
 
 # Shingles that one task compares; larger groups are cut into chunks of this size, and every two chunks meet once.
 CHUNK_SHINGLES = 6_000_000
@@ -36,7 +36,7 @@ def set_numbers(sets: ShingleSets) -> np.ndarray:
 
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             sets = shingle_sets(batch.column(1), width)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets.sizes), pa.array(set_numbers(sets))], ["doc_id", "n_shingles", "number"])
@@ -45,13 +45,14 @@ def _describe(width: int):
 
 def _sign(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(0)
-            numbers = set_numbers(sets := shingle_sets(texts, width))
+        seen: set[int] = set()
+        for batch in slices(batches, 0):
+            sets = shingle_sets(batch.column(0), width)
+            numbers = set_numbers(sets)
             _, first = np.unique(numbers, return_index=True)
-            if len(first) < len(numbers):
-                sets = shingle_sets(texts.take(pa.array(first)), width)
-                numbers = numbers[first]
+            first = np.array([i for i in first if numbers[i] not in seen], np.int64)
+            seen.update(numbers[first].tolist())
+            sets, numbers = sets.take(first), numbers[first]
             row, signature = signatures(sets, percent)
             yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(numbers[row])], ["signature", "number"])
     return run
@@ -125,12 +126,14 @@ def _compare(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         texts = table.column("text").combine_chunks()
         texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-        sets = shingle_sets(texts, width)
+        parts = [shingle_sets(part.column(0), width) for part in slices([pa.record_batch([texts], ["text"])], 0)]
+        sets = ShingleSets(np.concatenate([part.values for part in parts]),
+                           np.concatenate([[0], np.cumsum(np.concatenate([part.sizes for part in parts]))]).astype(np.int64))
         number = table.column("number").to_numpy()
         # Where a doc_id is repeated, the join also brought its other texts.
         own = np.flatnonzero(set_numbers(sets) == number)
         if len(own) < len(number):
-            sets, number = shingle_sets(texts.take(pa.array(own)), width), number[own]
+            sets, number = sets.take(own), number[own]
         root = linked_sets(sets, percent)
         away = root != np.arange(len(root))
         return pa.table({"one": number[root[away]], "other": number[away]})

@@ -9,11 +9,14 @@ so a batch costs a few array passes and no Python object per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
+# Bytes of text that are hashed at once; the arrays for it take some fifty times as much.
+SLICE_BYTES = 1 << 21
 _U = np.uint64
 _SEPARATORS = b" \t\n\x0b\x0c\r"
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -49,6 +52,17 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[starts[0]:starts[-1]], starts - starts[0]
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts in ``column`` take about ``most`` bytes, or are a single one."""
+    for batch in batches:
+        _, starts = text_buffer(batch.column(column))
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(starts, starts[at] + most, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 @dataclass
 class ShingleSets:
     """Distinct shingle hashes of several texts, ascending within each text."""
@@ -60,6 +74,13 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def take(self, rows: np.ndarray) -> ShingleSets:
+        """Some of the sets, in the order of ``rows``."""
+        sizes = self.sizes[rows]
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.offsets[rows] - (ends - sizes), sizes) + np.arange(sizes.sum())
+        return ShingleSets(self.values[at], np.concatenate([[0], ends]).astype(np.int64))
+
 
 def word_hashes(texts: pa.Array, separators: np.ndarray = _IS_SPACE, head: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word, and the number of the text that holds it.
