@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridframe.llm.common import checkpointed, documents
-from gridframe.llm.shingles import mix, powers, text_buffer
+from gridframe.llm.shingles import mix, powers, slices, text_buffer
 from gridframe.llm.suffixes import common_prefix, deep_shallow_order
 
 LENGTH = 400
@@ -31,14 +31,19 @@ _INVERSE = pow(_ODD, -1, 1 << 64)
 _CODES = mix(np.arange(1001, 1257, dtype=_U))
 
 
+def _prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From these, the hash of any string follows by its start and end."""
+    sums = np.zeros(len(data) + 1, _U)
+    np.cumsum(_CODES[data] * powers(len(data), _ODD), out=sums[1:])
+    return sums, powers(len(data) + 1, _INVERSE)
+
+
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length``-byte string in ``data``, by start."""
-    n = len(data)
-    if n < length:
+    if len(data) < length:
         return np.zeros(0, _U)
-    sums = np.zeros(n + 1, _U)
-    np.cumsum(_CODES[data] * powers(n, _ODD), out=sums[1:])
-    return mix((sums[length:] - sums[:-length]) * powers(n - length + 1, _INVERSE))
+    sums, shifts = _prefix_sums(data)
+    return mix((sums[length:] - sums[:-length]) * shifts[:len(data) - length + 1])
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -53,50 +58,65 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of a text of ``length`` bytes or more: hash, place, first and last start of the strings that have it."""
+def anchors(data: np.ndarray, length: int) -> list[np.ndarray]:
+    """Pieces of a text of ``length`` bytes or more, one for each anchor.
+
+    A piece reaches from the first string with the anchor to the end of the
+    last.  Returns the anchors' hashes, hashes of the whole pieces, the
+    anchors' places in them, the pieces' starts and their sizes.
+    """
     key = length // 2
-    out, last_start = [], len(data) - length
-    for at in range(0, last_start + 1, BLOCK_BYTES):
-        end = min(at + BLOCK_BYTES, last_start + 1)
-        hashes = window_hashes(data[at:end + length - 1], key)
+    out, strings = [], len(data) - length + 1
+    for at in range(0, strings, BLOCK_BYTES):
+        sums, shifts = _prefix_sums(data[at:at + BLOCK_BYTES + length - 1])
+        hashes = mix((sums[key:] - sums[:-key]) * shifts[:len(sums) - key])
         ranked = (hashes & ~_U(0xFFFFFF)) | np.arange(len(hashes), dtype=_U)
         place = (_sliding_least(ranked, length - key + 1) & _U(0xFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.diff(place, prepend=-1))
-        out.append((hashes[place[first]], place[first] + at, first + at, np.append(first[1:], len(place)) - 1 + at))
-    return tuple(np.concatenate(part) for part in zip(*out, strict=True))
+        size = np.append(first[1:], len(place)) - 1 - first + length
+        inside = place[first] - first
+        whole = mix((sums[first + size] - sums[first]) * shifts[first] + (size * length + inside).astype(_U))
+        out.append((hashes[place[first]], whole, inside, first + at, size))
+    return [np.concatenate(part) for part in zip(*out, strict=True)]
 
 
 def _find_anchors(length: int):
+    """One row for each distinct piece of a text, with all its starts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        seen: set[int] = set()
+        for batch in slices(batches, 1):
             data, starts = text_buffer(batch.column(1))
-            number = batch.column(0).to_numpy()
-            _, first = np.unique(number, return_index=True)
-            found = [(i, *anchors(data[starts[i]:starts[i + 1]], length)) for i in first if starts[i + 1] - starts[i] >= length]
-            if found:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([f[1] for f in found]).view(np.int64)),
-                    pa.array(np.repeat(number[[f[0] for f in found]], [len(f[1]) for f in found])),
-                    *[pa.array(np.concatenate([f[i] for f in found])) for i in (2, 3, 4)]],
-                    ["anchor", "number", "place", "first", "last"])
-    return run
-
-
-def _cut_pieces(length: int):
-    """The text around each anchor: from the first string that has it to the end of the last."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
             rows = []
-            for number, text, found in zip(*[column.to_pylist() for column in batch.columns], strict=True):
-                data = text.encode()
-                rows += [(a["anchor"], number, a["first"], a["place"] - a["first"], data[a["first"]:a["last"] + length]) for a in found]
+            for i, number in enumerate(batch.column(0).to_pylist()):
+                if number in seen:
+                    continue
+                seen.add(number)
+                anchor, whole, inside, first, size = anchors(data[starts[i]:starts[i + 1]], length)
+                order = np.argsort(whole, kind="stable")
+                new = np.flatnonzero(np.append(True, whole[order[1:]] != whole[order[:-1]]))
+                one = order[new]
+                rows.append((anchor[one].view(np.int64), whole[one].view(np.int64), np.full(len(one), number), inside[one],
+                             size[one], first[order], np.diff(np.append(new, len(order)))))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
-                                                 ["anchor", "number", "first", "place", "piece"])
+                *columns, firsts, counts = [np.concatenate(part) for part in zip(*rows, strict=True)]
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(firsts))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists],
+                                                 ["anchor", "whole", "number", "place", "size", "starts"])
     return run
 
 
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for number, text, found in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+            data = text.encode()
+            rows += [(a["anchor"], a["whole"], number, a["first"], a["place"], a["twice"], data[a["first"]:a["first"] + a["size"]])
+                     for a in found]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
+                                             ["anchor", "whole", "number", "first", "place", "twice", "piece"])
+
+
 def repeated_starts(pieces: list[bytes], places: list[int], length: int) -> list[np.ndarray]:
     """Starts in each of some distinct pieces of the strings that occur in another piece or twice in one.
 
@@ -126,29 +146,25 @@ def repeated_starts(pieces: list[bytes], places: list[int], length: int) -> list
 
 def _match(length: int):
     def run(table: pa.Table) -> pa.Table:
-        numbers, firsts, places, pieces = (table.column(c).to_pylist() for c in ("number", "first", "place", "piece"))
-        held: dict[tuple[bytes, int], set[tuple[int, int]]] = {}
-        for number, first, place, piece in zip(numbers, firsts, places, pieces, strict=True):
-            held.setdefault((piece, place), set()).add((number, first))
+        numbers, firsts, places, twice, pieces = (
+            table.column(c).to_pylist() for c in ("number", "first", "place", "twice", "piece"))
         out = []
-        for (piece, _), starts, owners in zip(
-                held, repeated_starts([p for p, _ in held], [a for _, a in held], length), held.values(), strict=True):
-            if len(owners) > 1:
-                starts = np.arange(len(piece) - length + 1)
-            if not len(starts):
+        for number, first, done, starts in zip(numbers, firsts, twice, repeated_starts(pieces, places, length), strict=True):
+            if done or not len(starts):
                 continue
             gaps = np.flatnonzero(np.diff(starts) > length)
             begins, ends = starts[np.append(0, gaps + 1)], starts[np.append(gaps, len(starts) - 1)] + length
-            out += [(number, first + int(b), first + int(e)) for number, first in owners for b, e in zip(begins, ends, strict=True)]
+            out += [(number, [first + int(b)], int(e - b)) for b, e in zip(begins, ends, strict=True)]
         columns = list(zip(*out, strict=True)) or [(), (), ()]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("number", "begin", "end"), columns, strict=True)})
+        return pa.table({n: pa.array(c, t) for n, c, t in zip(
+            ("number", "starts", "size"), columns, (pa.int64(), pa.list_(pa.int64()), pa.int64()), strict=True)})
     return run
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
     """Spans joined where they touch or overlap, in order."""
     out: list[tuple[int, int]] = []
-    for begin, end in sorted((s["begin"], s["end"]) for s in spans):
+    for begin, end in sorted((start, start + s["size"]) for s in spans for start in s["starts"]):
         if out and begin <= out[-1][1]:
             out[-1] = out[-1][0], max(end, out[-1][1])
         else:
@@ -184,27 +200,37 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     heads = checkpointed(long_texts.groupBy("number").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
     found = long_texts.select("number", "text").mapInArrow(
-        _find_anchors(length), "anchor long, number long, place long, first long, last long")
-    same = Window.partitionBy("anchor")
-    occurrence = F.struct("number", "first")
-    shared = found.withColumns({"low": F.min(occurrence).over(same), "high": F.max(occurrence).over(same),
-                                "times": F.count("*").over(same)}).where("low != high").drop("low", "high")
+        _find_anchors(length), "anchor long, whole long, number long, place long, size long, starts array<long>")
+    same, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
+    several = F.size("starts") > 1
+    shared = found.withColumns({
+        "often": F.bool_or(several).over(same) | (F.min("number").over(same) != F.max("number").over(same)),
+        "kinds": F.min("whole").over(same) != F.max("whole").over(same),
+    }).where("often or kinds").withColumns({
+        "twice": F.bool_or(several).over(equal) | (F.min("number").over(equal) != F.max("number").over(equal)),
+        "head": F.min("number").over(equal) == F.col("number"),
+    }).drop("often")
     shared = checkpointed(shared)
-    bins = 1 + shared.count() // TASK_PIECES
-    chunks = shared.groupBy("anchor").agg(F.ceil(F.max("times") / TASK_PIECES).cast("int").alias("chunks")).where("chunks > 1")
-    by_text = shared.groupBy("number").agg(F.collect_set(F.struct("anchor", "place", "first", "last")).alias("found"))
-    one_row = heads.join(by_text, "number")
-    pieces = long_texts.join(one_row, ["number", "doc_id"]).select("number", "text", "found").mapInArrow(
-        _cut_pieces(length), "anchor long, number long, first long, place long, piece binary")
-    own = F.pmod(F.xxhash64("number", "first"), F.col("chunks")).cast("int")
+
+    # A piece that occurs twice is repeated from end to end.  One of its copies is still compared with other pieces.
+    varied = shared.where("kinds and head")
+    counts = varied.groupBy("anchor").count()
+    bins = 1 + varied.count() // TASK_PIECES
+    chunks = counts.select("anchor", F.ceil(F.col("count") / TASK_PIECES).cast("int").alias("chunks")).where("chunks > 1")
+    by_text = varied.groupBy("number").agg(F.collect_set(F.struct(
+        "anchor", "whole", "place", "size", "twice", F.col("starts")[0].alias("first"))).alias("found"))
+    pieces = long_texts.join(heads.join(by_text, "number"), ["number", "doc_id"]).select("number", "text", "found").mapInArrow(
+        _cut_pieces, "anchor long, whole long, number long, first long, place long, twice boolean, piece binary")
+    own = F.pmod(F.col("whole"), F.col("chunks")).cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda x: F.struct(
         F.col("anchor").alias("bin"), F.least(own, x).alias("low"), F.greatest(own, x).alias("high")))
     alone = F.array(F.struct(F.pmod(F.xxhash64("anchor"), F.lit(bins)).alias("bin"), F.lit(-1).alias("low"), F.lit(-1).alias("high")))
     dealt = pieces.join(chunks, "anchor", "left").select(
-        "number", "first", "place", "piece", F.explode(F.when(F.col("chunks") > 1, meetings).otherwise(alone)).alias("task"))
-    spans = dealt.select("task.*", "number", "first", "place", "piece").groupBy("bin", "low", "high").applyInArrow(
-        _match(length), "number long, begin long, end long")
-    spans = checkpointed(spans.groupBy("number").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
+        "number", "first", "place", "twice", "piece", F.explode(F.when(F.col("chunks") > 1, meetings).otherwise(alone)).alias("task"))
+    matched = dealt.select("task.*", "number", "first", "place", "twice", "piece").groupBy("bin", "low", "high").applyInArrow(
+        _match(length), "number long, starts array<long>, size long")
+    spans = matched.unionByName(shared.where("twice").select("number", "starts", "size")).groupBy("number").agg(
+        F.collect_list(F.struct("starts", "size")).alias("spans"))
 
     single = heads.where("copies = 1").join(spans, "number")
     cut = long_texts.join(single, ["number", "doc_id"]).select("number", "text", "spans").mapInArrow(
