@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.llm.common import documents, stored
-from gridframe.llm.shingles import mix, word_hashes
+from gridframe.llm.shingles import mix, slices, word_hashes
 
 # The model is fitted on at most so many labelled documents, and on the features that say most about the grade.
 LABELLED_ROWS = 12_000
@@ -122,7 +122,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, grade: str, labelled_rows
 
     def pairs(known: np.ndarray | None):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches, 2):
                 row, feature = text_features(batch.column(2), known)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(row), batch.column(1).take(row), pa.array(feature)], ["doc_id", "grade", "feature"])
@@ -136,12 +136,23 @@ def train_severity(docs: DataFrame, labels: DataFrame, grade: str, labelled_rows
     counts = held.groupBy("feature").agg(F.count("*").alias("n"), F.sum("grade").alias("total")).where("n >= 3")
     pull = F.abs(F.col("total") - F.col("n") * spread[0]) / F.sqrt(F.col("n") * spread[1])
     known = np.array([r[0] for r in counts.orderBy(F.desc(pull), "feature").limit(FEATURES).select("feature").collect()], np.int64)
-    chosen = texts.mapInArrow(pairs(np.sort(known)), schema).toPandas()
-    graded = sample.toPandas()
-    order = graded["doc_id"].drop_duplicates().reset_index(drop=True)
-    place = dict(zip(order, range(len(order)), strict=True))
-    grades = graded.drop_duplicates("doc_id")["grade"].to_numpy()
-    return fit_severity(chosen["doc_id"].map(place).to_numpy(np.int64), chosen["feature"].to_numpy(), grades)
+    chosen = texts.mapInArrow(pairs(np.sort(known)), schema).unionByName(
+        sample.select("doc_id", "grade", F.lit(None).cast("long").alias("feature")))
+
+    def fit(table: pa.Table) -> pa.Table:
+        _, row = np.unique(table.column("doc_id").to_numpy(), return_inverse=True)
+        grades = np.zeros(row.max() + 1, np.int64)
+        grades[row] = table.column("grade").to_numpy()
+        held = np.flatnonzero(table.column("feature").is_valid().to_numpy())
+        model = fit_severity(row[held], table.column("feature").drop_null().to_numpy(), grades)
+        return pa.table({"feature": pa.array([*model.features.tolist(), *[None] * len(model.thresholds)], pa.int64()),
+                         "value": np.concatenate([model.weights, model.thresholds])})
+
+    # The bounded sample is fitted in one task; only the weights and thresholds reach the driver.
+    fitted = chosen.withColumn("task", F.lit(0)).groupBy("task").applyInArrow(fit, "feature long, value double").collect()
+    weights = sorted((r.feature, r.value) for r in fitted if r.feature is not None)
+    return SeverityModel(np.array([f for f, _ in weights], np.int64), np.array([w for _, w in weights]),
+                         np.sort([r.value for r in fitted if r.feature is None]))
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -151,7 +162,7 @@ def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     without any known feature.  Repeated rows are graded one by one.
     """
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             severity = model.above(batch.column(1)).sum(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(severity), pa.array(severity >= 0.5)], ["doc_id", "severity", "toxic"])
@@ -165,7 +176,7 @@ def without_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
     place = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, place):
             yield batch.filter(pa.array(model.above(batch.column(place)).sum(axis=1) < 0.5))
 
     return docs.mapInArrow(keep, docs.schema)
