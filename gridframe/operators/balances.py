@@ -82,16 +82,12 @@ def fuel_columns(codes: Sequence[str]) -> list[tuple[str, str]]:
     return [(code, name) for name, code in named.items()]
 
 
-def distinct_fuel_codes(staged: DataFrame, max_codes: int = 10_000) -> list[str]:
+def distinct_fuel_codes(staged: DataFrame) -> list[str]:
     """The distinct local fuel codes of a staged table.
 
-    The pivot's schema depends on them.  They form a code list, so the
-    distinct set is small; more than ``max_codes`` is refused rather than
-    pulled to the driver.
+    The pivot's columns are these codes, so the driver has to know them all.
     """
-    rows = staged.select("elia_fuel_code").distinct().limit(max_codes + 1).collect()
-    if len(rows) > max_codes:
-        raise ValueError(f"more than {max_codes} distinct fuel codes; pass codes explicitly")
+    rows = staged.select("elia_fuel_code").distinct().collect()
     return [r[0] for r in rows if r[0] is not None]
 
 

@@ -114,8 +114,8 @@ WHERE g.bidding_zone IN (SELECT code FROM {areas} WHERE name = :zone)
 
 
 def read_generation_with_parameters(spark: SparkSession, root: str, zone: str = "BE",
-                                    start: dt.datetime = dt.datetime(2024, 3, 1),
-                                    end: dt.datetime = dt.datetime(2024, 4, 1)) -> DataFrame:
+                                    start: dt.datetime = dt.datetime(2024, 3, 1, tzinfo=dt.UTC),
+                                    end: dt.datetime = dt.datetime(2024, 4, 1, tzinfo=dt.UTC)) -> DataFrame:
     """One zone and one month of generation through a query with bound parameters (UTC bounds)."""
     return query_tables(spark, GENERATION_FOR_ZONE_QUERY,
                         {"gen": generation(spark, root), "areas": read_table(spark, root, "areas", ["code", "name"])},

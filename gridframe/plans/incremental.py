@@ -40,7 +40,8 @@ def run_incremental(spark: SparkSession, stream: DataFrame, parse: Callable[[Dat
 
 
 def _landed(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return landed_stream(spark, root, glob="landed_files.parquet", max_files_per_trigger=max_files_per_trigger)
+    # A stream reads a single file only by a pattern; this one also matches a dataset folder.
+    return landed_stream(spark, f"{root.rstrip('/')}/landed_files.parque[t]", max_files_per_trigger=max_files_per_trigger)
 
 
 def incremental_generation_ingest(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 # Timestamps in exported files carry their offset so they read back as the same instant.
+# Text keeps its outer blanks, and a missing value differs from an empty one.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+CSV_OPTIONS = {"header": True, "timestampFormat": CSV_TIMESTAMP_FORMAT, "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_csv(df: DataFrame, path: str, partition_by: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
@@ -20,7 +23,6 @@ def export_csv(df: DataFrame, path: str, partition_by: Sequence[str], spread_by:
     with the original schema.
     """
     (df.repartitionByRange(*partition_by, *spread_by).write.mode("overwrite")
-     .option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+     .options(**CSV_OPTIONS)
      .partitionBy(*partition_by).csv(path))
-    return (df.sparkSession.read.schema(df.schema).option("header", True)
-            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
+    return (df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path))

@@ -163,7 +163,7 @@ class Warehouse:
     def _write(self, df: DataFrame, spec: TableSpec, path: str, mode: str) -> None:
         writer_df = spec.with_partitions(df)
         if spec.sort_by:
-            writer_df = writer_df.sortWithinPartitions(*spec.sort_by)
+            writer_df = writer_df.sortWithinPartitions(*spec.partition_columns, *spec.sort_by)
         writer = writer_df.write.mode(mode)
         if mode == "overwrite":
             # A full write replaces every partition, whatever the session's overwrite mode.

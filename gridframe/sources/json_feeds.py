@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from gridframe.functions import local_day_bounds, to_instant, to_wall_clock
 from gridframe.operators.series import latest_per_key
-from gridframe.sources.landed import Parsed, landing_order, path_part, text_of, under
+from gridframe.sources.landed import Parsed, is_json, landing_order, path_part, text_of, under
 
 S, D, L = T.StringType(), T.DoubleType(), T.LongType()
 
@@ -35,7 +35,7 @@ def parse_json_files(files: DataFrame, schema: T.DataType, prefix: str) -> DataF
     text = text_of("content")
     picked = under(files, prefix).select("path", "modification_time", text.alias("_text"))
     doc = F.from_json(F.col("_text"), schema, {"mode": "PERMISSIVE"})
-    valid = F.try_parse_json(F.col("_text")).isNotNull()
+    valid = is_json(F.col("_text"))
     out = picked.select("path", "modification_time", doc.alias("doc"), valid.alias("_valid"), F.length("_text").alias("_n"))
     reason = (F.when(F.col("_n") == 0, F.lit("empty"))
               .when(~F.col("_valid"), F.lit("malformed_json"))

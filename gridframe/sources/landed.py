@@ -69,14 +69,20 @@ def feed_of() -> Column:
 
 
 def text_of(content: str | Column = "content") -> Column:
-    """File bytes as UTF-8 text; invalid sequences become replacement characters."""
+    """File bytes as UTF-8 text without a byte-order mark; invalid sequences become replacement characters."""
     c = F.col(content) if isinstance(content, str) else content
-    return F.make_valid_utf8(c.cast("string"))
+    text = F.make_valid_utf8(c.cast("string"))
+    return F.when(text.startswith("\ufeff"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is a JSON array or object of any size."""
+    return F.coalesce(F.json_array_length(text).isNotNull() | F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
 def root_tag(text: Column) -> Column:
     """Name of an XML document's root element, after any declaration and comments."""
-    tag = F.regexp_extract(text, r"^\s*(?:<\?[^>]*\?>\s*)?(?:<!--(?:.|\s)*?-->\s*)*<([A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)", 2)
+    tag = F.regexp_extract(text, r"^\s*(?:<\?[^>]*\?>\s*)?(?:<!--[\s\S]*?-->\s*)*<([A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)", 2)
     return F.when(tag != "", tag)
 
 
@@ -123,7 +129,7 @@ def scan_documents(files: DataFrame) -> DataFrame:
     probe = xml_probe(F.when(is_xml_feed, text))
     root = root_tag(text)
     well_formed = is_xml_feed & probe["_corrupt_record"].isNull() & root.isNotNull()
-    json_ok = F.try_parse_json(F.when(is_json_feed, text)).isNotNull()
+    json_ok = is_json(F.when(is_json_feed, text))
     zip_ok = zip_readable(F.when(is_zip_feed, F.col("content")))
     reason = (F.when(size == 0, F.lit("empty"))
               .when(is_xml_feed & ~well_formed, F.lit("malformed_xml"))
