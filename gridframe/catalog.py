@@ -37,6 +37,7 @@ TABLE_SCHEMAS = {
                 f"loadfactor double, {_BE_FORECASTS}",
     "be_border_flow": f"datetime {_TS}, controlarea string, resolutioncode string, physicalflowatborder double",
     "landed_files": f"path string, modification_time {_TS}, length bigint, content binary",
+    "landed_publications": f"path string, modification_time {_TS}, length bigint, content binary",
 }
 
 

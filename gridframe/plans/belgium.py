@@ -9,6 +9,8 @@ from gridframe.catalog import read_table
 from gridframe.operators import balances as bal
 from gridframe.operators import reconcile as rec
 from gridframe.operators import series as ser
+from gridframe.plans.more import publications
+from gridframe.sources.json_feeds import operator_feed
 from gridframe.sinks import TableSpec, Warehouse
 from gridframe.sinks.warehouse import month_of
 
@@ -99,14 +101,15 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 def splice_feeds(spark: SparkSession, root: str, cutover: str = FEED_CUTOVER) -> DataFrame:
     """One total-load series from the old feed before the cut-over day and the new feed from it on.
 
-    The operator replaced its load publication on the cut-over day; each
-    stored version is staged the same way and each side of the cut-over is
-    taken from one of them, tagged with its feed.
+    The operator replaced its load publication on the cut-over day.  The old
+    feed is the stored load table, the new one comes from its landed files;
+    each row is tagged with its feed.
     """
-    load = read_table(spark, root, "be_load", ["datetime", "resolutioncode", "totalload"])
     columns = {"resolution": "resolutioncode", "total_load": "totalload"}
-    old = ser.stage_series(load, columns, resolution=None).withColumn("feed", F.lit("old"))
-    new = ser.stage_series(load, columns, resolution=None).withColumn("feed", F.lit("new"))
+    stored = read_table(spark, root, "be_load", ["datetime", "resolutioncode", "totalload"])
+    landed = operator_feed(publications(spark, root), "total_load").rows
+    old = ser.stage_series(stored, columns, resolution=None).withColumn("feed", F.lit("old"))
+    new = ser.stage_series(landed, columns, resolution=None).withColumn("feed", F.lit("new"))
     return ser.splice_feeds(old, new, cutover)
 
 

@@ -51,38 +51,3 @@ def reconcile_generation(spark: SparkSession, root: str, zone: str = "BE", fill_
 def reconcile_generation_fill_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Belgian generation, with rows also for hours and fuels only the operator reports."""
     return reconcile_generation(spark, root, fill_gaps=True)
-
-
-def _reconcile_generation_sql(join: str) -> str:
-    from gridframe.operators.reconcile import GENERATION_SOURCE_ORDER
-    from gridframe.plans.belgium import ALIGN_GENERATION_SQL
-    from gridframe.plans.generation import NET_GENERATION_BY_FUEL_SQL
-
-    value_cases, source_cases = [], []
-    for code, order in GENERATION_SOURCE_ORDER.items():
-        value_cases.append(f"WHEN '{code}' THEN coalesce({', '.join(order)})")
-        labels = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in order[:-1])
-        source_cases.append(f"WHEN '{code}' THEN CASE {labels} ELSE '{order[-1]}' END" if labels
-                            else f"WHEN '{code}' THEN '{order[-1]}'")
-    return f"""
-WITH n AS (SELECT psr_type, for_date, generation_mw FROM ({NET_GENERATION_BY_FUEL_SQL}) WHERE bidding_zone = 'BE'),
-a AS ({ALIGN_GENERATION_SQL}),
-h AS (
-  SELECT psr_type, date_trunc('hour', for_date) AS for_date, avg(elia_rt_generation) AS elia_rt,
-         avg(elia_da_generation) AS elia_da, avg(elia_rt_wind) AS elia_rt_wind, avg(elia_rt_solar) AS elia_rt_solar
-  FROM a GROUP BY 1, 2
-), j AS (
-  SELECT coalesce(n.psr_type, h.psr_type) AS psr_type, coalesce(n.for_date, h.for_date) AS for_date,
-         n.generation_mw AS entsoe, h.elia_rt, h.elia_da, h.elia_rt_wind, h.elia_rt_solar
-  FROM n {join} h ON n.psr_type = h.psr_type AND n.for_date = h.for_date
-)
-SELECT 'BE' AS bidding_zone, psr_type, for_date, entsoe, elia_rt, elia_da, elia_rt_wind, elia_rt_solar,
-       CASE psr_type {' '.join(value_cases)} END AS generation_mw,
-       CASE psr_type {' '.join(source_cases)} END AS generation_source
-FROM j
-"""
-
-
-# DuckDB statements stating what the reconciled Belgian generation returns.
-RECONCILE_GENERATION_SQL = _reconcile_generation_sql("LEFT JOIN")
-RECONCILE_GENERATION_FILL_GAPS_SQL = _reconcile_generation_sql("FULL OUTER JOIN")

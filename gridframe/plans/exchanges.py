@@ -98,31 +98,7 @@ def net_import_position(spark: SparkSession, root: str) -> DataFrame:
     return fl.net_import_position(reconciled_flows(spark, root))
 
 
-# DuckDB statements over the same tables stating what the exchange models return.
-NET_EXCHANGES_SQL = """
-WITH named AS (
-  SELECT a_out.name AS bidding_zone_from, a_in.name AS bidding_zone_to,
-         date_trunc('hour', e.for_date AT TIME ZONE 'UTC') AS for_date, e.value
-  FROM border_exchanges e
-  LEFT JOIN areas a_out ON e.out_domain = a_out.code
-  LEFT JOIN areas a_in ON e.in_domain = a_in.code
-  WHERE e.feed = '{feed}'
-), means AS (
-  SELECT bidding_zone_from, bidding_zone_to, for_date, avg(value) AS value
-  FROM named GROUP BY ALL
-), both_ways AS (
-  SELECT bidding_zone_from, bidding_zone_to, for_date, value FROM means
-  UNION ALL
-  SELECT bidding_zone_to, bidding_zone_from, for_date, -value FROM means
-)
-SELECT '{feed}' AS flow_type, bidding_zone_from, bidding_zone_to, for_date, sum(value) AS value
-FROM both_ways GROUP BY ALL
-"""
-
-NET_EXCHANGES_PHYSICAL_SQL = NET_EXCHANGES_SQL.format(feed="physical_flow")
-NET_EXCHANGES_DA_COMEX_SQL = NET_EXCHANGES_SQL.format(feed="da_comex")
-NET_EXCHANGES_DA_TOTAL_COMEX_SQL = NET_EXCHANGES_SQL.format(feed="da_total_comex")
-
+# DuckDB statement over the same tables stating what the named flows are.
 NAME_FLOW_ENDPOINTS_SQL = """
 SELECT e.feed, a_out.name AS bidding_zone_from, a_in.name AS bidding_zone_to,
        e.for_date AT TIME ZONE 'UTC' AS for_date, e.value
@@ -130,40 +106,3 @@ FROM border_exchanges e
 LEFT JOIN areas a_out ON e.out_domain = a_out.code
 LEFT JOIN areas a_in ON e.in_domain = a_in.code
 """
-
-BE_BORDER_FLOWS_SQL = """
-WITH mapped AS (
-  SELECT datetime AT TIME ZONE 'UTC' AS t,
-         CASE controlarea WHEN 'France' THEN 'FR' WHEN 'Germany' THEN 'DE_LU' WHEN 'Luxembourg' THEN 'DE_LU'
-                          WHEN 'UnitedKingdom' THEN 'GB' WHEN 'Netherlands' THEN 'NL' END AS zone,
-         physicalflowatborder AS v
-  FROM be_border_flow WHERE resolutioncode = 'PT15M'
-), q AS (
-  SELECT t, zone, sum(v) AS v FROM mapped GROUP BY t, zone
-), h AS (
-  SELECT date_trunc('hour', t) AS for_date, zone, avg(v) AS v FROM q GROUP BY 1, 2
-)
-SELECT 'BE' AS bidding_zone_from, zone AS bidding_zone_to, for_date, v AS value FROM h
-UNION ALL
-SELECT zone, 'BE', for_date, -v FROM h
-"""
-
-RECONCILED_FLOWS_SQL = f"""
-WITH e AS ({NET_EXCHANGES_PHYSICAL_SQL}),
-l AS ({BE_BORDER_FLOWS_SQL})
-SELECT CASE WHEN e.for_date IS NOT NULL THEN e.bidding_zone_from ELSE l.bidding_zone_from END AS bidding_zone_from,
-       CASE WHEN e.for_date IS NOT NULL THEN e.bidding_zone_to ELSE l.bidding_zone_to END AS bidding_zone_to,
-       coalesce(e.for_date, l.for_date) AS for_date,
-       e.value AS entsoe, l.value AS elia, coalesce(e.value, l.value) AS value,
-       CASE WHEN e.value IS NOT NULL THEN 'entsoe' ELSE 'elia' END AS data_source
-FROM e FULL OUTER JOIN l
-  ON e.bidding_zone_from = l.bidding_zone_from AND e.bidding_zone_to = l.bidding_zone_to AND e.for_date = l.for_date
-"""
-
-NET_IMPORT_POSITION_SQL = f"""
-SELECT bidding_zone_from, for_date, -sum(value) AS value
-FROM ({RECONCILED_FLOWS_SQL}) r
-GROUP BY bidding_zone_from, for_date
-"""
-
-TRANSMISSION_HISTORY_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({NET_EXCHANGES_SQL.format(feed=f)})" for f in FEEDS)

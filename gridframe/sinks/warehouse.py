@@ -244,10 +244,23 @@ class Warehouse:
         df.write.mode("append").parquet(self.path(name))
 
     def insert_if_absent(self, batch: DataFrame, spec: TableSpec) -> DataFrame:
-        """Append batch rows for keys the table lacks; stored rows never change."""
-        def merge(existing, staged, key):
-            return existing.unionByName(merge_insert_if_absent(existing, staged, key))
-        return self._merge(batch, spec, merge)
+        """Append batch rows for keys the table lacks; stored rows and their files never change."""
+        if not spec.key:
+            raise ValueError(f"table {spec.name} has no key")
+        if not self.exists(spec):
+            return self.replace(batch, spec)
+        # The new rows are staged, since they come from the table they are appended to.
+        staging = self._staging(spec.name + "_batch")
+        spec.with_partitions(batch).write.parquet(staging)
+        staged = self.spark.read.schema(spec.stored_schema()).parquet(staging)
+        touched = self._touched(staged, spec) if spec.partitions else []
+        existing = self._existing_in(spec, touched) if spec.partitions else self.read(spec)
+        new = self._staging(spec.name + "_new")
+        merge_insert_if_absent(existing, staged, list(spec.key)).select(*spec.columns).write.parquet(new)
+        self.append(self.spark.read.schema(spec.schema).parquet(new), spec)
+        self._fs_delete(staging)
+        self._fs_delete(new)
+        return self.read(spec)
 
     def _merge(self, batch: DataFrame, spec: TableSpec, how) -> DataFrame:
         if not spec.key:

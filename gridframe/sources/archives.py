@@ -69,12 +69,19 @@ def archive_members(files: DataFrame, with_content: bool = True) -> DataFrame:
 
 
 def expand_archives(files: DataFrame, first_only: bool = False):
-    """Archive members as separate documents, and the unreadable archives as rejects."""
+    """Archive members as separate documents, and the unreadable archives as rejects.
+
+    With ``first_only``, for archives that should hold one member, every
+    further member is reported too, as ``extra_member``.
+    """
     from gridframe.sources.landed import Parsed
 
     members = archive_members(files)
     rows = members.filter(F.col("error").isNull())
     if first_only:
         rows = rows.filter(F.col("member_index") == 0)
-    rejects = members.filter(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
+    reason = F.col("error")
+    if first_only:
+        reason = F.coalesce(reason, F.when(F.col("member_index") > 0, F.lit("extra_member")))
+    rejects = members.select("path", reason.alias("reason")).filter(F.col("reason").isNotNull())
     return Parsed(rows.drop("error"), rejects)

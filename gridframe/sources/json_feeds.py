@@ -35,6 +35,9 @@ def parse_json_files(files: DataFrame, schema: T.DataType, prefix: str) -> DataF
     text = text_of("content")
     picked = under(files, prefix).select("path", "modification_time", text.alias("_text"))
     doc = F.from_json(F.col("_text"), schema, {"mode": "PERMISSIVE"})
+    if isinstance(schema, T.ArrayType):
+        # ``from_json`` reads a lone object as an array of one.
+        doc = F.when(F.json_array_length("_text").isNotNull(), doc)
     valid = is_json(F.col("_text"))
     out = picked.select("path", "modification_time", doc.alias("doc"), valid.alias("_valid"), F.length("_text").alias("_n"))
     reason = (F.when(F.col("_n") == 0, F.lit("empty"))
@@ -93,28 +96,33 @@ def operator_series(files: DataFrame, prefix: str, element: T.StructType, key: S
 
 GRID_LOAD_ELEMENT = _fields(datetime=S, resolutioncode=S, eliagridload=D)
 
-_FORECASTS = {"mostrecentforecast": D, "dayaheadforecast": D, "weekaheadforecast": D}
+def _with_confidence(*forecasts: str) -> dict[str, T.DataType]:
+    """Forecast columns, each with its 10 and 90 percent confidence bounds."""
+    return {f"{name}{part}": D for name in forecasts for part in ("forecast", "confidence10", "confidence90")}
+
+
+_LOAD_FORECASTS = {**_with_confidence("mostrecent", "dayahead"), "weekaheadforecast": D}
+_WEATHER_FORECASTS = _with_confidence("mostrecent", "dayahead11h", "dayahead", "weekahead")
 # Record shapes and keys of the Belgian operator's array feeds, by folder under ``elia/``.
 OPERATOR_FEEDS = {
     "grid_load": (GRID_LOAD_ELEMENT, ["datetime"]),
-    "total_load": (_fields(datetime=S, resolutioncode=S, totalload=D, mostrecentforecast=D,
-                           mostrecentconfidence10=D, mostrecentconfidence90=D, dayaheadforecast=D,
-                           dayaheadconfidence10=D, dayaheadconfidence90=D, weekaheadforecast=D), ["datetime"]),
-    "generation": (_fields(datetime=S, fuelcode=S, resolutioncode=S, generatedpower=D, totalgeneratedpower=D),
-                   ["datetime", "fuelcode"]),
-    "generation_da": (_fields(datetime=S, fuelcode=S, resolutioncode=S, dayaheadgenerationschedule=D),
+    "total_load": (_fields(datetime=S, resolutioncode=S, totalload=D, **_LOAD_FORECASTS), ["datetime"]),
+    "rt_gen_byfuel": (_fields(datetime=S, fuelcode=S, resolutioncode=S, generatedpower=D, totalgeneratedpower=D),
                       ["datetime", "fuelcode"]),
-    "wind": (_fields(datetime=S, offshoreonshore=S, region=S, gridconnectiontype=S, resolutioncode=S, measured=D,
-                     monitoredcapacity=D, loadfactor=D, **_FORECASTS, decrementalbidid=S),
-             ["datetime", "offshoreonshore", "region", "gridconnectiontype"]),
-    "solar": (_fields(datetime=S, region=S, resolutioncode=S, measured=D, monitoredcapacity=D, loadfactor=D,
-                      **_FORECASTS), ["datetime", "region"]),
-    "border_flow": (_fields(datetime=S, controlarea=S, resolutioncode=S, physicalflowatborder=D),
-                    ["datetime", "controlarea"]),
-    "commercial_schedules": (_fields(datetime=S, country=S, direction=S, resolutioncode=S, commercialschedule=D),
-                             ["datetime", "country", "direction"]),
-    "day_ahead_schedules": (_fields(datetime=S, country=S, direction=S, resolutioncode=S, import_value=D,
-                                    export_value=D), ["datetime", "country", "direction"]),
+    "da_gen_byfuel": (_fields(datetime=S, fuelcode=S, resolutioncode=S, dayaheadgenerationschedule=D),
+                      ["datetime", "fuelcode"]),
+    "wind_generation_hist": (_fields(datetime=S, offshoreonshore=S, region=S, gridconnectiontype=S, resolutioncode=S,
+                                     measured=D, **_WEATHER_FORECASTS, monitoredcapacity=D, loadfactor=D,
+                                     decrementalbidid=S),
+                             ["datetime", "offshoreonshore", "region", "gridconnectiontype"]),
+    "solar_generation_hist": (_fields(datetime=S, region=S, resolutioncode=S, measured=D, **_WEATHER_FORECASTS,
+                                      monitoredcapacity=D, loadfactor=D), ["datetime", "region"]),
+    "itc_phys_flow": (_fields(datetime=S, controlarea=S, resolutioncode=S, physicalflowatborder=D),
+                      ["datetime", "controlarea"]),
+    "itc_da_comex": (_fields(datetime=S, country=S, direction=S, resolutioncode=S, commercialschedule=D),
+                     ["datetime", "country", "direction"]),
+    "itc_total_comex": (_fields(datetime=S, country=S, resolutioncode=S, import_value=D, export_value=D),
+                        ["datetime", "country"]),
 }
 
 
@@ -122,6 +130,8 @@ def operator_feed(files: DataFrame, feed: str, with_landing: bool = False) -> Pa
     """One of the Belgian operator's array feeds (see :data:`OPERATOR_FEEDS`), latest landing winning per key."""
     element, key = OPERATOR_FEEDS[feed]
     return operator_series(files, f"elia/{feed}/", element, key, with_landing=with_landing)
+
+
 GRID_LOAD_COLUMNS = ["datetime", "resolutioncode", "eliagridload"]
 
 
@@ -144,9 +154,11 @@ _OUTAGE_TIMES = ("startdatetime", "enddatetime", "startoutagetstime", "endoutage
 UNIT_ELEMENT = _fields(date=S, technicalunitname=S, unittype=S, technicalpmax=D, fueltypepublication=S)
 
 
-def operator_units(files: DataFrame, prefix: str = "elia/units/") -> Parsed:
+def operator_units(files: DataFrame, prefix: str = "elia/generation_units/") -> Parsed:
     """Generating units listed per day in a ``results`` envelope; the latest landing wins per day and unit."""
     docs = parse_json_files(files, _fields(total_count=L, results=T.ArrayType(UNIT_ELEMENT)), prefix)
+    docs = docs.withColumn("reason", F.when(F.col("reason").isNull() & F.col("doc.results").isNull(),
+                                            F.lit("unexpected_shape")).otherwise(F.col("reason")))
     rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc.results").alias("i", "e"))
             .select("path", "modification_time", "i", F.col("e.date").try_cast("date").alias("date"),
                     *[F.col(f"e.{n}").alias(n) for n in ("technicalunitname", "unittype", "technicalpmax",
@@ -291,6 +303,20 @@ def rte_consumption(files: DataFrame) -> tuple[Parsed, DataFrame]:
             repeated_in_file(rows, ["start_date"]))
 
 
+def rte_intraday_forecast(files: DataFrame) -> tuple[Parsed, DataFrame]:
+    """French intraday consumption forecast: the first series of type ``ID`` in each short-term file."""
+    schema = _fields(short_term=T.ArrayType(_fields(type=S, values=T.ArrayType(POINT))))
+    docs = parse_json_files(files, schema, "rte/short_term/")
+    docs = docs.withColumn("reason", F.when(F.col("reason").isNull() & F.col("doc.short_term").isNull(),
+                                            F.lit("unexpected_shape")).otherwise(F.col("reason")))
+    intraday = F.get(F.filter("doc.short_term", lambda s: s["type"] == "ID"), 0)
+    rows = (_usable(docs).select("path", "modification_time", F.posexplode(intraday["values"]).alias("v_i", "v"))
+            .select("path", "modification_time", "v_i", F.lit("intraday_forecast").alias("data_type"), *_point_cols()))
+    cols = ["data_type", "start_date", "end_date", "updated_date", "value"]
+    return (Parsed(dedupe_landings(rows, ["start_date"], cols, ["v_i"], first_in_file=True), _rejects(docs)),
+            repeated_in_file(rows, ["start_date"]))
+
+
 def rte_consolidated_consumption(files: DataFrame) -> tuple[Parsed, DataFrame]:
     """Consolidated French consumption, first series only, trimmed to the requested market days."""
     docs, points = _series_values(files, "rte/consolidated_power_consumption/", "consolidated_power_consumption",

@@ -17,11 +17,17 @@ from pyspark.sql import types as T
 from gridframe.functions import decode_code, strip_html, to_instant
 from gridframe.operators.series import normalize_name
 from gridframe.sources.json_feeds import POINT, _fields, _rejects, _usable, parse_json_files
-from gridframe.sources.landed import Parsed, path_part, text_of, under
+from gridframe.sources.landed import Parsed, landing_order, path_part, text_of, under
 from gridframe.sources.market_xml import parse_documents
 
 S, D, L = T.StringType(), T.DoubleType(), T.LongType()
 
+
+def _landing(ordinal: str) -> Column:
+    """The order under which the latest landing of a key wins, then the later element of its file."""
+    return F.struct(*landing_order([F.col(ordinal)])).alias("landing")
+
+
 # -- plant registry (A95) --------------------------------------------------
 
 _MEASURE = _fields(_VALUE=S, _unit=S)
@@ -46,14 +52,15 @@ PLANT_COLUMNS = ["resource_mrid", "implementation_date", "mrid", "business_type"
                  "unit_details"]
 
 
-def plant_registry(files: DataFrame, prefix: str = "entsoe/plant_registry/") -> tuple[Parsed, DataFrame]:
+def plant_registry(files: DataFrame, prefix: str = "entsoe/production_units/") -> tuple[Parsed, DataFrame]:
     """Versioned plants with their generating units, keyed by resource and implementation date.
 
     A series missing a required attribute, or holding a unit without name,
     power or type, is skipped and reported.  Unit count, total unit power
-    and unit names are NULL for a plant listing no units.
+    and unit names are NULL for a plant listing no units.  ``landing`` orders
+    the versions of one key.
     """
-    docs = parse_documents(under(files, prefix), PLANT_SCHEMA, ["GL_MarketDocument", "Publication_MarketDocument"],
+    docs = parse_documents(under(files, prefix), PLANT_SCHEMA, ["Configuration_MarketDocument", "GL_MarketDocument"],
                            ["A95"], value_field=None)
     series = (docs.filter(F.col("reason").isNull())
               .select("path", "modification_time", F.posexplode("doc.TimeSeries").alias("s_i", "s")))
@@ -76,7 +83,7 @@ def plant_registry(files: DataFrame, prefix: str = "entsoe/plant_registry/") ->
     missing = F.array_compact(F.array(*[F.when(c.isNull(), F.lit(n)) for n, c in required.items()],
                                       F.when(psr.isNotNull() & psr["psrType"].isNull(), F.lit("psr_type")),
                                       F.when(bad_unit, F.lit("generating_unit"))))
-    flat = series.select("path", "s_i", s.alias("s"), details.alias("_details"), has_units.alias("_has_units"),
+    flat = series.select("path", "modification_time", "s_i", s.alias("s"), details.alias("_details"), has_units.alias("_has_units"),
                          missing.alias("_missing"))
     skipped = (flat.filter(F.size("_missing") > 0)
                .select("path", F.col("s_i").alias("series_index"),
@@ -96,7 +103,7 @@ def plant_registry(files: DataFrame, prefix: str = "entsoe/plant_registry/") ->
         F.when(F.col("_has_units"), F.size(d)).alias("unit_count"),
         F.when(F.col("_has_units"), F.aggregate(d, F.lit(0.0), lambda acc, u: acc + u["nominal_power"])).alias("total_unit_power"),
         F.when(F.col("_has_units"), F.transform(d, lambda u: u["name"])).alias("unit_names"),
-        F.when(F.col("_has_units"), d).alias("unit_details"))
+        F.when(F.col("_has_units"), d).alias("unit_details"), _landing("s_i"))
     return Parsed(rows, docs.filter(F.col("reason").isNotNull()).select("path", "reason")), skipped
 
 
@@ -105,9 +112,11 @@ def plant_registry(files: DataFrame, prefix: str = "entsoe/plant_registry/") ->
 def water_reserves(files: DataFrame) -> Parsed:
     """Reservoir stock intervals with typed timestamps."""
     docs = parse_json_files(files, _fields(water_reserves=_fields(values=T.ArrayType(POINT))), "rte/water_reserves/")
-    rows = (_usable(docs).select("path", F.posexplode("doc.water_reserves.values").alias("i", "v"))
+    docs = docs.withColumn("reason", F.when(F.col("reason").isNull() & F.col("doc.water_reserves.values").isNull(),
+                                            F.lit("unexpected_shape")).otherwise(F.col("reason")))
+    rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc.water_reserves.values").alias("i", "v"))
             .select(to_instant(F.col("v.start_date")).alias("start_date"), to_instant(F.col("v.end_date")).alias("end_date"),
-                    to_instant(F.col("v.updated_date")).alias("updated_date"), F.col("v.value").alias("value")))
+                    to_instant(F.col("v.updated_date")).alias("updated_date"), F.col("v.value").alias("value"), _landing("i")))
     return Parsed(rows, _rejects(docs))
 
 
@@ -117,8 +126,9 @@ def indicator_catalog(files: DataFrame, prefix: str = "esios/catalog/") -> Parse
     """Indicator ids and names, markup stripped from descriptions."""
     schema = _fields(indicators=T.ArrayType(_fields(id=T.IntegerType(), name=S, short_name=S, description=S)))
     docs = parse_json_files(files, schema, prefix)
-    rows = (_usable(docs).select(F.inline("doc.indicators"))
-            .select("id", "name", "short_name", strip_html(F.col("description")).alias("description")))
+    rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc.indicators").alias("i", "e"))
+            .select("e.id", "e.name", "e.short_name", strip_html(F.col("e.description")).alias("description"),
+                    _landing("i")))
     return Parsed(rows, _rejects(docs))
 
 
@@ -126,20 +136,22 @@ def daily_balances(files: DataFrame, prefix: str = "ree/balances/") -> Parsed:
     """Daily balances from JSONP ``null({...});``: the repeated autumn hour rows (``A``/``B``) are dropped.
 
     Measures are kept as a map from name to value, since the publisher adds
-    measures without notice.  The request is tagged with the system and day
-    named by the path's third and fourth folders.
+    measures without notice.  The request is tagged with the day and system
+    named by the path's third and fourth folders.  ``ts`` stays Madrid
+    wall-clock time.
     """
     text = F.regexp_replace(F.regexp_replace(text_of("content"), r"^\s*null\(", ""), r"\);\s*$", "")
-    picked = under(files, prefix).select("path", text.alias("_t"))
+    picked = under(files, prefix).select("path", "modification_time", text.alias("_t"))
     schema = _fields(valoresHorariosGeneracion=T.ArrayType(T.MapType(S, S)))
-    docs = picked.select("path", F.from_json("_t", schema).alias("doc"))
+    docs = picked.select("path", "modification_time", F.from_json("_t", schema).alias("doc"))
     rejects = docs.filter(F.col("doc.valoresHorariosGeneracion").isNull()).select("path", F.lit("malformed_json").alias("reason"))
     rows = (docs.filter(F.col("doc.valoresHorariosGeneracion").isNotNull())
-            .select("path", F.posexplode("doc.valoresHorariosGeneracion").alias("i", "m"))
+            .select("path", "modification_time", F.posexplode("doc.valoresHorariosGeneracion").alias("i", "m"))
             .filter(~F.col("m")["ts"].rlike("[AB]"))
-            .select(F.to_timestamp(F.col("m")["ts"]).alias("ts"),
+            .select(F.col("m")["ts"].try_cast("timestamp_ntz").alias("ts"),
                     F.transform_values(F.map_filter("m", lambda k, v: k != "ts"), lambda k, v: v.try_cast("double")).alias("measures"),
-                    path_part(2).alias("requested_system"), path_part(3).try_cast("date").alias("requested_date")))
+                    path_part(3).alias("requested_system"), path_part(2).try_cast("date").alias("requested_date"),
+                    _landing("i")))
     return Parsed(rows, rejects)
 
 
@@ -175,13 +187,14 @@ def _decode_uri(col: str, prefix: str, names: dict[int, str]) -> Column:
     return decode_code(F.col(col), {str(k): v for k, v in names.items()}, prefix=prefix, keep_unknown=True)
 
 
-def dutch_utilization(files: DataFrame, prefix: str = "ned/utilization/") -> Parsed:
+def dutch_utilization(files: DataFrame, prefix: str = "ned/utilizations/") -> Parsed:
     """Dutch generation by type from ``hydra:member`` rows, six URI codes decoded; unknown codes keep their digits."""
     member = _fields(id=L, point=S, type=S, granularity=S, granularitytimezone=S, activity=S, classification=S,
                      capacity=D, volume=D, percentage=D, emission=D, emissionfactor=D, validfrom=S, validto=S,
                      lastupdate=S)
     docs = parse_json_files(files, _fields(**{"hydra:member": T.ArrayType(member)}), prefix)
-    m = _usable(docs).select(F.inline(F.col("doc")["hydra:member"]))
+    m = (_usable(docs).select("path", "modification_time", F.posexplode(F.col("doc")["hydra:member"]).alias("i", "e"))
+         .select("path", "modification_time", "i", "e.*"))
     rows = m.select(
         F.col("id").alias("row_id"),
         _decode_uri("point", "/v1/points/", NED_POINTS).alias("point"),
@@ -190,7 +203,8 @@ def dutch_utilization(files: DataFrame, prefix: str = "ned/utilization/") -> Par
         _decode_uri("activity", "/v1/activities/", NED_ACTIVITIES).alias("activity"),
         _decode_uri("classification", "/v1/classifications/", NED_CLASSIFICATIONS).alias("classification"),
         "capacity", "volume", "percentage", "emission", "emissionfactor", "validfrom", "validto", "lastupdate",
-        _decode_uri("granularitytimezone", "/v1/granularity_time_zones/", NED_TIME_ZONES).alias("timezone"))
+        _decode_uri("granularitytimezone", "/v1/granularity_time_zones/", NED_TIME_ZONES).alias("timezone"),
+        _landing("i"))
     return Parsed(rows, _rejects(docs))
 
 
@@ -199,7 +213,7 @@ def dutch_utilization(files: DataFrame, prefix: str = "ned/utilization/") -> Par
 def _csv_lines(files: DataFrame, prefix: str, skip: int) -> DataFrame:
     lines = F.split(text_of("content"), r"\r?\n")
     body = F.filter(F.slice(lines, skip + 1, F.greatest(F.size(lines) - skip, F.lit(0))), lambda l: F.trim(l) != "")
-    return under(files, prefix).select("path", F.posexplode(body).alias("line", "_l"))
+    return under(files, prefix).select("path", "modification_time", F.posexplode(body).alias("line", "_l"))
 
 
 def _field(k: int) -> Column:
@@ -208,7 +222,7 @@ def _field(k: int) -> Column:
 
 
 def _day_from_path() -> Column:
-    return F.to_date(path_part(2), "yyyyMMdd")
+    return path_part(2).try_cast("date")
 
 
 def power_balance(files: DataFrame, prefix: str = "ren/power_balance/") -> DataFrame:
@@ -217,11 +231,12 @@ def power_balance(files: DataFrame, prefix: str = "ren/power_balance/") -> DataF
     lines = F.split(text_of("content"), r"\r?\n")
     header = F.get(lines, 2)
     body = F.filter(F.slice(lines, 4, F.greatest(F.size(lines) - 3, F.lit(0))), lambda l: F.trim(l) != "")
-    rows = picked.select("path", F.split(header, ";").alias("_h"), F.posexplode(body).alias("line", "_l"))
+    rows = picked.select("path", "modification_time", F.split(header, ";").alias("_h"), F.posexplode(body).alias("line", "_l"))
     cells = F.split(F.col("_l"), ";")
     names = F.transform(F.col("_h"), lambda h: F.lower(F.regexp_replace(F.replace(F.trim(h), F.lit(" - "), F.lit(" ")), " ", "_")))
     pairs = F.map_from_arrays(F.slice(names, 2, 1 << 20), F.transform(F.slice(cells, 2, 1 << 20), lambda v: F.trim(v).try_cast("double")))
-    return rows.select("path", "line", F.trim(F.get(cells, 0)).alias("date_and_time"), pairs.alias("measures"))
+    return rows.select("path", "line", F.trim(F.get(cells, 0)).alias("date_and_time"), pairs.alias("measures"),
+                       _landing("line"))
 
 
 # Hydro types of the water balance file, in column order.
@@ -233,14 +248,14 @@ def water_balance(files: DataFrame, prefix: str = "ren/water_balance/") -> DataF
     rows = _csv_lines(files, prefix, 1).filter(F.coalesce(_field(0), F.lit("")) != "[%]")
     melted = F.array(*[F.struct(F.lit(t).alias("hydro_type"), _field(k + 1).try_cast("double").alias("value"))
                        for k, t in enumerate(WATER_BALANCE_TYPES)])
-    return rows.select(_field(0).alias("field"), _day_from_path().alias("for_day"), F.inline(melted))
+    return rows.select(_field(0).alias("field"), _day_from_path().alias("for_day"), _landing("line"), F.inline(melted))
 
 
 def capacities(files: DataFrame, prefix: str = "ren/capacities/") -> DataFrame:
     """Daily capacity per technology; the peak columns are dropped."""
     rows = _csv_lines(files, prefix, 1)
     return rows.select(_day_from_path().alias("for_day"), _field(0).alias("field"),
-                       _field(1).try_cast("double").alias("capacity"))
+                       _field(1).try_cast("double").alias("capacity"), _landing("line"))
 
 
 # -- capacity-allocation records -------------------------------------------
@@ -249,51 +264,47 @@ def capacities(files: DataFrame, prefix: str = "ren/capacities/") -> DataFrame:
 TIMESTAMP_LIKE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
 
 
-def allocation_records(files: DataFrame, feed: str) -> DataFrame:
-    """Records of one allocation feed as ``(path, modification_time, position, id, fields)``.
+def allocation_records(files: DataFrame, prefix: str = "jao/") -> Parsed:
+    """Records of the allocation feeds as ``(feed, id, fields, landing)``.
 
-    ``fields`` maps every field name to its value as JSON text, so nested
-    values stay JSON and feeds can add fields freely; :func:`type_records`
-    turns them into typed columns.
+    ``fields`` maps every field name to its value with the type the JSON
+    gives it, so feeds can add fields freely; :func:`type_records` turns
+    them into typed columns.
     """
-    picked = under(files, f"jao/{feed}/").select("path", "modification_time",
-                                                 F.try_parse_json(text_of("content")).alias("v"))
-    items = picked.select("path", "modification_time",
-                          F.posexplode(F.try_variant_get("v", "$.data", "array<variant>")).alias("position", "item"))
-    as_map = F.from_json(F.to_json("item"), T.MapType(S, S))
-    return items.select("path", "modification_time", "position",
-                        F.try_variant_get("item", "$.id", "bigint").alias("id"), as_map.alias("fields"))
+    docs = parse_json_files(files, _fields(data=T.ArrayType(T.MapType(S, T.VariantType()))), prefix)
+    docs = docs.withColumn("reason", F.when(F.col("reason").isNull() & F.col("doc.data").isNull(),
+                                            F.lit("unexpected_shape")).otherwise(F.col("reason")))
+    rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc.data").alias("position", "fields"))
+            .select(path_part(1).alias("feed"), F.try_variant_get(F.col("fields")["id"], "$", "bigint").alias("id"),
+                    "fields", _landing("position")))
+    return Parsed(rows, _rejects(docs))
 
 
-def record_columns(records: DataFrame, max_fields: int = 10_000) -> list[tuple[str, str]]:
+def record_columns(records: DataFrame) -> list[tuple[str, str]]:
     """Each field's name and type, found in one aggregation pass over all values.
 
-    A field is ``timestamp`` if any value looks like one, ``double`` if every
-    value is a number, else ``string`` (JSON text for nested values).  The
-    result has one small row per field name.
+    A field is ``timestamp`` if any of its texts looks like one, ``double``
+    if every value is a JSON number, else ``string`` (JSON text for nested
+    values).  The result has one small row per field name; these names are
+    the columns of the stored table, so the driver has to know them.
     """
-    kv = records.select(F.explode("fields").alias("k", "v"))
-    is_num = F.col("v").try_cast("double").isNotNull() | F.col("v").isNull()
-    stats = (kv.groupBy("k")
-             .agg(F.bool_or(F.coalesce(F.col("v").rlike(TIMESTAMP_LIKE), F.lit(False))).alias("ts"),
-                  F.bool_and(is_num).alias("num"))
-             .limit(max_fields + 1).collect())
-    if len(stats) > max_fields:
-        raise ValueError("too many distinct fields; pass the columns explicitly")
+    kv = (records.select(F.explode("fields").alias("k", "v"))
+          .select("k", F.schema_of_variant("v").alias("kind"), F.try_variant_get("v", "$", "string").alias("text")))
+    is_time = (F.col("kind") == "STRING") & F.col("text").rlike(TIMESTAMP_LIKE)
+    is_num = F.col("kind").rlike("^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL.*)$")
+    stats = kv.groupBy("k").agg(F.bool_or(F.coalesce(is_time, F.lit(False))).alias("ts"),
+                                F.bool_and(F.coalesce(is_num, F.lit(True))).alias("num")).collect()
     return sorted((r["k"], "timestamp" if r["ts"] else ("double" if r["num"] else "string")) for r in stats)
 
 
 def type_records(records: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """One column per field, typed as :func:`record_columns` found; names normalised to snake case."""
-    cols = [F.col("id")]
+    """``feed``, ``id`` and one column per field, typed as :func:`record_columns` found; names in snake case."""
+    cols = [F.col("feed"), F.col("id")]
     for name, kind in columns:
         if name == "id":
             continue
-        raw = F.col("fields")[name]
-        if kind == "timestamp":
-            cols.append(to_instant(raw).alias(normalize_name(name)))
-        elif kind == "double":
-            cols.append(raw.try_cast("double").alias(normalize_name(name)))
-        else:
-            cols.append(raw.alias(normalize_name(name)))
+        value = F.col("fields")[name]
+        text = F.try_variant_get(value, "$", "string")
+        typed = {"timestamp": to_instant(text), "double": F.try_variant_get(value, "$", "double"), "string": text}[kind]
+        cols.append(typed.alias(normalize_name(name)))
     return records.select(*cols)

@@ -456,3 +456,92 @@ def national_balance_batch(root):
         if k not in best or order > best[k][0]:
             best[k] = (order, rec)
     return [rec for _, rec in best.values()]
+
+
+def _mean(values):
+    values = [v for v in values if v is not None]
+    return sum(values) / len(values) if values else None
+
+
+def _hour(t):
+    return None if t is None else t.replace(minute=0, second=0, microsecond=0)
+
+
+def net_exchanges(root: str, feed: str) -> list[tuple]:
+    """What each zone sends another in an hour, less what it gets back; both ways round."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    names = dict(con.execute(f"SELECT code, name FROM read_parquet('{root}/areas.parquet')").fetchall())
+    sent = {}
+    for sender, receiver, t, value in con.execute(
+            f"SELECT out_domain, in_domain, for_date AT TIME ZONE 'UTC', value "
+            f"FROM read_parquet('{root}/border_exchanges.parquet') WHERE feed = ?", [feed]).fetchall():
+        sent.setdefault((names.get(sender), names.get(receiver), _hour(t)), []).append(value)
+    out = []
+    for a, b, t in {k for a, b, t in sent for k in ((a, b, t), (b, a, t))}:
+        there, back = _mean(sent.get((a, b, t), [])), _mean(sent.get((b, a, t), []))
+        net = None if there is None and back is None else (there or 0.0) - (back or 0.0)
+        out.append((feed, a, b, t, net))
+    return out
+
+
+def belgian_border_flows(root: str) -> list[tuple]:
+    """Hourly mean of what leaves Belgium for each neighbour, both ways round."""
+    neighbours = {"France": "FR", "Germany": "DE_LU", "Luxembourg": "DE_LU", "UnitedKingdom": "GB", "Netherlands": "NL"}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    hours = {}
+    for t, area, flow in con.execute(
+            f"SELECT datetime AT TIME ZONE 'UTC', controlarea, physicalflowatborder "
+            f"FROM read_parquet('{root}/be_border_flow.parquet') WHERE resolutioncode = 'PT15M'").fetchall():
+        hours.setdefault((neighbours.get(area), _hour(t)), {}).setdefault(t, []).append(flow)
+    out = []
+    for (zone, t), quarters in hours.items():
+        totals = [sum(v for v in flows if v is not None) for flows in quarters.values() if any(v is not None for v in flows)]
+        mean = _mean(totals)
+        out += [("BE", zone, t, mean), (zone, "BE", t, None if mean is None else -mean)]
+    return out
+
+
+def reconciled_flows(root: str) -> list[tuple]:
+    """First publisher's exchange where it has one, else the second's."""
+    second = belgian_border_flows(root)
+    by_key = {r[:3]: r[3] for r in second if None not in r[:3]}
+    out, met = [], set()
+    for _, a, b, t, value in net_exchanges(root, "physical_flow"):
+        other = by_key.get((a, b, t))
+        met.add((a, b, t))
+        out.append((a, b, t, value, other, other if value is None else value, "elia" if value is None else "entsoe"))
+    return out + [(*r[:3], None, r[3], r[3], "elia") for r in second if None in r[:3] or r[:3] not in met]
+
+
+def positions(flows: list[tuple]) -> list[tuple]:
+    """Minus the sum of each zone's hourly exports, from (zone, hour, export) rows."""
+    groups = {}
+    for zone, t, value in flows:
+        groups.setdefault((zone, t), []).append(value)
+    return [(*k, None if all(v is None for v in vs) else -sum(v for v in vs if v is not None)) for k, vs in groups.items()]
+
+
+RECONCILED_GENERATION_COLUMNS = ["bidding_zone", "psr_type", "for_date", "entsoe", "elia_rt", "elia_da", "elia_rt_wind",
+                                 "elia_rt_solar", "generation_mw", "generation_source"]
+
+
+def reconciled_generation(net: list[tuple], aligned: list[tuple], order: dict, fill_gaps: bool) -> list[tuple]:
+    """Belgian output per fuel: the first source with a value in the fuel's order, else the last one's name."""
+    quarters = {}
+    for psr, t, *sources in aligned:
+        quarters.setdefault((psr, _hour(t)), []).append(sources)
+    hourly = {k: [_mean(col) for col in zip(*rows)] for k, rows in quarters.items()}
+    found, met = [], set()
+    for psr, t, value in net:
+        found.append((psr, t, [value, *(hourly.get((psr, t), [None] * 4) if psr is not None else [None] * 4)]))
+        met.add((psr, t))
+    if fill_gaps:
+        found += [(psr, t, [None, *v]) for (psr, t), v in hourly.items() if psr is None or (psr, t) not in met]
+    out = []
+    for psr, t, values in found:
+        named = dict(zip(RECONCILED_GENERATION_COLUMNS[3:8], values))
+        source = next((s for s in order.get(psr, ()) if named[s] is not None), order[psr][-1] if psr in order else None)
+        out.append(("BE", psr, t, *values, named.get(source), source))
+    return out

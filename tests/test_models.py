@@ -1,8 +1,11 @@
+import pandas as pd
 import pytest
 
+from gridframe.operators.reconcile import GENERATION_SOURCE_ORDER
 from gridframe.plans import belgium as be
 from gridframe.plans import demand as dm
 from gridframe.plans import generation as gen
+from tests import brute
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
@@ -24,8 +27,6 @@ CASES = [
     (be, "pivot_fuels_day_ahead", be.PIVOT_FUELS_DAY_AHEAD_SQL),
     (be, "align_generation", be.ALIGN_GENERATION_SQL),
     (be, "duplicate_report", be.DUPLICATE_REPORT_SQL),
-    (dm, "reconcile_generation", dm.RECONCILE_GENERATION_SQL),
-    (dm, "reconcile_generation_fill_gaps", dm.RECONCILE_GENERATION_FILL_GAPS_SQL),
 ]
 
 
@@ -42,3 +43,15 @@ def test_ordered_generation_keeps_order(spark, sf_small):
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 def test_model_matches_sql_on_odd_tables(spark, sf_odd, module, name, sql):
     assert_same_rows(getattr(module, name)(spark, sf_odd), duckdb_result(sf_odd, sql))
+
+
+@pytest.mark.parametrize("scale", ["sf_mid", "sf_odd"])
+def test_reconciled_generation_takes_the_first_source(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    net = [(r["psr_type"], r["for_date"], r["generation_mw"])
+           for r in gen.net_generation_by_fuel(spark, root).filter("bidding_zone = 'BE'").collect()]
+    aligned = [tuple(r) for r in be.align_generation(spark, root).select(
+        "psr_type", "for_date", "elia_rt_generation", "elia_da_generation", "elia_rt_wind", "elia_rt_solar").collect()]
+    for job, fill in ((dm.reconcile_generation, False), (dm.reconcile_generation_fill_gaps, True)):
+        want = brute.reconciled_generation(net, aligned, GENERATION_SOURCE_ORDER, fill)
+        assert_same_rows(job(spark, root), pd.DataFrame(want, columns=brute.RECONCILED_GENERATION_COLUMNS, dtype=object))
