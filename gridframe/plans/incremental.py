@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridframe.catalog import read_table
+from gridframe.catalog import read_table, table_path
 from gridframe.plans.exchanges import EXCHANGE_COLUMNS
 from gridframe.plans.feeds import NATIONAL_BALANCE, OUTAGES
 from gridframe.plans.generation import GENERATION, GENERATION_COLUMNS
@@ -44,11 +44,25 @@ def _landed(spark: SparkSession, root: str, max_files_per_trigger: int | None =
     return landed_stream(spark, f"{root.rstrip('/')}/landed_files.parque[t]", max_files_per_trigger=max_files_per_trigger)
 
 
+def _version(spark: SparkSession, root: str) -> str:
+    """Tells a single-file table from a later one of the same name; a dataset folder only gains files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, "landed_files"))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return f"-{status.getModificationTime()}-{status.getLen()}" if status.isFile() else ""
+
+
+def _ingest(spark: SparkSession, root: str, parse: Callable[[DataFrame], Parsed], spec: TableSpec,
+            warehouse: Warehouse, initial: DataFrame | None = None) -> DataFrame:
+    """Stream the stored table of landed files; a replaced single file is read anew, which changes no loaded row."""
+    checkpoint = warehouse.path(f"_checkpoints/{spec.name}{_version(spark, root)}")
+    return run_incremental(spark, _landed(spark, root), parse, spec, warehouse, initial, checkpoint)
+
+
 def incremental_generation_ingest(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream landed generation documents into the stored generation table (seeded from ``generation_by_fuel``)."""
     wh = warehouse or Warehouse.for_run(spark)
     initial = read_table(spark, root, "generation_by_fuel", GENERATION_COLUMNS)
-    return run_incremental(spark, _landed(spark, root), lambda f: mx.generation_by_fuel(f, with_landing=True),
+    return _ingest(spark, root, lambda f: mx.generation_by_fuel(f, with_landing=True),
                            GENERATION, wh, initial)
 
 
@@ -56,32 +70,32 @@ def incremental_exchange_ingest(spark: SparkSession, root: str, warehouse: Wareh
     """Stream landed flow and schedule documents into the stored exchange table (seeded from ``border_exchanges``)."""
     wh = warehouse or Warehouse.for_run(spark)
     initial = read_table(spark, root, "border_exchanges", EXCHANGE_COLUMNS)
-    return run_incremental(spark, _landed(spark, root), lambda f: mx.cross_border_exchanges(f, with_landing=True),
+    return _ingest(spark, root, lambda f: mx.cross_border_exchanges(f, with_landing=True),
                            EXCHANGES, wh, initial)
 
 
 def incremental_price_ingest(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream landed price documents into the stored price table."""
     wh = warehouse or Warehouse.for_run(spark)
-    return run_incremental(spark, _landed(spark, root), lambda f: mx.day_ahead_prices(f, with_landing=True), PRICES, wh)
+    return _ingest(spark, root, lambda f: mx.day_ahead_prices(f, with_landing=True), PRICES, wh)
 
 
 def incremental_load_ingest(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream landed total-load documents into the stored demand table."""
     wh = warehouse or Warehouse.for_run(spark)
-    return run_incremental(spark, _landed(spark, root), lambda f: mx.zone_load(f, with_landing=True), ZONE_LOAD, wh)
+    return _ingest(spark, root, lambda f: mx.zone_load(f, with_landing=True), ZONE_LOAD, wh)
 
 
 def incremental_outage_ingest(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream landed outage messages into the stored outage table, every version its own row."""
     wh = warehouse or Warehouse.for_run(spark)
-    return run_incremental(spark, _landed(spark, root), lambda f: jf.outages(f, with_landing=True), OUTAGES, wh)
+    return _ingest(spark, root, lambda f: jf.outages(f, with_landing=True), OUTAGES, wh)
 
 
 def incremental_national_balance(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream landed French balance archives into the stored balance table."""
     wh = warehouse or Warehouse.for_run(spark)
-    return run_incremental(spark, _landed(spark, root), lambda f: tf.national_balance(f, with_landing=True)[0],
+    return _ingest(spark, root, lambda f: tf.national_balance(f, with_landing=True)[0],
                            NATIONAL_BALANCE, wh)
 
 

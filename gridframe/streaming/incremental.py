@@ -85,15 +85,15 @@ def incremental_ingest(stream: DataFrame, parse: Callable[[DataFrame], Parsed],
     """Start a query that parses each micro-batch and upserts it by latest landing.
 
     ``parse`` must return rows with a ``landing`` column.  Rejected files of
-    each micro-batch are appended to the ``rejects`` report with the batch
-    id.  ``available_now`` processes what has landed and stops; otherwise
+    each micro-batch form one ``batch_id`` partition of the ``rejects``
+    report, which a retried batch writes again.  ``available_now`` processes what has landed and stops; otherwise
     the query runs every ``processing_time``.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse(batch)
         warehouse.upsert_latest(parsed.rows, spec)
         if rejects:
-            warehouse.append_side(parsed.rejects.withColumn("batch_id", F.lit(batch_id)), rejects)
+            warehouse.write_side(parsed.rejects, f"{rejects}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
