@@ -9,6 +9,7 @@ start, and each task sends a set's signatures on once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,24 @@ def _compare(width: int, percent: int):
     return run
 
 
+def _cut_by_size(members: DataFrame, percent: int) -> DataFrame:
+    """Members of groups too large for one task, regrouped with those of about their size.
+
+    Two sets of the wanted similarity differ in size by a factor of at most
+    100 / ``percent``.  A size range spans twice that factor on a logarithmic
+    scale, so a set joins its own range and, if a partner can lie there, the next.
+    """
+    reach = log(100 / percent)
+    step = max(2 * reach, 0.01)
+    size = F.log(F.col("n").cast("double"))
+    ranges = F.sequence(F.floor(size / step), F.floor((size + reach + 1e-9) / step))
+    large = members.groupBy("group").agg((F.sum("n") > CHUNK_SHINGLES).alias("large"))
+    return members.join(large, "group").select(
+        "doc_id", "number", "n", "group", "large",
+        F.explode(F.when(F.col("large"), ranges).otherwise(F.array(F.lit(0).cast("long")))).alias("range")).select(
+        "doc_id", "number", "n", F.when(F.col("large"), F.xxhash64("group", "range")).otherwise(F.col("group")).alias("group"))
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by links of at least ``percent`` / 100 Jaccard similarity of ``width``-word shingles.
 
@@ -158,7 +177,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         {"node": "number", "component": "group"}))
 
     members = known.groupBy("number").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")).join(groups, "number")
-    members = checkpointed(members)
+    members = checkpointed(_cut_by_size(checkpointed(members), percent))
     total = members.agg(F.sum("n")).first()[0] or 0
     bins = 1 + total // CHUNK_SHINGLES
     sizes = members.groupBy("group").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("int").alias("chunks"))
