@@ -9,6 +9,7 @@ start, and each task sends a set's signatures on once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -23,6 +24,8 @@ from gridframe.llm.shingles import ShingleSets, mix, shingle_sets, slices
 
 # Shingles that one task compares; larger groups are cut into chunks of this size, and every two chunks meet once.
 CHUNK_SHINGLES = 6_000_000
+# Holders of a set's shingles that are counted at once.
+MET_AT_ONCE = 1 << 20
 
 
 def set_numbers(sets: ShingleSets) -> np.ndarray:
@@ -85,18 +88,30 @@ def linked_sets(sets: ShingleSets, percent: int) -> np.ndarray:
     """
     sizes = sets.sizes
     n = len(sizes)
-    owner = np.repeat(np.arange(n), sizes)
     order = np.argsort(sets.values, kind="stable")
-    values = sets.values[order]
-    new = np.ones(len(values), bool)
-    new[1:] = values[1:] != values[:-1]
+    ranked = sets.values[order]
+    same = ranked[1:] == ranked[:-1]
+    del ranked
+    # Only shingles that several sets hold can link them, so the others are left out from here on.
+    new = np.ones(len(order), bool)
+    new[1:] = ~same
+    common = ~new
+    common[:-1] |= same
+    order, new = order[common], new[common]
     starts = np.flatnonzero(new)
-    lengths = np.diff(np.append(starts, len(values)))
-    holders = owner[order]
-    run = np.empty(len(values), np.int64)
-    run[order] = np.cumsum(new) - 1
-    common = lengths[run] > 1
+    lengths = np.diff(np.append(starts, len(order)))
+    run = np.full(len(sets.values), -1, np.int32)
+    run[order] = np.cumsum(new, dtype=np.int32) - 1
+    holders = np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
+    del order, new, common, same
     root = np.full(n, -1, np.int64)
+
+    def meetings(runs: np.ndarray) -> np.ndarray:
+        """The holders of these shingles that are not reached yet, once for each shingle."""
+        count = lengths[runs]
+        met = holders[np.repeat(starts[runs] - (np.cumsum(count) - count), count) + np.arange(count.sum())]
+        return met[root[met] < 0]
+
     for seed in range(n):
         if root[seed] >= 0:
             continue
@@ -104,17 +119,16 @@ def linked_sets(sets: ShingleSets, percent: int) -> np.ndarray:
         queue = [seed]
         while queue:
             at = queue.pop()
-            span = slice(sets.offsets[at], sets.offsets[at + 1])
-            runs = run[span][common[span]]
+            runs = run[sets.offsets[at]:sets.offsets[at + 1]]
+            runs = runs[runs >= 0]
             if not len(runs):
                 continue
-            count = lengths[runs]
-            places = np.repeat(starts[runs] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            met = holders[places]
-            met = met[root[met] < 0]
-            if not len(met):
-                continue
-            shared = np.bincount(met)
+            ends = np.cumsum(lengths[runs])
+            if ends[-1] <= MET_AT_ONCE:
+                shared = np.bincount(meetings(runs))
+            else:
+                parts = np.split(runs, np.searchsorted(ends, np.arange(MET_AT_ONCE, ends[-1], MET_AT_ONCE)))
+                shared = reduce(np.add, (np.bincount(meetings(part), minlength=n) for part in parts))
             other = np.flatnonzero(shared)
             shared = shared[other]
             near = other[100 * shared >= percent * (sizes[at] + sizes[other] - shared)]
@@ -123,13 +137,16 @@ def linked_sets(sets: ShingleSets, percent: int) -> np.ndarray:
     return root
 
 
+def _joined_sets(batches: list[pa.RecordBatch], width: int) -> ShingleSets:
+    """The shingle sets of the texts in all batches, in order."""
+    parts = [shingle_sets(part.column(0), width) for part in slices(batches, 0)]
+    sizes = np.concatenate([part.sizes for part in parts])
+    return ShingleSets(np.concatenate([part.values for part in parts]), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
+
+
 def _compare(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        texts = table.column("text").combine_chunks()
-        texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-        parts = [shingle_sets(part.column(0), width) for part in slices([pa.record_batch([texts], ["text"])], 0)]
-        sets = ShingleSets(np.concatenate([part.values for part in parts]),
-                           np.concatenate([[0], np.cumsum(np.concatenate([part.sizes for part in parts]))]).astype(np.int64))
+        sets = _joined_sets(table.select(["text"]).to_batches(), width)
         number = table.column("number").to_numpy()
         # Where a doc_id is repeated, the join also brought its other texts.
         own = np.flatnonzero(set_numbers(sets) == number)
