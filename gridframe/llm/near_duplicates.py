@@ -43,7 +43,8 @@ def _describe(width: int):
         for batch in slices(batches, 1):
             sets = shingle_sets(batch.column(1), width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets.sizes), pa.array(set_numbers(sets))], ["doc_id", "n_shingles", "number"])
+                [batch.column(0), batch.column(2), pa.array(sets.sizes), pa.array(set_numbers(sets))],
+                ["doc_id", "text_hash", "n_shingles", "number"])
     return run
 
 
@@ -176,17 +177,15 @@ def _cut_by_size(members: DataFrame, percent: int) -> DataFrame:
         "doc_id", "number", "n", F.when(F.col("large"), F.xxhash64("group", "range")).otherwise(F.col("group")).alias("group"))
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents by links of at least ``percent`` / 100 Jaccard similarity of ``width``-word shingles.
+def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``class`` of every row; rows of one class are linked.
 
-    Reads ``doc_id`` and ``text``.  Returns ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links, itself
-    included.  Texts without words are linked with nothing; a null text has no
-    words.  Repeated rows are equal sets like other copies.
+    A text without words gets the class number 0, which it shares with all others of its kind.
     """
     texts = docs.select("doc_id", "text")
     key = dict(texts.dtypes)["doc_id"]
-    known = checkpointed(texts.mapInArrow(_describe(width), f"doc_id {key}, n_shingles long, number long"))
+    known = checkpointed(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _describe(width), f"doc_id {key}, text_hash long, n_shingles long, number long"))
     signed = texts.select("text").mapInArrow(_sign(width, percent), "signature long, number long")
     shared = signed.repartition("signature").sortWithinPartitions("signature", "number").mapInArrow(
         _meet, "one long, other long")
@@ -210,17 +209,47 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         _compare(width, percent), "one long, other long")
     linked = connected_components(links, "one", "other").withColumnsRenamed({"node": "number", "component": "class"})
 
-    # Sets without links are a class of their own, and so is every text without words.
-    placed = known.join(linked, "number", "left").withColumn("class", F.struct(
-        F.coalesce("class", "number").alias("number"), F.when(F.col("n_shingles") == 0, F.col("doc_id")).alias("empty")))
+    # Sets without links are a class of their own.
+    return known.join(linked, "number", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("class", "number").alias("class"))
+
+
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents by links of at least ``percent`` / 100 Jaccard similarity of ``width``-word shingles.
+
+    Reads ``doc_id`` and ``text``.  Returns ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest ``doc_id`` reachable by links, itself
+    included.  Texts without words are linked with nothing; a null text has no
+    words.  Repeated rows are equal sets like other copies.
+    """
+    placed = _classes(docs, width, percent).withColumn("class", F.struct(
+        F.col("class").alias("number"), F.when(F.col("n_shingles") == 0, F.col("doc_id")).alias("empty")))
     heads = placed.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return placed.join(heads, placed["class"].eqNullSafe(heads["class"])).select("doc_id", "n_shingles", "component_id")
 
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those whose group holds a document with a smaller ``doc_id``."""
-    copies = similar_documents(docs, width, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of ``docs`` for each group of near duplicates: that with the smallest ``doc_id``.
+
+    Where that document has several texts in the group, the one with the
+    smallest hash stays, and of rows that repeat both, any one.  Texts without
+    words are near duplicates of nothing, so only their repeated rows go.
+    """
+    placed = _classes(docs, width, percent)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    rows = checkpointed(placed.groupBy(row.alias("row")).agg(
+        F.first("class").alias("class"), F.max("n_shingles").alias("n"), F.count("*").alias("times")))
+    heads = rows.where("n > 0").groupBy("class").agg(F.min("row").alias("head"))
+    # Most rows stay as they are, so only the others are looked up.
+    gone = rows.where("n > 0").join(heads, "class").where("row != head").select("row")
+    repeated = rows.where("times > 1").select("row").join(gone, "row", "left_anti")
+
+    def among(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["row.doc_id"]) & (
+            F.xxhash64(docs["text"]) == keys["row.text_hash"]), how)
+
+    return among(gone.unionByName(repeated), "left_anti").unionByName(
+        among(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def similar_corpus(spark: SparkSession, root: str) -> DataFrame:

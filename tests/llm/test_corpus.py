@@ -131,6 +131,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(4)
+    a, b, c = (" ".join(rng.choices(WORDS, k=80)) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, a), (4, c), (5, c + " more"), (6, None), (6, None), (7, ""), (None, b), (None, "alone")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (3, b), (4, c), (6, None), (7, ""), (None, "alone")])
+
+
 def test_packing_places_every_token_once():
     lengths = [random.Random(7).randint(1, 3000) for _ in range(200)]
     held = Counter()
