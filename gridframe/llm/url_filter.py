@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.llm.common import stored
+from gridframe.llm.common import checkpointed, stored
 from gridframe.llm.components import connected_components
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -96,14 +96,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     Pages that share a URL share its verdict.
     """
     allowed = [r.name for r in rules if r.allow]
-    links = alias_links(pages).select(_resource(F.col("url")).alias("one"), _resource(F.col("target")).alias("other"))
-    groups = connected_components(links, "one", "other")
-    host = F.regexp_extract("node", r"(?s)^([^/?]*)", 1)
-    path = F.regexp_extract("node", r"(?s)^[^/?]*([^?]*)", 1)
-    ruled = groups.withColumn("rule", matching_rule(host, F.when(path == "", "/").otherwise(path), rules))
-    judged = ruled.groupBy("component").agg(
-        (F.bool_or(F.col("rule").isNotNull() & ~F.col("rule").isin(allowed))
-         & ~F.bool_or(F.coalesce(F.col("rule").isin(allowed), F.lit(False)))).alias("blocked"))
+    links = checkpointed(alias_links(pages).distinct())
+    groups = connected_components(
+        links.select(_resource(F.col("url")).alias("one"), _resource(F.col("target")).alias("other")), "one", "other")
+    # Rules fit URLs as they are written: a closing slash counts for them, though not for what a URL names.
+    url, path = F.col("url"), url_path(F.col("url"))
+    fits = matching_rule(url_host(url), F.when(path == "", "/").otherwise(path), rules)
+    ruled = pages.select("url").unionByName(links.select(F.col("target").alias("url"))).select(
+        _resource(url).alias("node"), fits.isin(allowed).alias("allowed")).where("allowed is not null").distinct()
+    judged = ruled.join(groups, "node").groupBy("component").agg((~F.bool_or("allowed")).alias("blocked"))
     blocked = groups.join(judged.where("blocked"), "component").select(F.col("node").alias("resource"), "blocked")
     own = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
                        _resource(F.coalesce("url", F.lit(""))).alias("resource"))

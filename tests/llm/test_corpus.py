@@ -90,6 +90,18 @@ def test_aliases_of_a_blocked_page_are_blocked(spark):
     assert {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()}[1] == "allow"
 
 
+def test_rules_on_folders_reach_aliases(spark):
+    def link(url):
+        return f'<link rel="canonical" href="{url}">'
+
+    pages = spark.createDataFrame(
+        [(1, "http://b.net/1", link("http://x.com/de/")), (2, "http://b.net/2", link("http://y.com/fr/")),
+         (3, "http://z.com/de/3", link("http://b.net/2")), (4, "http://b.net/4", link("http://w.com/de")), (5, "http://w.com/de/", "")],
+        "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "block"}
+
+
 def test_archives_keep_payloads_and_refer_to_the_first_copy(spark, tmp_path):
     payloads = {1: b"a\r\n\r\nb" * 40, 2: b"a\r\n\r\nb" * 40, 3: b"", 4: b"short"}
     body = b"filedesc://x 0.0.0.0 20240101000000 text/plain 9\n1 0 made\n"
