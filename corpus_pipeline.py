@@ -37,7 +37,7 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents in an order that keeps every source near its target weight."""
-    return mixing.in_mixed_order(docs)
+    return mixing.in_mixed_order(mixing.mix_times(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Sources interleaved so that every stretch of the corpus keeps their target weights.
 
-Documents are cut into blocks by source, and the blocks take turns in cycles.
-In a cycle of S slots in which a source owns a blocks, its i-th block (from 0)
-may not run before slot floor(i S / a) and must run before slot
-ceil((i + 1) S / a).  Each slot takes, among the blocks that may run, the one
-with the earliest deadline.  Every source is then less than one block away
-from its target weight at all times.  A source that runs dry leaves the later
-cycles to the others, whose shares grow in proportion.
+Each source hands out its documents at even distances in time, at a rate in
+proportion to its weight, and the corpus is the order of these times.  So the
+exact weights hold for any number of sources, and one that runs dry leaves the
+time after it to the others, whose shares grow in proportion.  At any point a
+source is less than one document off its own schedule.  The schedules start at
+staggered times, so these differences largely cancel out over many sources.
 """
 
 from __future__ import annotations
@@ -16,113 +15,92 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridframe.llm.common import checkpointed, documents, numbered
+from gridframe.llm.common import checkpointed, documents
 
-# Blocks in a cycle to which the weights are rounded, and how many documents a block holds at most.
-CYCLE_SLOTS = 256
+# Documents in a block of the mixed corpus.
 BLOCK_ROWS = 64
-# Sources with a stream of their own; all smaller ones share one more.
-MAX_STREAMS = 127
+# Sources are numbered in so many parts altogether, and one more each.
+NUMBERING_PARTS = 8192
+# Tables of so many sources are sent to every task; larger ones are joined as the planner sees fit.
+BROADCAST_SOURCES = 100_000
 
 
-def _streams(docs: DataFrame, weights: Mapping[str, float] | None, flatten: float) -> DataFrame:
-    """One row a stream: its number, source, rows, blocks a cycle and cycles."""
-    counts = docs.groupBy("source").agg(F.count("*").alias("rows"))
-    ranked = counts.withColumn("stream", F.row_number().over(Window.orderBy(F.desc("rows"), "source")))
+def _rates(docs: DataFrame, weights: Mapping[str, float] | None, flatten: float) -> tuple[DataFrame, bool]:
+    """Each source's documents a unit of time, and whether the table is small.
+
+    In one unit, all sources with a weight run dry.  Those without one follow
+    in the next, in proportion to their documents.
+    """
+    counts = docs.groupBy(F.struct("source").alias("of")).agg(F.count("*").alias("rows"))
     if weights:
-        given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-        wanted = F.coalesce(F.try_element_at(given, F.col("source")).cast("double"), F.lit(0.0))
+        given = F.create_map(*[F.lit(x) for source, weight in weights.items() for x in (source, float(weight))])
+        wanted = F.coalesce(F.try_element_at(given, F.col("of.source").cast("string")), F.lit(0.0))
     else:
         wanted = F.pow(F.col("rows").cast("double"), F.lit(flatten))
-    rest = F.col("stream") > MAX_STREAMS
-    named = ranked.withColumn("weight", wanted).groupBy(
-        F.when(rest, F.lit(0)).otherwise(F.col("stream")).alias("stream"),
-        F.when(~rest, F.col("source")).alias("source")).agg(F.sum("rows").alias("rows"), F.sum("weight").alias("weight"))
-    share = F.col("weight") / F.greatest(F.sum("weight").over(Window.partitionBy(F.lit(0))), F.lit(1e-300))
-    parts = F.greatest(F.round(share * CYCLE_SLOTS), F.lit(1)).cast("long")
-    return named.withColumn("parts", parts).withColumn(
-        "cycles", F.ceil(F.col("rows") / (F.col("parts") * BLOCK_ROWS)).cast("long"))
+    sources = checkpointed(counts.withColumn("weight", wanted))
+    weighted = F.col("weight") > 0
+    number, total, longest = sources.agg(
+        F.count("*"), F.sum("rows"), F.max(F.when(weighted, F.col("rows") / F.col("weight")))).first()
+    rates = sources.select(
+        "of", F.when(weighted, F.col("weight") * F.lit(longest or 1.0)).otherwise(F.col("rows")).alias("rate"),
+        F.when(weighted, 0).otherwise(1).alias("begin"),
+        ((F.pmod(F.xxhash64("of.source"), F.lit(1 << 20)) + 0.5) / (1 << 20)).alias("stagger"),
+        F.ceil(F.col("rows") * (NUMBERING_PARTS / (total or 1))).alias("parts"))
+    return rates, number <= BROADCAST_SOURCES
+
+
+def mix_times(docs: DataFrame, weights: Mapping[str, float] | None = None, flatten: float = 0.7) -> DataFrame:
+    """All rows of ``docs`` with ``mix_time``; sorted by it, they keep every source at its target weight.
+
+    ``weights`` names the target weight of each source; those it leaves out
+    come after all others.  Without it, a source weighs its number of documents
+    to the power ``flatten``, which lifts small sources.  A null source is a
+    source like others.  Repeated rows each get a time of their own.
+    """
+    rates, small = _rates(docs, weights, flatten)
+
+    def sent(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if small else table
 
+    # The row travels as one column, so its other columns may have any names.
+    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "doc_id",
+                        F.struct("source").alias("mix_source"))
+    spread = named.join(sent(rates), F.col("mix_source") == F.col("of")).drop("of").withColumn(
+        "part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    # A source's documents are numbered without gaps: within each part, and on from the parts before it.
+    before = Window.partitionBy("mix_source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = spread.groupBy("mix_source", "part").count().select(
+        "mix_source", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("mix_source", "part").orderBy("doc_id")
+    placed = spread.withColumn("place", F.row_number().over(inside) - 1).join(sent(starts), ["mix_source", "part"])
+    time = F.col("begin") + (F.col("start") + F.col("place") + F.col("stagger")) / F.col("rate")
+    return placed.select(*[F.col(f"document.`{c}`") for c in docs.columns if c != "mix_time"], time.alias("mix_time"))
 
-def _turns(streams: DataFrame) -> DataFrame:
-    """The slot of every block in the cycles of every phase.
 
-    A phase lasts as long as the same streams have blocks left.  There are at
-    most ``MAX_STREAMS`` + 1 of them, and a cycle has a few hundred slots.
-    """
-    active = F.array_sort(F.collect_list(F.struct("stream", "parts")))
-    ends = streams.select(F.col("cycles").alias("last_cycle")).distinct()
-    phases = ends.join(F.broadcast(streams), F.col("cycles") >= F.col("last_cycle")).groupBy("last_cycle").agg(
-        active.alias("active"), F.sum("parts").cast("int").alias("slots"))
-    first = Window.orderBy("last_cycle")
-    phases = phases.withColumn("first_cycle", F.coalesce(F.lag("last_cycle").over(first), F.lit(0)))
-    earlier = first.rowsBetween(Window.unboundedPreceding, -1)
-    phases = phases.withColumn("first_slot", F.coalesce(
-        F.sum((F.col("last_cycle") - F.col("first_cycle")) * F.col("slots")).over(earlier), F.lit(0)))
-    # State: blocks done of each stream, and the stream that each slot so far went to (its place in `active`).
-    picked = F.expr("""
-        aggregate(sequence(0, slots - 1),
-            named_struct('done', transform(active, a -> 0L), 'turns', cast(array() as array<int>)),
-            (state, slot) -> transform(array(array_min(filter(
-                transform(active, (a, i) -> named_struct(
-                    'deadline', ((state.done[i] + 1) * slots + a.parts - 1) div a.parts,
-                    'release', (state.done[i] * slots) div a.parts,
-                    'place', i, 'left', a.parts - state.done[i])),
-                x -> x.left > 0 and x.release <= slot)).place), next ->
-                    named_struct('done', transform(state.done, (d, i) -> if(i = next, d + 1L, d)),
-                                 'turns', concat(state.turns, array(next))))[0],
-            state -> state.turns)""")
-    turns = phases.withColumn("picked", picked).select(
-        "first_cycle", "last_cycle", "first_slot", "slots", "active", F.posexplode("picked").alias("slot", "place"))
-    block = F.row_number().over(Window.partitionBy("first_cycle", "place").orderBy("slot")) - 1
-    return turns.select("first_cycle", "last_cycle", "first_slot", "slots", "slot",
-                        F.expr("active[place].stream").alias("stream"), block.cast("long").alias("block_in_cycle"))
+def in_mixed_order(timed: DataFrame) -> DataFrame:
+    """Rows with a ``mix_time`` sorted by it, over all partitions."""
+    return timed.repartitionByRange("mix_time", "doc_id").sortWithinPartitions("mix_time", "doc_id")
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, flatten: float = 0.7) -> DataFrame:
-    """Give every document its place in a corpus mixed to target weights.
-
-    ``weights`` names the target weight of each source.  Without it, a source
-    weighs its number of documents to the power ``flatten``, which lifts small
-    sources.  The weights are rounded to a cycle of ``CYCLE_SLOTS`` blocks, at
-    least one each, so a source without a weight still gets its turns.
+    """Give every document its place in a corpus mixed to target weights (see ``mix_times``).
 
     Returns all rows of ``docs`` with ``mix_slot`` (the block's turn, from 0)
-    and ``mix_rank`` (the document's place in its block).  A source's blocks
-    hold equally many documents, to within one, and ``BLOCK_ROWS`` at most.  A
-    null source is a source like others.  Repeated rows each keep a place.
+    and ``mix_rank`` (the document's place in its block).  Every block but the
+    last holds ``BLOCK_ROWS`` documents.
     """
-    streams = checkpointed(_streams(docs, weights, flatten))
-    own = streams.where("stream > 0").select(F.struct("source").alias("own_source"), F.col("stream").alias("own_stream"))
-    # The row travels as one column, so its other columns may have any names.
-    placed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "doc_id",
-                         F.struct("source").alias("mix_source")).join(
-        F.broadcast(own), F.col("mix_source") == F.col("own_source"), "left").drop("own_source", "mix_source")
-    placed = placed.withColumn("mix_stream", F.coalesce("own_stream", F.lit(0))).drop("own_stream")
-    placed = numbered(placed, "mix_stream", ["doc_id"], "mix_number")
-    sizes = streams.select(F.col("stream").alias("mix_stream"), "rows", "parts", "cycles")
-    blocks = F.col("parts") * F.col("cycles")
-    # Document n of r goes to block floor(n b / r) of b, in whole numbers.
-    placed = placed.join(F.broadcast(sizes), "mix_stream").withColumn(
-        "mix_block", F.expr("cast(floor(cast(mix_number as decimal(19,0)) * cast(parts * cycles as decimal(18,0)) / rows) as long)"))
-    rank = F.col("mix_number") - F.expr(
-        "cast(ceil(cast(mix_block as decimal(19,0)) * rows / cast(parts * cycles as decimal(18,0))) as long)")
-    placed = placed.withColumn("mix_rank", rank).withColumn("mix_cycle", F.expr("mix_block div parts")).withColumn(
-        "mix_turn", F.expr("mix_block % parts"))
-    turns = _turns(streams)
-    mixed = placed.join(F.broadcast(turns), (F.col("mix_stream") == F.col("stream")) & (
-        F.col("mix_turn") == F.col("block_in_cycle")) & (F.col("mix_cycle") >= F.col("first_cycle")) & (
-        F.col("mix_cycle") < F.col("last_cycle")))
-    slot = F.col("first_slot") + (F.col("mix_cycle") - F.col("first_cycle")) * F.col("slots") + F.col("slot")
-    kept = [F.col(f"document.`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_rank")]
-    return mixed.select(*kept, slot.alias("mix_slot"), "mix_rank")
-
-
-def in_mixed_order(docs: DataFrame) -> DataFrame:
-    """All rows of ``docs`` sorted by their place in the mix, so that written files follow it."""
-    mixed = mix_sources(docs)
-    return mixed.repartitionByRange("mix_slot", "mix_rank").sortWithinPartitions("mix_slot", "mix_rank").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    kept = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "doc_id", "source")
+    # Stored, the partitions stay as they are while their rows are counted and numbered.
+    ordered = checkpointed(in_mixed_order(mix_times(kept, weights, flatten)).select("document")).withColumn(
+        "row", F.monotonically_increasing_id())
+    # The upper bits of a row's id are its partition's number, the lower 33 its place there.
+    ordered = ordered.select("document", F.shiftright("row", 33).alias("part"), F.col("row").bitwiseAND((1 << 33) - 1).alias("place"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    place = F.col("start") + F.col("place")
+    return ordered.join(F.broadcast(starts), "part").select(
+        *[F.col(f"document.`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_rank")],
+        F.floor(place / BLOCK_ROWS).alias("mix_slot"), (place % BLOCK_ROWS).alias("mix_rank"))
 
 
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -40,13 +40,27 @@ def test_mix_keeps_every_row_and_the_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_blocks_stay_within_one_of_their_share(spark):
-    streams = spark.createDataFrame([(1, 128, 1), (2, 90, 1), (3, 38, 1)], "stream int, parts long, cycles long")
-    turns = [r.stream for r in mixing._turns(streams).orderBy("slot").collect()]
-    done = Counter()
-    for slot, stream in enumerate(turns, 1):
-        done[stream] += 1
-        assert all(abs(done[s] - slot * a / 256) < 1 for s, a in ((1, 128), (2, 90), (3, 38)))
+def order_of_sources(spark, rows, weights):
+    """The sources of made-up documents in mixed order."""
+    docs = spark.createDataFrame([(s, n) for s, n in rows.items()], "source string, n int").select(
+        "source", F.explode(F.sequence(F.lit(1), "n")).alias("i")).select("source", F.xxhash64("source", "i").alias("doc_id"))
+    return [r.source for r in mixing.mix_sources(docs, weights).orderBy("mix_slot", "mix_rank").collect()]
+
+
+def test_sources_stay_within_one_block_of_their_exact_share(spark):
+    rows = {"hot": 50_000} | {f"s{i}": 100_000 // 19 for i in range(19)}
+    weights = {s: 1 / 3 if s == "hot" else 2 / 57 for s in rows}
+    order, done = order_of_sources(spark, rows, weights), Counter()
+    assert len(order) == sum(rows.values())
+    for place, source in enumerate(order[:149_000], 1):
+        done[source] += 1
+        assert abs(done[source] - place * weights[source]) < mixing.BLOCK_ROWS
+        assert abs(done["hot"] - place / 3) < mixing.BLOCK_ROWS
+
+
+def test_small_sources_keep_their_share_while_they_last(spark):
+    order = order_of_sources(spark, {"large": 60_000, "small": 1000}, {"large": 1.0, "small": 1.0})
+    assert abs(order[:2000].count("small") - 1000) <= 1
 
 
 def test_quality_counts(spark):
