@@ -63,6 +63,13 @@ def test_small_sources_keep_their_share_while_they_last(spark):
     assert abs(order[:2000].count("small") - 1000) <= 1
 
 
+def test_each_of_many_sources_keeps_its_own_weight(spark):
+    rows = {f"s{i}": 200 for i in range(300)} | {"wanted": 100}
+    order = order_of_sources(spark, rows, {s: 300.0 if s == "wanted" else 1.0 for s in rows})
+    assert abs(order[:200].count("wanted") - 100) < 20
+    assert order_of_sources(spark, {"a": 50, "b": 50}, {"b": 1.0}) == ["b"] * 50 + ["a"] * 50
+
+
 def test_quality_counts(spark):
     rows = quality.judge_quality(sample_docs(spark)).collect()
     texts = {r.doc_id: r.text or "" for r in sample_docs(spark).collect()}
