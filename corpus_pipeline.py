@@ -36,13 +36,14 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents in an order that keeps every source near its target weight."""
-    return mixing.in_mixed_order(mixing.mix_times(docs))
+    """All documents with the times at which they come up, which keep every source near its target weight."""
+    return mixing.mix_times(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The pieces of all documents in training sequences."""
-    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    """The pieces of all documents in training sequences, which are numbered in the order of the mix."""
+    # Files are not read in the order they were written in, so the documents are sorted here.
+    return packing.pack_documents(mixing.in_mixed_order(docs), os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [

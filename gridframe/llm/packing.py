@@ -57,7 +57,8 @@ def pack(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[tuple[int
     """Sequences as (window, [(document, start, length), ...]) that hold every token once.
 
     All windows are full.  The tokens that remain at the end are cut into
-    sequences of smaller powers of two.
+    sequences of smaller powers of two.  Sequences come in the order of the
+    documents that they begin with.
     """
     top = tiers[0]
     done: list[tuple[int, list[tuple[int, int, int]]]] = []
@@ -103,7 +104,7 @@ def pack(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[tuple[int
                 done += _powers_of_two(pieces, tier - gap)
             else:
                 done.append((tier, pieces))
-    return done
+    return sorted(done, key=lambda sequence: sequence[1][0][0])
 
 
 def _powers_of_two(pieces: list[tuple[int, int, int]], total: int) -> list[tuple[int, list[tuple[int, int, int]]]]:

@@ -1,14 +1,17 @@
 """Corpus operations against plain-Python readings.  All texts and pages here are made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridframe.llm import mixing, near_duplicates, neighbours, packing, quality, repeated_text, sharding, toxicity, url_filter, warc
 from gridframe.llm.suffixes import deep_shallow_order
 
@@ -181,6 +184,25 @@ def test_packing_places_every_token_once():
     assert held == Counter((d, i) for d, n in enumerate(lengths) for i in range(n))
 
 
+def test_sequences_follow_the_order_of_documents():
+    lengths = [random.Random(i).randint(1, 3000) for i in range(300)]
+    first = [pieces[0][0] for _, pieces in packing.pack(lengths)]
+    assert first == sorted(first)
+
+
+def test_packed_corpus_follows_the_mix(spark, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    # Made-up texts: those of one source are long, those of the other short.
+    docs = spark.createDataFrame([(i, "long" if i % 2 else "short", "word " * (900 if i % 2 else 300)) for i in range(2000)],
+                                 "doc_id long, source string, text string")
+    corpus_pipeline.mix(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    rows = packed.where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert len(rows) == 2000
+    assert all(400 < sum(r.doc_id % 2 for r in rows[at:at + 1000]) < 600 for at in (0, 500, 1000))
+
+
 def test_neighbours_of_few_vectors_are_exact(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((300, 8))
