@@ -13,24 +13,28 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from gridframe.llm.common import documents
+from gridframe.llm.common import checkpointed, documents
 
 # Window lengths, longest first; each is a power of two.
 TIERS = (1024, 512, 256)
 STEP_TOKENS = 1 << 17
+# A sequence's number within its task takes so many bits of its id.
+TASK_BITS = 36
 END_ID = 0
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _COLUMNS = {"start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "doc_tokens": pa.int64(),
-            "sequence_id": pa.int64(), "offset": pa.int64(), "window": pa.int32(), "step_group": pa.int64()}
+            "sequence_id": pa.int64(), "offset": pa.int64(), "window": pa.int32(), "tier_place": pa.int64()}
 
 
 @cache
@@ -125,16 +129,25 @@ def _powers_of_two(pieces: list[tuple[int, int, int]], total: int) -> list[tuple
     return out
 
 
-def step_groups(windows: np.ndarray, step_tokens: int = STEP_TOKENS) -> np.ndarray:
-    """The step of each sequence: every tier is spread evenly over all steps of about ``step_tokens``."""
-    place = np.zeros(len(windows))
-    for window in np.unique(windows):
-        own = np.flatnonzero(windows == window)
-        place[own] = (np.arange(len(own)) + 0.5) / len(own)
-    order = np.argsort(place, kind="stable")
-    steps = np.empty(len(windows), np.int64)
-    steps[order] = (np.cumsum(windows[order]) - windows[order]) // step_tokens
-    return steps
+def with_step_groups(packed: DataFrame, step_tokens: int = STEP_TOKENS) -> DataFrame:
+    """Deal sequences to steps of about ``step_tokens``, with every tier spread evenly over all steps.
+
+    Reads ``sequence_id``, whose upper bits tell the task, ``offset``,
+    ``window`` and ``tier_place``, the sequence's place among those of its
+    window length in its task, which gives way to ``step_group``.
+    """
+    task = F.shiftright("sequence_id", TASK_BITS)
+    before = Window.partitionBy("window").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tier = Window.partitionBy("window")
+    counts = packed.where("offset = 0").groupBy(task.alias("task"), "window").count()
+    counts = checkpointed(counts.select("task", "window", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"),
+                                        F.sum("count").over(tier).alias("in_tier")))
+    tokens = counts.agg(F.sum(F.col("count") * F.col("window"))).first()[0] or 0
+    steps = max(1, round(tokens / step_tokens))
+    # Place n of r, from 0, goes to step floor((n + 1/2) s / r) of s.
+    step = F.floor((F.col("earlier") + F.col("tier_place") + 0.5) * steps / F.col("in_tier"))
+    return packed.withColumn("task", task).join(F.broadcast(counts), ["task", "window"]).select(
+        *[step.alias("step_group") if c == "tier_place" else c for c in packed.columns])
 
 
 def pack_documents(docs: DataFrame, tokenizers: str) -> DataFrame:
@@ -144,35 +157,36 @@ def pack_documents(docs: DataFrame, tokenizers: str) -> DataFrame:
     machine.  Returns one row for each piece of a document: ``doc_id``,
     ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``,
     ``offset``, ``window`` (the sequence's length) and ``step_group``.  Each
-    batch of documents that a task reads is packed by itself, so nothing is
-    shuffled and memory is bounded.  A null or empty text is the end id alone.
+    batch of documents that a task reads is packed by itself, so no text is
+    shuffled and memory is bounded.  The pieces are stored before sequences are
+    dealt to steps.  A null or empty text is the end id alone.
     Repeated rows are packed once each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        next_id = next_step = (task.partitionId() if task else 0) << 36
+        next_id = (task.partitionId() if task else 0) << TASK_BITS
+        in_tier: Counter[int] = Counter()
         for batch in batches:
             ids = [token_ids(text or "", tokenizers) for text in batch.column(1).to_pylist()]
             sequences = pack([len(x) for x in ids])
             if not sequences:
                 continue
-            steps = step_groups(np.array([window for window, _ in sequences])) + next_step
             owners, rows = [], []
             for number, (window, pieces) in enumerate(sequences):
                 offset = 0
                 for doc, start, length in pieces:
                     owners.append(doc)
                     rows.append((start, length, zlib.crc32(ids[doc][start:start + length].tobytes()), len(ids[doc]),
-                                 next_id + number, offset, window, int(steps[number])))
+                                 next_id + number, offset, window, in_tier[window]))
                     offset += length
+                in_tier[window] += 1
             next_id += len(sequences)
-            next_step = int(steps.max()) + 1
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _COLUMNS.values(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), *columns], ["doc_id", *_COLUMNS])
 
     key = dict(docs.dtypes)["doc_id"]
     fields = ", ".join(f"{n} {'int' if t == pa.int32() else 'long'}" for n, t in _COLUMNS.items())
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, {fields}")
+    return with_step_groups(checkpointed(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, {fields}")))
 
 
 def pack_corpus(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -190,6 +190,17 @@ def test_sequences_follow_the_order_of_documents():
     assert first == sorted(first)
 
 
+def test_steps_are_full_across_small_tasks(spark):
+    rows = [((task << packing.TASK_BITS) + n, 0, 1024 if n < 3 else 256, n % 3) for task in range(200) for n in range(6)]
+    packed = spark.createDataFrame(rows, "sequence_id long, offset long, window int, tier_place long")
+    tokens, tiers = Counter(), Counter()
+    for row in packing.with_step_groups(packed).collect():
+        tokens[row.step_group] += row.window
+        tiers[row.step_group, row.window] += 1
+    assert len(tokens) == 6 and all(abs(n - packing.STEP_TOKENS) < 8192 for n in tokens.values())
+    assert set(tiers.values()) == {100}
+
+
 def test_packed_corpus_follows_the_mix(spark, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
