@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -137,9 +138,11 @@ def reconciled_generation_from(spark: SparkSession, root: str, signed: DataFrame
 
 # -- exchanges -------------------------------------------------------------
 
-def load_exchanges(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+def load_exchanges(spark: SparkSession, root: str, wh: Warehouse, files: DataFrame | None = None,
+                   feeds: Sequence[str] = mx.EXCHANGE_FEEDS) -> DataFrame:
+    """Seed the stored table from ``border_exchanges`` and upsert the given feeds of the landed files."""
     wh.replace(read_table(spark, root, "border_exchanges", exchanges.EXCHANGE_COLUMNS), EXCHANGES)
-    with parsed_once(mx.cross_border_exchanges(landed(spark, root))) as parsed:
+    with parsed_once(mx.cross_border_exchanges(landed(spark, root) if files is None else files, feeds)) as parsed:
         wh.write_side(parsed.rejects, "rejected_exchange_files")
         return wh.upsert(parsed.rows, EXCHANGES)
 

@@ -1,13 +1,18 @@
-"""Market summaries over the models: scheduled positions, the Belgian balance and what each fuel earns."""
+"""Market summaries: scheduled positions, the Belgian balance, what fuels earn, clearing prices and border use."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridframe.catalog import read_table
 from gridframe.operators import flows as fl
 from gridframe.operators import series as ser
-from gridframe.plans import demand, exchanges, generation, ingest
+from gridframe.operators.curves import clear_curves
+from gridframe.plans import demand, exchanges, feeds, generation, ingest
+from gridframe.plans.more import publications
+from gridframe.sinks import Warehouse
+from gridframe.sources import market_xml as mx
 
 
 def scheduled_exchanges_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +48,35 @@ def capture_prices(spark: SparkSession, root: str) -> DataFrame:
     return (earned.join(base, ["bidding_zone_code", "currency", "month"])
             .select("bidding_zone_code", "currency", "psr_type", "month", "bidding_zone", "fuel", "hours",
                     "generation_mwh", (F.col("_earned") / F.col("generation_mwh")).alias("capture_price"), "base_price"))
+
+
+def clear_bid_curves(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Hourly Iberian clearing price and volume, rebuilt from the submitted sell (``V``) and purchase (``C``) offers."""
+    offers = feeds.load_monthly_bid_curves(spark, root, warehouse).where("bid_offer = 'O' and price is not null")
+    sides = offers.select(
+        "for_day", "hour_ending", "country", "price",
+        *[F.when(F.col("offer_type") == code, F.col("volume")).alias(side) for code, side in (("V", "supply"), ("C", "demand"))])
+    return clear_curves(sides, ["for_day", "hour_ending", "country"])
+
+
+CAPACITY_FEEDS = ("transfer_capacity", "da_total_comex")
+
+
+def directed_utilization(flows: DataFrame, areas: DataFrame) -> DataFrame:
+    """Share of each border direction's hourly transfer capacity that the day-ahead schedules use."""
+    capacity, scheduled = (F.when(F.col("feed") == feed, F.col("value")) for feed in CAPACITY_FEEDS)
+    hourly = (flows.where(F.col("feed").isin(*CAPACITY_FEEDS))
+              .groupBy("out_domain", "in_domain", F.date_trunc("hour", "for_date").alias("for_date"))
+              .agg(F.avg(capacity).alias("capacity"), F.avg(scheduled).alias("scheduled"),
+                   F.bool_or(F.col("feed") == CAPACITY_FEEDS[0]).alias("_listed")).where("_listed"))
+    for domain, name in (("out_domain", "bidding_zone_from"), ("in_domain", "bidding_zone_to")):
+        hourly = hourly.join(areas.select(F.col("code").alias(domain), F.col("name").alias(name)), domain, "left")
+    return hourly.select("out_domain", "in_domain", "for_date", "bidding_zone_from", "bidding_zone_to", "capacity", "scheduled",
+                         F.try_divide("scheduled", "capacity").alias("utilization"))
+
+
+def border_utilization(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load landed transfer capacities and schedules, then compare them per border direction and hour."""
+    wh = warehouse or Warehouse.for_run(spark)
+    stored = ingest.load_exchanges(spark, root, wh, publications(spark, root), CAPACITY_FEEDS)
+    return directed_utilization(stored, read_table(spark, root, "areas", ["code", "name"]))

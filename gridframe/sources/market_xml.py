@@ -165,8 +165,8 @@ LOAD_COLUMNS = ["for_date", "out_bidding_zone_mrid", "load_mw", "mrid", "busines
 LOAD_KEY = ["out_bidding_zone_mrid", "for_date"]
 
 
-def zone_load(files: DataFrame, dedupe: bool = True, with_landing: bool = False) -> Parsed:
-    """Total load per zone and interval with its series attributes; acknowledgements give no rows."""
+def _load_points(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every point of the usable load documents with its place, and the parsed documents."""
     docs = parse_documents(under(files, "entsoe/load/"), document_schema(LOAD_SERIES),
                            ["GL_MarketDocument"], ["A65"])
     pts = explode_points(docs)
@@ -177,11 +177,23 @@ def zone_load(files: DataFrame, dedupe: bool = True, with_landing: bool = False)
         _s("mRID").alias("mrid"), _s("businessType").alias("business_type"),
         _s("objectAggregation").alias("object_aggregation"),
         _s("quantity_Measure_Unit.name").alias("quantity_measure_unit"), _s("curveType").alias("curve_type"))
+    return rows, docs
+
+
+def zone_load(files: DataFrame, dedupe: bool = True, with_landing: bool = False) -> Parsed:
+    """Total load per zone and interval with its series attributes; acknowledgements give no rows."""
+    rows, docs = _load_points(files)
     out = (_dedupe(rows, LOAD_KEY, LOAD_COLUMNS, with_landing=with_landing) if dedupe
            else rows.select(*LOAD_COLUMNS))
     return Parsed(out, _rejects(docs), docs)
 
 
+def load_reports(files: DataFrame) -> DataFrame:
+    """What each landing said about a zone's load: one row per zone, interval and landing time."""
+    key = [*LOAD_KEY, "modification_time"]
+    return _dedupe(_load_points(files)[0], key, [*key, "load_mw"])
+
+
 # -- cross-border exchanges (A11, A09, A61) --------------------------------
 
 EXCHANGE_FEEDS = ("physical_flow", "da_comex", "da_total_comex")

@@ -12,10 +12,10 @@ import duckdb
 UTC = dt.timezone.utc
 
 
-def landed(root: str, prefix: str) -> list[tuple]:
+def landed(root: str, prefix: str, table: str = "landed_files") -> list[tuple]:
     con = duckdb.connect()
     return con.execute(
-        f"SELECT path, modification_time, content FROM read_parquet('{root}/landed_files.parquet') "
+        f"SELECT path, modification_time, content FROM read_parquet('{root}/{table}.parquet') "
         f"WHERE starts_with(path, '{prefix}')").fetchall()
 
 
@@ -130,10 +130,10 @@ def price_batch(root: str) -> list[tuple]:
     return latest(rows, lambda r: (r[1], r[2], r[0]))
 
 
-def exchange_batch(root: str) -> list[tuple]:
+def exchange_batch(root: str, feeds=("physical_flow", "da_comex", "da_total_comex"), table="landed_files") -> list[tuple]:
     rows = []
-    for feed in ("physical_flow", "da_comex", "da_total_comex"):
-        for path, mtime, content in landed(root, f"entsoe/{feed}/"):
+    for feed in feeds:
+        for path, mtime, content in landed(root, f"entsoe/{feed}/", table):
             pts = market_points(content, ["Publication_MarketDocument"], ["A11", "A09", "A61"])
             if not pts:
                 continue
