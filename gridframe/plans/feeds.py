@@ -14,13 +14,14 @@ from gridframe.sinks.warehouse import bucket_of, month_of
 from gridframe.sources import archives
 from gridframe.sources import json_feeds as jf
 from gridframe.sources import text_feeds as tf
+from gridframe.sources.landed import parsed_once
 
 S, D, TS = T.StringType(), T.DoubleType(), T.TimestampType()
 
 
-def _spec(name, fields, key, partitions) -> TableSpec:
+def _spec(name, fields, key, partitions, append_loads=0) -> TableSpec:
     return TableSpec(name, T.StructType([T.StructField(n, t) for n, t in fields]), key=tuple(key),
-                     partitions=tuple(partitions))
+                     partitions=tuple(partitions), append_loads=append_loads)
 
 
 GRID_LOAD = _spec("grid_load", [("datetime", TS), ("resolutioncode", S), ("eliagridload", D)],
@@ -30,7 +31,8 @@ OUTAGES = _spec("outages", [("feed", S), ("mrid", S), ("version", T.LongType()),
                             ("productionunitname", S), ("uniteic", S), ("technicalpmax", D),
                             ("availablepowerduringoutage", D), ("outagereason", S), ("outagestatus", S),
                             ("lastupdated", TS)],
-                jf.OUTAGE_KEY, [("feed_part", "feed"), ("mrid_bucket", bucket_of("mrid", 16))])
+                # Messages revise old and new ones alike, so every load would touch nearly all partitions.
+                jf.OUTAGE_KEY, [("feed_part", "feed"), ("mrid_bucket", bucket_of("mrid", 16))], append_loads=16)
 FRENCH_FLOWS = _spec("french_flows", [("counterparty", S), ("for_date", TS), ("imports", D), ("exports", D),
                                       ("net_imports", D)],
                      ["counterparty", "for_date"], [("for_month", month_of("for_date"))])
@@ -86,16 +88,18 @@ def ingest_grid_load(spark: SparkSession, root: str, warehouse: Warehouse | None
     """Stored Belgian grid load from landed JSON arrays, latest landing winning per instant."""
     wh = _wh(spark, warehouse)
     parsed = jf.grid_load(landed(spark, root))
-    wh.write_side(parsed.rejects, "rejected_grid_load_files")
-    return wh.upsert(parsed.rows, GRID_LOAD)
+    with parsed_once(parsed):
+        wh.write_side(parsed.rejects, "rejected_grid_load_files")
+        return wh.upsert(parsed.rows, GRID_LOAD)
 
 
 def ingest_outages(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stored outage messages, every version kept, upserted on feed, message and version."""
     wh = _wh(spark, warehouse)
     parsed = jf.outages(landed(spark, root))
-    wh.write_side(parsed.rejects, "rejected_outage_files")
-    return wh.upsert(parsed.rows, OUTAGES)
+    with parsed_once(parsed):
+        wh.write_side(parsed.rejects, "rejected_outage_files")
+        return wh.upsert(parsed.rows, OUTAGES)
 
 
 def outages_updated_in_window(spark: SparkSession, root: str, start: str = "2024-06-01",
@@ -115,52 +119,58 @@ def ingest_rte_physical_flows(spark: SparkSession, root: str, warehouse: Warehou
     """French imports, exports and net imports per counterparty and hour, stored by upsert."""
     wh = _wh(spark, warehouse)
     parsed = jf.rte_flow_points(landed(spark, root))
-    wh.write_side(parsed.rejects, "rejected_flow_files")
-    key = ["sender_country_name", "receiver_country_name", "start_date"]
-    cols = ["sender_country_name", "receiver_country_name", "start_date", "value"]
-    points = jf.dedupe_landings(parsed.rows, key, cols, ["f_i", "v_i"], first_in_file=True)
-    return wh.upsert(fl.import_export_balance(points), FRENCH_FLOWS)
+    with parsed_once(parsed):
+        wh.write_side(parsed.rejects, "rejected_flow_files")
+        key = ["sender_country_name", "receiver_country_name", "start_date"]
+        cols = ["sender_country_name", "receiver_country_name", "start_date", "value"]
+        points = jf.dedupe_landings(parsed.rows, key, cols, ["f_i", "v_i"], first_in_file=True)
+        return wh.upsert(fl.import_export_balance(points), FRENCH_FLOWS)
 
 
 def ingest_rte_unit_generation(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """French output per unit trimmed to the requested market days, stored by upsert."""
     wh = _wh(spark, warehouse)
     parsed, repeats = jf.rte_unit_generation(landed(spark, root))
-    wh.write_side(repeats, "repeated_unit_keys")
-    return wh.upsert(parsed.rows, RTE_UNITS)
+    with parsed_once(parsed):
+        wh.write_side(repeats, "repeated_unit_keys")
+        return wh.upsert(parsed.rows, RTE_UNITS)
 
 
 def ingest_rte_generation_by_type(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """French hourly generation per production type without the total, stored by upsert."""
     wh = _wh(spark, warehouse)
     parsed, repeats = jf.rte_generation_by_type(landed(spark, root))
-    wh.write_side(repeats, "repeated_by_type_keys")
-    return wh.upsert(parsed.rows, RTE_BY_TYPE)
+    with parsed_once(parsed):
+        wh.write_side(repeats, "repeated_by_type_keys")
+        return wh.upsert(parsed.rows, RTE_BY_TYPE)
 
 
 def ingest_rte_generation_mix(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """French quarter-hour generation per type and subtype, totals kept, stored by upsert."""
     wh = _wh(spark, warehouse)
     parsed, no_data, repeats = jf.rte_generation_mix(landed(spark, root))
-    wh.write_side(no_data, "no_data_mix_files")
-    wh.write_side(repeats, "repeated_mix_keys")
-    return wh.upsert(parsed.rows, RTE_MIX)
+    with parsed_once(parsed):
+        wh.write_side(no_data, "no_data_mix_files")
+        wh.write_side(repeats, "repeated_mix_keys")
+        return wh.upsert(parsed.rows, RTE_MIX)
 
 
 def ingest_rte_consumption(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Observed French consumption (first series of each file), stored by upsert on start time."""
     wh = _wh(spark, warehouse)
     parsed, repeats = jf.rte_consumption(landed(spark, root))
-    wh.write_side(repeats, "repeated_consumption_keys")
-    return wh.upsert(parsed.rows, RTE_CONSUMPTION)
+    with parsed_once(parsed):
+        wh.write_side(repeats, "repeated_consumption_keys")
+        return wh.upsert(parsed.rows, RTE_CONSUMPTION)
 
 
 def ingest_consolidated_consumption(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Consolidated French consumption trimmed to the requested days, stored by upsert."""
     wh = _wh(spark, warehouse)
     parsed, repeats = jf.rte_consolidated_consumption(landed(spark, root))
-    wh.write_side(repeats, "repeated_consolidated_keys")
-    return wh.upsert(parsed.rows, RTE_CONSOLIDATED)
+    with parsed_once(parsed):
+        wh.write_side(repeats, "repeated_consolidated_keys")
+        return wh.upsert(parsed.rows, RTE_CONSOLIDATED)
 
 
 def expand_archives(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -177,9 +187,10 @@ def load_national_balance(spark: SparkSession, root: str, warehouse: Warehouse |
     """French national balance from landed archives: decoded, cleaned, converted to UTC, upserted."""
     wh = _wh(spark, warehouse)
     parsed, collisions = tf.national_balance(landed(spark, root))
-    wh.write_side(parsed.rejects, "rejected_balance_archives")
-    wh.write_side(collisions, "collided_balance_keys")
-    return wh.upsert(parsed.rows, NATIONAL_BALANCE)
+    with parsed_once(parsed):
+        wh.write_side(parsed.rejects, "rejected_balance_archives")
+        wh.write_side(collisions, "collided_balance_keys")
+        return wh.upsert(parsed.rows, NATIONAL_BALANCE)
 
 
 # -- Iberian market operator and system operators --------------------------
@@ -210,8 +221,9 @@ def ingest_indicator_values(spark: SparkSession, root: str, warehouse: Warehouse
     """Spanish indicator values per geography and hour, last value winning, stored by upsert."""
     wh = _wh(spark, warehouse)
     parsed, no_data = jf.indicator_values(landed(spark, root))
-    wh.write_side(no_data, "no_data_indicator_files")
-    return wh.upsert(parsed.rows, INDICATORS)
+    with parsed_once(parsed):
+        wh.write_side(no_data, "no_data_indicator_files")
+        return wh.upsert(parsed.rows, INDICATORS)
 
 
 INDICATOR_GRAINS = ("five_minutes", "ten_minutes", "fifteen_minutes", "hour", "day", "month", "year")
@@ -229,5 +241,6 @@ def ingest_hydro_production(spark: SparkSession, root: str, warehouse: Warehouse
     """Portuguese hydro production per quarter-hour, latest landing winning."""
     wh = _wh(spark, warehouse)
     parsed = jf.hydro_production(landed(spark, root))
-    wh.write_side(parsed.rejects, "rejected_hydro_files")
-    return wh.upsert(parsed.rows, HYDRO)
+    with parsed_once(parsed):
+        wh.write_side(parsed.rejects, "rejected_hydro_files")
+        return wh.upsert(parsed.rows, HYDRO)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from collections.abc import Sequence
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
-
 from gridframe.catalog import read_table
 from gridframe.operators import balances as bal
 from gridframe.operators import flows as fl
@@ -20,7 +17,7 @@ from gridframe.plans.generation import GENERATION, SIGNED_GENERATION, generation
 from gridframe.sinks import TableSpec, Warehouse
 from gridframe.sinks.warehouse import month_of
 from gridframe.sources import market_xml as mx
-from gridframe.sources.landed import LANDED_COLUMNS, scan_documents
+from gridframe.sources.landed import LANDED_COLUMNS, parsed_once, scan_documents
 
 EXCHANGES = TableSpec(
     "border_exchanges",
@@ -63,23 +60,6 @@ UNIT_GENERATION = TableSpec(
 )
 
 
-@contextmanager
-def parsed_once(parsed):
-    """Keep the parsed documents while both rows and rejects are written, so each file is parsed once.
-
-    Blocks spill to disk and are recomputed from the landed files if an
-    executor is lost.
-    """
-    docs = parsed.docs
-    if docs is not None:
-        docs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield parsed
-    finally:
-        if docs is not None:
-            docs.unpersist()
-
-
 def landed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_files", LANDED_COLUMNS)
 

@@ -14,6 +14,7 @@ from gridframe.sinks import TableSpec, Warehouse
 from gridframe.sinks.warehouse import month_of
 from gridframe.sources import json_feeds as jf
 from gridframe.sources import text_feeds as tf
+from gridframe.sources.landed import parsed_once
 
 # The operator feeds loaded together, in the order of their result.
 LOADED_FEEDS = ("total_load", "da_gen_byfuel", "rt_gen_byfuel", "wind_generation_hist", "solar_generation_hist",
@@ -35,13 +36,13 @@ def ingest_operator_feeds(spark: SparkSession, root: str, warehouse: Warehouse |
     """Load eight Belgian operator feeds, each into its own table, and return all their measures in long form."""
     wh = warehouse or Warehouse.for_run(spark)
     files = publications(spark, root)
-    parsed = {feed: jf.operator_feed(files, feed) for feed in LOADED_FEEDS}
-    wh.write_side(reduce(DataFrame.unionByName, [p.rejects for p in parsed.values()]), "rejected_operator_files")
     stored = []
-    for feed, p in parsed.items():
-        spec = TableSpec(f"operator_{feed}", p.rows.schema, key=tuple(jf.OPERATOR_FEEDS[feed][1]),
-                         partitions=(("for_month", month_of("datetime")),))
-        stored.append(_measures(wh.upsert(p.rows, spec), feed))
+    for feed in LOADED_FEEDS:
+        with parsed_once(jf.operator_feed(files, feed)) as parsed:
+            wh.write_side(parsed.rejects, f"rejected_operator_files/feed={feed}")
+            spec = TableSpec(f"operator_{feed}", parsed.rows.schema, key=tuple(jf.OPERATOR_FEEDS[feed][1]),
+                             partitions=(("for_month", month_of("datetime")),))
+            stored.append(_measures(wh.upsert(parsed.rows, spec), feed))
     return reduce(DataFrame.unionByName, stored)
 
 

@@ -11,6 +11,11 @@ overwrite.  Staging cuts the lineage, so a lost executor recomputes from
 files rather than from the whole parse, and no job reads and overwrites
 the same path at once.  Writers are single-writer per table and not atomic
 across partitions.
+
+A table whose batches touch nearly every partition can be *appended*
+instead: each load only adds its own rows, under its own number, and a
+read takes the latest row of every key.  After a number of loads the table
+is compacted, so reads never merge more than that many.
 """
 
 from __future__ import annotations
@@ -25,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "spark.gridframe.warehouse.dir"
+# Folder level that separates the loads of an appended table.
+LOAD_COLUMN = "load_number"
 
 
 @dataclass(frozen=True)
@@ -33,6 +40,8 @@ class TableSpec:
 
     ``partitions`` pairs each partition column with a SQL expression over
     the key columns, for instance ``("for_month", "date_format(for_date, 'yyyy-MM')")``.
+    With ``append_loads``, upserts add rows and reads merge them; the table is
+    compacted after so many loads.
     """
 
     name: str
@@ -40,6 +49,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partitions: tuple[tuple[str, str], ...] = ()
     sort_by: tuple[str, ...] = ()
+    append_loads: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -150,9 +160,51 @@ class Warehouse:
         path = self.path(spec.name)
         if not self._fs_exists(path):
             return self.spark.createDataFrame([], spec.schema)
+        if spec.append_loads:
+            return self._read_loads(spec, keep_partitions)
         df = self.spark.read.schema(spec.stored_schema()).parquet(path)
         return df if keep_partitions else df.select(*spec.columns)
 
+    def _read_loads(self, spec: TableSpec, keep_partitions: bool) -> DataFrame:
+        """The row that counts of every key: that with the latest landing, where rows tell it, then of the last load."""
+        from gridframe.operators.series import latest_per_key
+
+        schema = spec.stored_schema().add(LOAD_COLUMN, T.LongType())
+        rows = self.spark.read.schema(schema).parquet(self.path(spec.name))
+        order = [F.col(LOAD_COLUMN)]
+        if "landing" in spec.columns:
+            order = [F.struct(F.col("landing").isNotNull().cast("int"), F.col("landing")), *order]
+        # Partition columns follow from the key, so grouping by them too keeps filters on them cheap.
+        best = latest_per_key(rows, [*spec.key, *spec.partition_columns], order)
+        return best.select(*spec.columns, *(spec.partition_columns if keep_partitions else []))
+
+    def _loads(self, spec: TableSpec) -> list[int]:
+        """Numbers of the stored loads, at most ``append_loads`` of them."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(spec.name))
+        names = [status.getPath().getName() for status in
+                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+        return [int(name.split("=")[1]) for name in names if name.startswith(f"{LOAD_COLUMN}=")]
+
+    def _append_load(self, batch: DataFrame, spec: TableSpec) -> DataFrame:
+        loads = self._loads(spec) if self.exists(spec) else []
+        number = max(loads, default=0) + 1
+        # A failed load leaves no success marker; its number is written again.
+        self._write(batch, spec, f"{self.path(spec.name)}/{LOAD_COLUMN}={number}", "overwrite")
+        if len(loads) + 1 >= spec.append_loads:
+            self.compact(spec)
+        return self.read(spec)
+
+    def compact(self, spec: TableSpec) -> None:
+        """Merge the loads of an appended table into one, partition by partition."""
+        merged = self._staging(spec.name)
+        self.read(spec, keep_partitions=True).write.parquet(merged)
+        number = max(self._loads(spec)) + 1
+        staged = self.spark.read.schema(spec.stored_schema()).parquet(merged).withColumn(LOAD_COLUMN, F.lit(number))
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(LOAD_COLUMN, *spec.partition_columns).parquet(self.path(spec.name)))
+        self._fs_delete(merged)
+
     def read_side(self, name: str) -> DataFrame | None:
         path = self.path(name)
         if not self._fs_exists(path):
@@ -179,6 +231,8 @@ class Warehouse:
         the table, they are staged first, since Spark cannot overwrite a path
         it is reading.
         """
+        if spec.append_loads:
+            raise ValueError(f"table {spec.name} is appended to; upsert its rows")
         target = self.path(spec.name)
         reads_target = self._fs_exists(target) and any(f.startswith(self._qualified(target)) for f in df.inputFiles())
         if not reads_target:
@@ -232,11 +286,17 @@ class Warehouse:
         self._fs_delete(staging)
 
     def upsert(self, batch: DataFrame, spec: TableSpec) -> DataFrame:
-        """Upsert a batch holding one row per key; only touched partitions are rewritten."""
+        """Upsert a batch holding one row per key; only touched partitions are rewritten, or the batch is appended."""
+        if spec.append_loads:
+            return self._append_load(batch, spec)
         return self._merge(batch, spec, merge_upsert)
 
     def upsert_latest(self, batch: DataFrame, spec: TableSpec, order: str = "landing") -> DataFrame:
         """Upsert where the latest landing wins per key, whatever order batches arrive in."""
+        if spec.append_loads:
+            if order != "landing":
+                raise ValueError("appended tables are merged by their landing column")
+            return self._append_load(batch, spec)
         return self._merge(batch, spec, lambda existing, staged, key: merge_latest(existing, staged, key, order))
 
     def append_side(self, df: DataFrame, name: str) -> None:

@@ -84,4 +84,4 @@ def expand_archives(files: DataFrame, first_only: bool = False):
     if first_only:
         reason = F.coalesce(reason, F.when(F.col("member_index") > 0, F.lit("extra_member")))
     rejects = members.select("path", reason.alias("reason")).filter(F.col("reason").isNotNull())
-    return Parsed(rows.drop("error"), rejects)
+    return Parsed(rows.drop("error"), rejects, members)

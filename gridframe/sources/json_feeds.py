@@ -165,7 +165,7 @@ def operator_units(files: DataFrame, prefix: str = "elia/generation_units/") ->
                                                          "fueltypepublication")]))
     cols = ["date", "technicalunitname", "unittype", "technicalpmax", "fueltypepublication"]
     return Parsed(dedupe_landings(rows, ["date", "technicalunitname"], cols, ["i"], first_in_file=False),
-                  _rejects(docs))
+                  _rejects(docs), docs)
 
 
 def outages(files: DataFrame, feeds: Sequence[str] = OUTAGE_FEEDS, with_landing: bool = False) -> Parsed:
@@ -184,7 +184,7 @@ def outages(files: DataFrame, feeds: Sequence[str] = OUTAGE_FEEDS, with_landing:
         for c in OUTAGE_COLUMNS[1:]]
     rows = exploded.select("path", "modification_time", "i", *cols)
     best = dedupe_landings(rows, OUTAGE_KEY, OUTAGE_COLUMNS, ["i"], first_in_file=False, with_landing=with_landing)
-    return Parsed(best, _rejects(docs))
+    return Parsed(best, _rejects(docs), docs)
 
 
 # -- French operator -------------------------------------------------------
@@ -227,7 +227,7 @@ def rte_flow_points(files: DataFrame) -> Parsed:
     rows = points.select("path", "modification_time", "f_i", "v_i",
                          F.col("f.sender_country_name").alias("sender_country_name"),
                          F.col("f.receiver_country_name").alias("receiver_country_name"), *_point_cols("bigint"))
-    return Parsed(rows, _rejects(docs))
+    return Parsed(rows, _rejects(docs), docs)
 
 
 UNIT_SCHEMA = _fields(actual_generations_per_unit=T.ArrayType(_fields(
@@ -249,7 +249,7 @@ def rte_unit_generation(files: DataFrame) -> tuple[Parsed, DataFrame]:
     repeats = (trimmed.groupBy("unit_code", "start_date").agg(F.count(F.lit(1)).alias("copies"))
                .filter(F.col("copies") > 1))
     best = dedupe_landings(trimmed, ["unit_code", "start_date"], RTE_UNIT_COLUMNS, ["u_i", "v_i"], first_in_file=True)
-    return Parsed(best, _rejects(docs)), repeats
+    return Parsed(best, _rejects(docs), docs), repeats
 
 
 def _series_values(files: DataFrame, prefix: str, array_field: str, series_fields: dict[str, T.DataType]) -> tuple[DataFrame, DataFrame]:
@@ -271,7 +271,7 @@ def rte_generation_by_type(files: DataFrame) -> tuple[Parsed, DataFrame]:
                     *_point_cols()))
     key = ["production_type", "start_date"]
     cols = ["production_type", "start_date", "end_date", "updated_date", "value"]
-    return (Parsed(dedupe_landings(rows, key, cols, ["s_i", "v_i"], first_in_file=True), _rejects(docs)),
+    return (Parsed(dedupe_landings(rows, key, cols, ["s_i", "v_i"], first_in_file=True), _rejects(docs), docs),
             repeated_in_file(rows, key))
 
 
@@ -289,7 +289,7 @@ def rte_generation_mix(files: DataFrame) -> tuple[Parsed, DataFrame, DataFrame]:
     key = ["production_type", "production_subtype", "start_date"]
     cols = [*key, "end_date", "updated_date", "value"]
     no_data = _usable(docs).filter(F.size("doc.generation_mix_15min_time_scale") == 0).select("path")
-    return (Parsed(dedupe_landings(rows, key, cols, ["s_i", "v_i"], first_in_file=True), _rejects(docs)),
+    return (Parsed(dedupe_landings(rows, key, cols, ["s_i", "v_i"], first_in_file=True), _rejects(docs), docs),
             no_data, repeated_in_file(rows, key))
 
 
@@ -299,7 +299,7 @@ def rte_consumption(files: DataFrame) -> tuple[Parsed, DataFrame]:
     rows = (points.filter(F.col("s_i") == 0)
             .select("path", "modification_time", "s_i", "v_i", F.lit("observed").alias("data_type"), *_point_cols()))
     cols = ["data_type", "start_date", "end_date", "updated_date", "value"]
-    return (Parsed(dedupe_landings(rows, ["start_date"], cols, ["v_i"], first_in_file=True), _rejects(docs)),
+    return (Parsed(dedupe_landings(rows, ["start_date"], cols, ["v_i"], first_in_file=True), _rejects(docs), docs),
             repeated_in_file(rows, ["start_date"]))
 
 
@@ -313,7 +313,7 @@ def rte_intraday_forecast(files: DataFrame) -> tuple[Parsed, DataFrame]:
     rows = (_usable(docs).select("path", "modification_time", F.posexplode(intraday["values"]).alias("v_i", "v"))
             .select("path", "modification_time", "v_i", F.lit("intraday_forecast").alias("data_type"), *_point_cols()))
     cols = ["data_type", "start_date", "end_date", "updated_date", "value"]
-    return (Parsed(dedupe_landings(rows, ["start_date"], cols, ["v_i"], first_in_file=True), _rejects(docs)),
+    return (Parsed(dedupe_landings(rows, ["start_date"], cols, ["v_i"], first_in_file=True), _rejects(docs), docs),
             repeated_in_file(rows, ["start_date"]))
 
 
@@ -325,7 +325,7 @@ def rte_consolidated_consumption(files: DataFrame) -> tuple[Parsed, DataFrame]:
             .select("path", "modification_time", "s_i", "v_i", *_point_cols()))
     trimmed = _trim_to_days(rows)
     cols = ["start_date", "end_date", "updated_date", "value"]
-    return (Parsed(dedupe_landings(trimmed, ["start_date"], cols, ["v_i"], first_in_file=True), _rejects(docs)),
+    return (Parsed(dedupe_landings(trimmed, ["start_date"], cols, ["v_i"], first_in_file=True), _rejects(docs), docs),
             repeated_in_file(trimmed, ["start_date"]))
 
 
@@ -360,7 +360,7 @@ def indicator_values(files: DataFrame) -> tuple[Parsed, DataFrame]:
         F.col("indicator.step_type").alias("step_type"), F.col("indicator.disaggregated").alias("disaggregated"),
         to_instant(F.col("indicator.values_updated_at")).alias("values_updated_at"))
     best = dedupe_landings(rows, INDICATOR_KEY, INDICATOR_COLUMNS, ["i"], first_in_file=False)
-    return Parsed(best, _rejects(docs)), no_data
+    return Parsed(best, _rejects(docs), docs), no_data
 
 
 # -- Portuguese system operator --------------------------------------------
@@ -398,4 +398,4 @@ def hydro_production(files: DataFrame, step_minutes: int = 15) -> Parsed:
                       F.timestamp_add("MINUTE", F.col("i") * step_minutes, day).alias("for_date"),
                       *[parts[c].alias(c) for c in HYDRO_SERIES],
                       F.abs(parts["pumped_storage"]).alias("pumped_storage"), total.alias("total_hydro"))
-    return Parsed(dedupe_landings(rows, ["for_date"], HYDRO_COLUMNS, ["i"], first_in_file=False), _rejects(docs))
+    return Parsed(dedupe_landings(rows, ["for_date"], HYDRO_COLUMNS, ["i"], first_in_file=False), _rejects(docs), docs)

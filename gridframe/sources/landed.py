@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,23 @@ class Parsed(NamedTuple):
     docs: DataFrame | None = None
 
 
+@contextmanager
+def parsed_once(parsed: Parsed) -> Iterator[Parsed]:
+    """Keep the parsed documents while both rows and rejects are written, so each file is parsed once.
+
+    Blocks spill to disk and are recomputed from the landed files if an
+    executor is lost.
+    """
+    docs = parsed.docs
+    if docs is not None:
+        docs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield parsed
+    finally:
+        if docs is not None:
+            docs.unpersist()
+
+
 def landed_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Scan a landing folder as ``(path, modification_time, length, content)``.
 

@@ -104,7 +104,7 @@ def plant_registry(files: DataFrame, prefix: str = "entsoe/production_units/") -
         F.when(F.col("_has_units"), F.aggregate(d, F.lit(0.0), lambda acc, u: acc + u["nominal_power"])).alias("total_unit_power"),
         F.when(F.col("_has_units"), F.transform(d, lambda u: u["name"])).alias("unit_names"),
         F.when(F.col("_has_units"), d).alias("unit_details"), _landing("s_i"))
-    return Parsed(rows, docs.filter(F.col("reason").isNotNull()).select("path", "reason")), skipped
+    return Parsed(rows, _rejects(docs), docs), skipped
 
 
 # -- French reservoir stocks -----------------------------------------------
@@ -117,7 +117,7 @@ def water_reserves(files: DataFrame) -> Parsed:
     rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc.water_reserves.values").alias("i", "v"))
             .select(to_instant(F.col("v.start_date")).alias("start_date"), to_instant(F.col("v.end_date")).alias("end_date"),
                     to_instant(F.col("v.updated_date")).alias("updated_date"), F.col("v.value").alias("value"), _landing("i")))
-    return Parsed(rows, _rejects(docs))
+    return Parsed(rows, _rejects(docs), docs)
 
 
 # -- Spanish system operator -----------------------------------------------
@@ -129,7 +129,7 @@ def indicator_catalog(files: DataFrame, prefix: str = "esios/catalog/") -> Parse
     rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc.indicators").alias("i", "e"))
             .select("e.id", "e.name", "e.short_name", strip_html(F.col("e.description")).alias("description"),
                     _landing("i")))
-    return Parsed(rows, _rejects(docs))
+    return Parsed(rows, _rejects(docs), docs)
 
 
 def daily_balances(files: DataFrame, prefix: str = "ree/balances/") -> Parsed:
@@ -205,7 +205,7 @@ def dutch_utilization(files: DataFrame, prefix: str = "ned/utilizations/") -> Pa
         "capacity", "volume", "percentage", "emission", "emissionfactor", "validfrom", "validto", "lastupdate",
         _decode_uri("granularitytimezone", "/v1/granularity_time_zones/", NED_TIME_ZONES).alias("timezone"),
         _landing("i"))
-    return Parsed(rows, _rejects(docs))
+    return Parsed(rows, _rejects(docs), docs)
 
 
 # -- Portuguese system operator (CSV) --------------------------------------
@@ -277,7 +277,7 @@ def allocation_records(files: DataFrame, prefix: str = "jao/") -> Parsed:
     rows = (_usable(docs).select("path", "modification_time", F.posexplode("doc.data").alias("position", "fields"))
             .select(path_part(1).alias("feed"), F.try_variant_get(F.col("fields")["id"], "$", "bigint").alias("id"),
                     "fields", _landing("position")))
-    return Parsed(rows, _rejects(docs))
+    return Parsed(rows, _rejects(docs), docs)
 
 
 def record_columns(records: DataFrame) -> list[tuple[str, str]]:

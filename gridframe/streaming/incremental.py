@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridframe.sinks import TableSpec, Warehouse
-from gridframe.sources.landed import LANDED_COLUMNS, Parsed, relative_path
+from gridframe.sources.landed import LANDED_COLUMNS, Parsed, parsed_once, relative_path
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -65,7 +65,8 @@ def landed_stream(spark: SparkSession, folder: str, glob: str | None = None,
 def streamed_spec(spec: TableSpec, landing_type: T.DataType) -> TableSpec:
     """The stored table's spec plus the ``landing`` order of each row."""
     fields = list(spec.schema.fields) + [T.StructField("landing", landing_type)]
-    return TableSpec(spec.name, T.StructType(fields), spec.key, spec.partitions, spec.sort_by)
+    return TableSpec(spec.name, T.StructType(fields), spec.key, spec.partitions, spec.sort_by,
+                     spec.append_loads)
 
 
 def landing_type_of(spark: SparkSession, parse: Callable[[DataFrame], Parsed]) -> T.DataType:
@@ -90,10 +91,10 @@ def incremental_ingest(stream: DataFrame, parse: Callable[[DataFrame], Parsed],
     the query runs every ``processing_time``.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse(batch)
-        warehouse.upsert_latest(parsed.rows, spec)
-        if rejects:
-            warehouse.write_side(parsed.rejects, f"{rejects}/batch_id={batch_id}")
+        with parsed_once(parse(batch)) as parsed:
+            warehouse.upsert_latest(parsed.rows, spec)
+            if rejects:
+                warehouse.write_side(parsed.rejects, f"{rejects}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

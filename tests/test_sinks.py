@@ -4,7 +4,9 @@ import datetime as dt
 import itertools
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridframe.sinks import TableSpec, Warehouse
 from gridframe.sinks.contracts import ColumnRule, enforce_contract
@@ -78,3 +80,37 @@ def test_run_warehouse_lies_under_the_shared_checkpoint_folder(spark):
         assert Warehouse.for_run(spark).root != wh.root
     finally:
         spark.conf.unset("spark.gridframe.warehouse.dir")
+
+
+# -- appended tables --------------------------------------------------------
+
+MESSAGES = TableSpec("messages", T.StructType().add("k", "string").add("at", "integer").add("v", "double"), key=("k", "at"),
+                     partitions=(("k_part", "k"),), append_loads=4)
+
+
+def test_appended_loads_read_like_an_upsert(spark):
+    appended, rewritten = (Warehouse(spark, tempfile.mkdtemp(prefix="wh-")) for _ in range(2))
+    plain = TableSpec("messages", MESSAGES.schema, MESSAGES.key, MESSAGES.partitions)
+    for n in range(9):
+        batch = spark.createDataFrame([(k, at, None if at == n else float(n)) for k in ("a", None, "c") for at in range(n % 3, n + 1)],
+                                      MESSAGES.schema)
+        before = set(spark.read.parquet(appended.path("messages")).inputFiles()) if n else set()
+        loads = len(appended._loads(MESSAGES)) if n else 0
+        found = sorted(map(repr, appended.upsert(batch, MESSAGES).collect()))
+        assert found == sorted(map(repr, rewritten.upsert(batch, plain).collect()))
+        if loads < MESSAGES.append_loads - 1:
+            # The load has written its own rows only.
+            assert before < set(spark.read.parquet(appended.path("messages")).inputFiles())
+        else:
+            assert len(appended._loads(MESSAGES)) == 1
+    with pytest.raises(ValueError):
+        appended.replace(batch, MESSAGES)
+
+
+def test_appended_loads_keep_the_latest_landing(spark):
+    spec = TableSpec("messages", T.StructType.fromDDL("k string, v int, landing struct<t:int>"), key=("k",), append_loads=3)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    for v, landing in [(1, (5,)), (2, (9,)), (3, (7,)), (4, None), (5, (9,))]:
+        stored = wh.upsert_latest(spark.createDataFrame([("a", v, landing)], spec.schema), spec)
+        assert stored.count() == 1
+    assert stored.first().v == 5 and wh.read(spec, keep_partitions=True).columns == spec.columns
