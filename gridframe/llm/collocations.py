@@ -28,6 +28,8 @@ MOST_WORDS = 3
 # A phrase goes when one longer phrase around it makes up this share of its places, in percent.
 CONTAINED_PERCENT = 50
 TOP_PHRASES = 2000
+# A language's phrases are ranked in so many parts first.
+RANKING_PARTS = 64
 # Three ids fit into 64 bits.  Phrases with other words are counted by their words' hashes.
 ID_BITS = 21
 # Distinct runs that a task gathers before it hands on its filter, and runs that fall to one range.
@@ -350,8 +352,12 @@ def find_collocations(docs: DataFrame, top: int = TOP_PHRASES, most_listed: int
             "phrase"), "a").groupBy("phrase").agg(F.max("a").alias("longer"))
         kept = kept.unionByName(shorter.join(around, "phrase", "left").where(
             F.coalesce(100 * F.col("longer") < CONTAINED_PERCENT * F.col("a"), F.lit(True))).select(kept.columns))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "text")
-    return kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(totals, "lang").select(
+    # Each part of a language hands on its own best, so one language is never ranked by one task.
+    order = [F.desc("score"), F.desc("a"), F.col("text")]
+    part = F.pmod(F.xxhash64("text"), F.lit(RANKING_PARTS))
+    for groups in (["lang", part], ["lang"]):
+        kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order))).where(F.col("rank") <= top)
+    return kept.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "l", "r", "n", "score")
 
 

@@ -25,6 +25,8 @@ TREES = 48
 # all directions, the hardest case, need as large a share to find nine in ten of the nearest.
 CANDIDATE_SHARE = 0.4
 LEAST_CANDIDATES = 600
+# Two ways to compute one cosine differ by less.
+ROUNDING = 1e-9
 # Rows of one part of the index, and queries that search it in one task.
 PART_ROWS = 16_384
 BLOCK_QUERIES = 4096
@@ -73,7 +75,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def search_part(index_ids: np.ndarray, index: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                k: int, share: float = CANDIDATE_SHARE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` nearest rows found for each query: (query id, row id, cosine).
 
     Equal vectors are indexed once.  Only the k + 1 smallest ids of each can
@@ -85,16 +87,16 @@ def search_part(index_ids: np.ndarray, index: np.ndarray, query_ids: np.ndarray,
                                return_index=True, return_inverse=True)
     by_vector = np.argsort(same, kind="stable")
     starts = np.searchsorted(same[by_vector], np.arange(len(first) + 1))
-    distinct = index[first].astype(np.float64)
-    # Scaling by the largest component first keeps squares within range.
-    distinct_norms, own = _norms(distinct), queries.astype(np.float64)
+    distinct, own = _scaled(index[first]), _scaled(queries)
+    distinct_norms = _norms(distinct)
     own_norms = _norms(own)
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     forest = PrefixForest(distinct / distinct_norms[:, None])
-    wanted = max(LEAST_CANDIDATES, ceil(CANDIDATE_SHARE * len(distinct)))
+    wanted = max(LEAST_CANDIDATES, ceil(share * len(distinct)))
     for q, rows in enumerate(forest.search(own / own_norms[:, None], wanted)):
         near = np.einsum("ij,j->i", distinct[rows] / distinct_norms[rows, None], own[q] / own_norms[q])
-        best = np.argsort(-near, kind="stable")[:4 * k + 4]
+        # All that rounding could put among the nearest are scored exactly; one of the k + 1 may be the query itself.
+        best = np.flatnonzero(near >= np.partition(near, -min(k + 1, len(near)))[-min(k + 1, len(near))] - ROUNDING)
         members = [index_ids[by_vector[starts[r]:min(starts[r + 1], starts[r] + k + 1)]] for r in rows[best]]
         ids = np.concatenate(members)
         vectors = np.repeat(distinct[rows[best]], [len(m) for m in members], axis=0)
@@ -107,6 +109,12 @@ def search_part(index_ids: np.ndarray, index: np.ndarray, query_ids: np.ndarray,
     return tuple(np.concatenate(part) for part in zip(*out, strict=True))
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors whose largest component is near 1, by a power of two: no cosine changes and all squares are in range."""
+    vectors = vectors.astype(np.float64)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+
+
 def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
@@ -117,7 +125,7 @@ def usable(vector: str) -> F.Column:
                   f"forall({vector}, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
 
 
-def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5, share: float = CANDIDATE_SHARE) -> DataFrame:
     """The ``k`` rows nearest by cosine to every row that ``is_query`` picks.
 
     Reads ``vec_id`` and ``embedding``.  Returns ``query_id``, ``rank`` (from
@@ -125,6 +133,8 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5) -> DataFrame:
     vectors take no part, and vectors are compared with those of their own
     length.  The index is cut into parts of bounded size, the queries into
     blocks, and every block searches every part; the best of all parts remain.
+    ``share`` of a part's vectors are compared with a query; 1 finds the exact
+    result.
     """
     rows = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
@@ -144,7 +154,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5) -> DataFrame:
         ids, matrix = table.column("vec_id").to_numpy(), _matrix(table.column("embedding"))
         found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         if asks.any() and not asks.all():
-            found = search_part(ids[~asks], matrix[~asks], ids[asks], matrix[asks], k)
+            found = search_part(ids[~asks], matrix[~asks], ids[asks], matrix[asks], k, share)
         return pa.table(dict(zip(["query_id", "vec_id", "score"], found, strict=True)))
 
     found = index.unionByName(queries).groupBy("part", "block", "dimensions").applyInArrow(

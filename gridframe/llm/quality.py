@@ -55,7 +55,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     without = F.col("text")
     for symbol in SYMBOLS:
         without = F.replace(without, F.lit(symbol), F.lit(""))
-    lines = """transform(array(filter(split(text, '\\n'), line -> trim(BOTH ' \\t\\u000b\\f\\r' FROM line) <> '')),
+    lines = """transform(array(filter(split(text, '\\n'), line -> trim(BOTH ' \\t\\u000b\\u000c\\r' FROM line) <> '')),
         lines -> size(lines) - size(array_distinct(lines)))[0]"""
     return rows.select(
         *docs.columns, "words", F.size("words").cast("long").alias("n_words"),

@@ -66,9 +66,9 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _resource(url: Column) -> Column:
-    """What identifies a URL's resource: neither scheme, fragment nor a closing slash matter."""
+    """What identifies a URL's resource: neither scheme, fragment nor a closing slash matter.  Null without a host."""
     rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
-    return F.concat(url_host(url), F.regexp_replace(rest, "/$", ""))
+    return F.when(url_host(url) != "", F.concat(url_host(url), F.regexp_replace(rest, "/$", "")))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
@@ -92,7 +92,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     Reads ``page_id``, ``url`` and ``html``.  Returns one row a page with
     ``host``, ``path``, the ``rule`` that fits (else null), the ``verdict``
     (``allow`` or ``block``) and ``aliases``, whether the verdict came from
-    the page's aliases.  A null URL has an empty host and path and is allowed.
+    the page's aliases.  A null URL has an empty host and path and is allowed;
+    URLs without a host name no resource and have no aliases.
     Pages that share a URL share its verdict.
     """
     allowed = [r.name for r in rules if r.allow]

@@ -226,3 +226,28 @@ def test_neighbours_of_few_vectors_are_exact(spark):
         near = np.round(unit @ unit[q], 12)
         near[q] = -9
         assert [r.vec_id for r in got if r.query_id == q] == np.lexsort((np.arange(300), -near))[:5].tolist()
+
+
+def test_ties_beyond_the_nearest_few_go_to_smaller_ids(spark):
+    rng = np.random.default_rng(3)
+    # Sixty made-up vectors in one direction, the longest first, and some far too small to square.
+    same = rng.standard_normal(8)
+    rows = [(i, (same * 2.0 ** (60 - i)).tolist()) for i in range(60)] + [(70 + i, (rng.standard_normal(8) * 1e-200).tolist()) for i in range(9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id").isin(50, 70), share=1.0).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found[:5]] == [0, 1, 2, 3, 4]
+    assert len(found) == 10 and all(abs(r.score) <= 1 + 1e-12 for r in found)
+
+
+def test_lines_of_form_feeds_hold_no_word(spark):
+    rows = [(1, "ff\nff\nf"), (2, "\f\n\f\n\x0b \f"), (3, "a\f\na\f")]
+    found = quality.with_statistics(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_dup_lines for r in found} == {1: 1, 2: 0, 3: 1}
+
+
+def test_urls_without_a_host_have_no_aliases(spark):
+    link = '<link rel="canonical" href="http://a.com/de/x">'
+    pages = spark.createDataFrame([(1, "about:blank", link), (2, "mailto:x", ""), (3, None, link), (4, "http:///y", link), (5, "http://b.net/", link)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert got == {1: "allow", 2: "allow", 3: "allow", 4: "allow", 5: "block"}
