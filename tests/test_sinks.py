@@ -63,6 +63,14 @@ def test_export_csv_round_trip(spark):
     assert back.filter(F.col("generation_mw").isNull()).count() == 1
 
 
+def test_exported_texts_come_back_as_they_were(spark):
+    # Made-up texts that other CSV settings would split, trim or lose.
+    texts = ["two\nlines", "\r\nwindows", "\\N", "\\\\N", "\\", None, "", " blanks ", 'a "quoted" one', 'back\\"slash', "a,b;c", "\r"]
+    df = spark.createDataFrame([(i % 2, i, t) for i, t in enumerate(texts)], "part int, i int, t string")
+    back = export_csv(df, tempfile.mkdtemp(prefix="csv-") + "/out", ["part"])
+    assert [r.t for r in back.orderBy("i").collect()] == texts
+
+
 def test_query_parameters_are_bound_not_spliced(spark, sf_small):
     from gridframe.plans import generation as gen
     # A made-up hostile zone name: bound as a value it matches nothing.
