@@ -61,6 +61,27 @@ def landed_files(spark: SparkSession, folder: str, glob: str | None = None) -> D
     return df.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
+SERIES_END = "</TimeSeries>"
+
+
+def landed_series(spark: SparkSession, folder: str, glob: str = "*.xml") -> DataFrame:
+    """Scan a landing folder of market documents series by series, so that several tasks share a large document.
+
+    Returns ``path``, ``modification_time``, ``content`` and ``series_at``.
+    ``content`` is what a document holds up to the end of a series (the last
+    row of a document: what follows its last series), ``series_at`` grows
+    from row to row of a document.  The market document jobs take these rows
+    in place of whole files.  Spark's file scans skip empty files.
+    """
+    parts = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .option("lineSep", SERIES_END).text(folder))
+    # A block's rows are read in order by one task.
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    return parts.select(relative_path(F.col("_metadata.file_path"), folder).alias("path"),
+                        F.col("_metadata.file_modification_time").alias("modification_time"),
+                        F.col("value").alias("content"), place.alias("series_at"))
+
+
 def relative_path(path: Column, folder: str) -> Column:
     """The part of a file URI after the landing ``folder`` (matched as plain text)."""
     marker = "/" + folder.strip("/") + "/"

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from gridframe.functions import point_time, resolution_label, resolution_minutes, to_instant
 from gridframe.operators.series import latest_per_key
-from gridframe.sources.landed import NO_DATA_ROOT, Parsed, landing_order, path_part, root_tag, text_of, under
+from gridframe.sources.landed import NO_DATA_ROOT, SERIES_END, Parsed, landing_order, path_part, root_tag, text_of, under
 
 S = T.StringType()
 
@@ -65,7 +65,12 @@ def parse_documents(files: DataFrame, schema: T.StructType, roots: Sequence[str]
     or ``bad_point`` (with ``value_field``, any point lacking a numeric
     position or value, or any period without a start or resolution, loses
     the whole file).
+
+    Rows of :func:`gridframe.sources.landed.landed_series` give one row per
+    series, with its place in ``series_at``.
     """
+    if "series_at" in files.columns:
+        return _parse_series(files, schema, roots, types, value_field)
     text = text_of("content")
     doc = F.from_xml(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = files.select("path", "modification_time", text.alias("_text"), doc.alias("doc"))
@@ -82,8 +87,39 @@ def parse_documents(files: DataFrame, schema: T.StructType, roots: Sequence[str]
     return parsed.select("path", "modification_time", d["type"].alias("doc_type"), "doc", reason.alias("reason"))
 
 
+def _parse_series(parts: DataFrame, schema: T.StructType, roots: Sequence[str], types: Sequence[str],
+                  value_field: str | None) -> DataFrame:
+    """As ``parse_documents``, for documents that come in parts.
+
+    What stands around the series of a document is a small document of its own,
+    which tells root, type and whether the end is missing.
+    """
+    element = T.StructType([*schema["TimeSeries"].dataType.elementType.fields, T.StructField("_corrupt_record", S)])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    cut = parts.select("path", "modification_time", "series_at", text_of("content").alias("_text")).withColumn(
+        "_at", F.instr("_text", "<TimeSeries")).select(
+        "path", "modification_time", "series_at",
+        F.when(F.col("_at") > 0, F.expr("substring(_text, 1, _at - 1)")).otherwise(F.col("_text")).alias("around"),
+        F.when(F.col("_at") > 0, F.from_xml(F.concat(F.expr("substring(_text, _at)"), F.lit(SERIES_END)), element, options)).alias("s"))
+    broken = F.col("s._corrupt_record").isNotNull()
+    bad = _any(F.col("s.Period"), _bad_period(value_field)) if value_field is not None else F.lit(False)
+    ends = cut.groupBy("path").agg(
+        F.min_by("around", "series_at").alias("head"), F.max_by("around", "series_at").alias("tail"), F.count(F.lit(1)).alias("parts"),
+        F.bool_or(broken).alias("broken"), F.bool_or(bad).alias("bad"))
+    frame = parse_documents(
+        ends.select("path", F.lit(None).cast("timestamp").alias("modification_time"),
+                    F.when(F.col("parts") > 1, F.concat("head", "tail")).otherwise(F.col("head")).alias("content")),
+        T.StructType([f for f in schema.fields if f.name != "TimeSeries"]), roots, types, None).drop("doc", "modification_time")
+    reason = (F.when(F.col("reason").isin("empty", "malformed_xml"), F.col("reason")).when(F.col("broken"), F.lit("malformed_xml"))
+              .when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("bad"), F.lit("bad_point")))
+    fates = frame.join(ends.select("path", "broken", "bad"), "path").select("path", "doc_type", reason.alias("reason"))
+    series = F.when(F.col("s").isNotNull(), F.array(F.col("s").dropFields("_corrupt_record"))).alias("TimeSeries")
+    return cut.join(fates, "path").select("path", "modification_time", "doc_type", F.struct(series).alias("doc"), "reason", "series_at")
+
+
 def _rejects(docs: DataFrame) -> DataFrame:
-    return docs.filter(F.col("reason").isNotNull()).select("path", "reason")
+    rejected = docs.filter(F.col("reason").isNotNull()).select("path", "reason")
+    return rejected.distinct() if "series_at" in docs.columns else rejected
 
 
 def explode_points(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -95,7 +131,8 @@ def explode_points(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     (position - 1); only listed positions give rows and gaps stay gaps.
     """
     base = ["path", "modification_time", "doc_type", *keep]
-    s = docs.filter(F.col("reason").isNull()).select(*base, F.posexplode("doc.TimeSeries").alias("s_i", "s"))
+    place = [F.col("series_at").alias("s_i")] if "series_at" in docs.columns else []
+    s = docs.filter(F.col("reason").isNull()).select(*base, *place, F.posexplode("doc.TimeSeries").alias("_i" if place else "s_i", "s"))
     p = s.select(*base, "s_i", "s", F.posexplode("s.Period").alias("p_i", "p"))
     q = p.select(*base, "s_i", "s", "p_i", "p", F.posexplode("p.Point").alias("q_i", "q"))
     start = to_instant(F.col("p.timeInterval.start"))
@@ -265,7 +302,10 @@ def generation_by_unit(files: DataFrame) -> tuple[Parsed, DataFrame]:
     name.  A period needs a start and a resolution; a point a position and
     a numeric quantity.  Returns the parsed rows and rejected files, and a
     table of skipped series ``(path, series_index, reason)``.
+    Skipped series are told by their number, so whole files are needed.
     """
+    if "series_at" in files.columns:
+        raise ValueError("generation per unit reads whole files")
     docs = parse_documents(under(files, "entsoe/generation_by_unit/"),
                            document_schema(UNIT_SERIES, psr=True, resources=True),
                            ["GL_MarketDocument"], ["A73"], value_field=None)
