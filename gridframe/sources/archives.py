@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -40,32 +42,74 @@ def zip_readable(content: pd.Series) -> pd.Series:
     return content.map(lambda b: None if b is None else _open(b) is not None)
 
 
-def _expand(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.DataFrame]:
+UNREADABLE = "unreadable_archive"
+_SLICE_SCHEMA = T.StructType([*MEMBER_SCHEMA.fields, T.StructField("deflated", T.BooleanType()),
+                              T.StructField("checksum", T.LongType())])
+# Length of a member's own header before its name and extra field, whose lengths end it.
+_HEADER_BYTES = 30
+
+
+def _slices(data: bytes, archive: zipfile.ZipFile, with_content: bool) -> Iterator[tuple]:
+    """Each member as it is stored, so that an archive is cut up without unpacking it."""
+    for i, info in enumerate(archive.infolist()):
+        stored, deflated = None, False
+        if with_content and info.compress_type in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED) and not info.flag_bits & 1:
+            name, extra = struct.unpack("<HH", data[info.header_offset + _HEADER_BYTES - 4:info.header_offset + _HEADER_BYTES])
+            start = info.header_offset + _HEADER_BYTES + name + extra
+            stored, deflated = data[start:start + info.compress_size], info.compress_type == zipfile.ZIP_DEFLATED
+        elif with_content:
+            # Other compressions are rare, and unpacked on the spot.
+            stored = archive.read(info)
+        yield i, info.filename, int(info.file_size), stored, None, deflated, info.CRC
+
+
+def _cut(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.DataFrame]:
+    names = [f.name for f in _SLICE_SCHEMA.fields]
+    for batch in batches:
+        for path, landing, data in zip(batch["path"], batch["modification_time"], batch["content"], strict=True):
+            archive, out = _open(data), []
+            try:
+                if archive is None:
+                    raise zipfile.BadZipFile
+                for member in _slices(bytes(data), archive, with_content):
+                    out.append((path, landing, *member))
+            except (zipfile.BadZipFile, ValueError, OSError, EOFError, RuntimeError, NotImplementedError, struct.error):
+                out.append((path, landing, None, None, None, None, UNREADABLE, None, None))
+            yield pd.DataFrame(out, columns=names)
+
+
+def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [f.name for f in MEMBER_SCHEMA.fields]
     for batch in batches:
         out = []
-        for path, mtime, data in zip(batch["path"], batch["modification_time"], batch["content"]):
-            z = _open(data)
-            if z is None:
-                out.append((path, mtime, None, None, None, None, "unreadable_archive"))
+        for row in batch.itertuples(index=False):
+            member = (row.path, row.modification_time, row.member_index, row.member, row.size)
+            if row.error is not None:
+                out.append((row.path, row.modification_time, None, None, None, None, row.error))
                 continue
             try:
-                for i, info in enumerate(z.infolist()):
-                    body = z.read(info) if with_content else None
-                    out.append((path, mtime, i, info.filename, int(info.file_size), body, None))
-            except (zipfile.BadZipFile, ValueError, OSError, EOFError, RuntimeError):
-                out.append((path, mtime, None, None, None, None, "unreadable_archive"))
-        yield pd.DataFrame(out, columns=[f.name for f in MEMBER_SCHEMA.fields])
+                content = zlib.decompress(row.content, -zlib.MAX_WBITS) if row.deflated else bytes(row.content)
+            except zlib.error:
+                content = None
+            if content is None or zlib.crc32(content) != row.checksum:
+                out.append((row.path, row.modification_time, None, None, None, None, UNREADABLE))
+            else:
+                out.append((*member, content, None))
+        yield pd.DataFrame(out, columns=names).astype({"member_index": "Int32", "size": "Int64"})
 
 
 def archive_members(files: DataFrame, with_content: bool = True) -> DataFrame:
-    """One row per member of every archive, plus one error row per unreadable archive.
+    """One row per member of every archive, plus an error row for an archive or member that can't be read.
 
-    Runs as ``mapInPandas``: each task opens its own archives in memory, so
-    an archive must fit in one task.  Callers that fan the members out to
-    further parsing should repartition afterwards.
+    An archive is cut into its members as they are stored, which costs little
+    more than reading it.  The members are then dealt out, and unpacked by as
+    many tasks as there are, so a large archive isn't left to one of them.
     """
-    return files.select("path", "modification_time", "content").mapInPandas(
-        lambda it: _expand(it, with_content), MEMBER_SCHEMA)
+    slices = files.select("path", "modification_time", "content").mapInPandas(
+        lambda batches: _cut(batches, with_content), _SLICE_SCHEMA)
+    if not with_content:
+        return slices.select(*[f.name for f in MEMBER_SCHEMA.fields])
+    return slices.repartition("path", "member_index").mapInPandas(_unpack, MEMBER_SCHEMA)
 
 
 def expand_archives(files: DataFrame, first_only: bool = False):
