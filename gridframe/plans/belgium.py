@@ -165,25 +165,6 @@ GROUP BY 1, 2
 PIVOT_FUELS_REALTIME_SQL = _pivot_sql("be_generation", "generatedpower")
 PIVOT_FUELS_DAY_AHEAD_SQL = _pivot_sql("be_generation_da", "dayaheadgenerationschedule")
 
-ALIGN_GENERATION_SQL = f"""
-WITH rt AS (SELECT psr_type, for_date, total_generation FROM ({PIVOT_FUELS_REALTIME_SQL})),
-da AS (SELECT psr_type, for_date, total_generation FROM ({PIVOT_FUELS_DAY_AHEAD_SQL})),
-w AS ({STACK_WIND_SQL}),
-s AS (SELECT 'B16' AS psr_type, for_date, generation FROM ({SOLAR_NATIONAL_SQL})),
-j1 AS (
-  SELECT coalesce(rt.psr_type, da.psr_type) AS psr_type, coalesce(rt.for_date, da.for_date) AS for_date,
-         rt.total_generation AS elia_rt_generation, da.total_generation AS elia_da_generation
-  FROM rt FULL OUTER JOIN da ON rt.psr_type = da.psr_type AND rt.for_date = da.for_date
-), j2 AS (
-  SELECT coalesce(j1.psr_type, w.psr_type) AS psr_type, coalesce(j1.for_date, w.for_date) AS for_date,
-         elia_rt_generation, elia_da_generation, w.generation AS elia_rt_wind
-  FROM j1 FULL OUTER JOIN w ON j1.psr_type = w.psr_type AND j1.for_date = w.for_date
-)
-SELECT coalesce(j2.psr_type, s.psr_type) AS psr_type, coalesce(j2.for_date, s.for_date) AS for_date,
-       elia_rt_generation, elia_da_generation, elia_rt_wind, s.generation AS elia_rt_solar
-FROM j2 FULL OUTER JOIN s ON j2.psr_type = s.psr_type AND j2.for_date = s.for_date
-"""
-
 DUPLICATE_REPORT_SQL = """
 SELECT datetime AT TIME ZONE 'UTC' AS datetime, fuelcode, resolutioncode, generatedpower, totalgeneratedpower, copies
 FROM (SELECT *, count(*) OVER (PARTITION BY datetime, fuelcode, resolutioncode) AS copies FROM be_generation)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +24,17 @@ def check_keys(df: DataFrame, name: str, key: str) -> DataFrame:
 
 
 def load_code_lists(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
-                    strict: bool = False) -> DataFrame:
+                    strict: bool = False, lists: Sequence[tuple[str, str]] = CODE_LISTS) -> DataFrame:
     """Check each code list's key and replace the stored list whole when it is valid.
 
-    Column names are normalised first.  An invalid list is never written;
-    with ``strict`` it raises instead.  The result has one row per list.
+    ``lists`` names the tables and their key columns; lists of document types,
+    business types or statuses load in the same way.  Column names are
+    normalised first.  An invalid list is never written; with ``strict`` it
+    raises instead.  The result has one row per list.
     """
     wh = warehouse or Warehouse.for_run(spark)
     reports = []
-    for name, key in CODE_LISTS:
+    for name, key in lists:
         df = normalize_columns(read_table(spark, root, name))
         report = check_keys(df, name, key).collect()[0]
         valid = report["_non_null"] == report["rows"] and report["distinct_keys"] == report["rows"]

@@ -27,8 +27,10 @@ def align_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _zone_demand(spark: SparkSession, root: str, zone: str) -> DataFrame:
-    areas = read_table(spark, root, "areas", ["code", "name"])
-    return bal.demand_by_zone(zone_load(spark, root), areas).filter(F.col("bidding_zone") == zone)
+    areas = read_table(spark, root, "areas", ["code", "name"]).filter(F.col("name") == zone)
+    # A zone has a code or two, and they tell which documents need parsing.
+    codes = [r.code for r in areas.select("code").distinct().collect()]
+    return bal.demand_by_zone(zone_load(spark, root, codes), areas)
 
 
 def reconcile_demand(spark: SparkSession, root: str, zone: str = "BE", fill_gaps: bool = False) -> DataFrame:

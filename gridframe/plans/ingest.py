@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,9 +154,16 @@ def ingest_zone_load(spark: SparkSession, root: str, warehouse: Warehouse | None
         return wh.upsert(parsed.rows, ZONE_LOAD)
 
 
-def zone_load(spark: SparkSession, root: str) -> DataFrame:
-    """Zone load as a first load of the landed A65 documents stores it, as one lazy plan."""
-    return mx.zone_load(landed(spark, root)).rows
+def zone_load(spark: SparkSession, root: str, zones: Sequence[str] | None = None) -> DataFrame:
+    """Zone load as a first load of the landed A65 documents stores it, as one lazy plan.
+
+    With ``zones`` (area codes), only documents that mention one of them are
+    parsed; those may hold rows of other zones too.
+    """
+    files = landed(spark, root)
+    if zones is not None:
+        files = files.where(F.col("content").cast("string").rlike("|".join(map(re.escape, zones))) if zones else F.lit(False))
+    return mx.zone_load(files).rows
 
 
 def demand_by_zone(spark: SparkSession, root: str) -> DataFrame:

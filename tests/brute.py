@@ -545,3 +545,41 @@ def reconciled_generation(net: list[tuple], aligned: list[tuple], order: dict, f
         source = next((s for s in order.get(psr, ()) if named[s] is not None), order[psr][-1] if psr in order else None)
         out.append(("BE", psr, t, *values, named.get(source), source))
     return out
+
+
+ALIGNED_COLUMNS = ["psr_type", "for_date", "elia_rt_generation", "elia_da_generation", "elia_rt_wind", "elia_rt_solar"]
+
+
+def stored(root: str, table: str, *columns: str) -> list[tuple]:
+    """Rows of a stored table, with times as plain UTC values."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    rows = con.execute(f"SELECT {', '.join(columns)} FROM read_parquet('{root}/{table}.parquet')").fetchall()
+    return [tuple(v.astimezone(UTC).replace(tzinfo=None) if isinstance(v, dt.datetime) and v.tzinfo else v for v in r)
+            for r in rows]
+
+
+def _add(sums: dict, key, value) -> None:
+    """Add a value to a key's sum, which stays None until there is one."""
+    known = sums.setdefault(key, None)
+    if value is not None:
+        sums[key] = value + (known or 0.0)
+
+
+def aligned_generation(root: str) -> list[tuple]:
+    types = dict(stored(root, "local_fuel_map", "elia_fuel_code", "psr_type"))
+    sources: list[dict] = [{}, {}, {}, {}]
+    for place, (table, value) in enumerate((("be_generation", "generatedpower"),
+                                            ("be_generation_da", "dayaheadgenerationschedule"))):
+        for at, fuel, power, step in stored(root, table, "datetime", "fuelcode", value, "resolutioncode"):
+            if step == "PT15M" and types.get(fuel):
+                _add(sources[place], (types[fuel], at), power)
+    for at, where, power, step in stored(root, "be_wind", "datetime", "offshoreonshore", "measured", "resolutioncode"):
+        if step == "PT15M":
+            for psr_type, kind in (("B18", "Offshore"), ("B19", "Onshore")):
+                _add(sources[2], (psr_type, at), power if where == kind else None)
+    for at, region, power, step in stored(root, "be_solar", "datetime", "region", "measured", "resolutioncode"):
+        if step == "PT15M" and region == "Belgium":
+            sources[3].setdefault(("B16", at), []).append(power)
+    return [(*key, *(s.get(key) for s in sources[:3]), solar)
+            for key in {key for s in sources for key in s} for solar in sources[3].get(key, [None])]

@@ -25,7 +25,6 @@ CASES = [
     (be, "map_fuel_codes", be.MAP_FUEL_CODES_SQL),
     (be, "pivot_fuels_realtime", be.PIVOT_FUELS_REALTIME_SQL),
     (be, "pivot_fuels_day_ahead", be.PIVOT_FUELS_DAY_AHEAD_SQL),
-    (be, "align_generation", be.ALIGN_GENERATION_SQL),
     (be, "duplicate_report", be.DUPLICATE_REPORT_SQL),
 ]
 
@@ -45,6 +44,13 @@ def test_model_matches_sql_on_odd_tables(spark, sf_odd, module, name, sql):
     assert_same_rows(getattr(module, name)(spark, sf_odd), duckdb_result(sf_odd, sql))
 
 
+@pytest.mark.parametrize("scale", ["sf_mid", "sf_odd"])
+def test_aligned_generation_puts_four_sources_side_by_side(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    want = pd.DataFrame(brute.aligned_generation(root), columns=brute.ALIGNED_COLUMNS, dtype=object)
+    assert_same_rows(be.align_generation(spark, root), want)
+
+
 @pytest.mark.parametrize("scale", ["sf_mid", "sf_odd"])
 def test_reconciled_generation_takes_the_first_source(spark, request, scale):
     root = request.getfixturevalue(scale)
