@@ -33,8 +33,11 @@ RANKING_PARTS = 64
 # Three ids fit into 64 bits.  Phrases with other words are counted by their words' hashes.
 ID_BITS = 21
 # Distinct runs that a task gathers before it hands on its filter, and runs that fall to one range.
-FILTER_RUNS = 1 << 22
-RANGE_RUNS = 1 << 21
+FILTER_RUNS = 1 << 21
+RANGE_RUNS = 1 << 20
+
+# Bytes of text that are cut into words at once.
+SLICE_BYTES = 1 << 19
 
 _U = np.uint64
 _BREAKS = np.zeros(256, bool)
@@ -121,7 +124,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = pa.concat_tables(gathered).group_by(["hash", "lang"]).aggregate([("count", "sum"), ("word", "min")])
         return sums.select(["hash", "lang", "word_min", "count_sum"]).rename_columns(["hash", "lang", "word", "count"])
 
-    for batch in slices(batches, 0):
+    for batch in slices(batches, 0, SLICE_BYTES):
         words = read_words(batch)
         if not len(words.hashes):
             continue
@@ -132,7 +135,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered += [table, pa.table({
             "hash": pa.nulls(len(total), pa.int64()), "lang": total["lang"],
             "word": pa.nulls(len(total), pa.large_string()), "count": total["count_sum"]})]
-        if sum(map(len, gathered)) > FILTER_RUNS // 4:
+        if sum(map(len, gathered)) > FILTER_RUNS // 8:
             yield from merged().cast(_WORD_TYPES).to_batches(max_chunksize=100_000)
             gathered = []
     if gathered:
@@ -226,7 +229,7 @@ def _listed_runs(docs: DataFrame, listed, range_bits: int) -> DataFrame:
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = QuotientFilter()
-        for batch in slices(batches, 0):
+        for batch in slices(batches, 0, SLICE_BYTES):
             words = read_words(batch)
             ids = _ids(listed.value, words.hashes)
             for length, at in _runs(words):
@@ -267,7 +270,7 @@ def _other_runs(docs: DataFrame, listed) -> DataFrame:
     """Runs with a word that isn't listed, as rows that Spark adds up."""
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
+        for batch in slices(batches, 0, SLICE_BYTES):
             words = read_words(batch)
             ids = _ids(listed.value, words.hashes)
             for length, at in _runs(words):
