@@ -61,6 +61,20 @@ def test_sources_stay_within_one_block_of_their_exact_share(spark):
         assert abs(done["hot"] - place / 3) < mixing.BLOCK_ROWS
 
 
+def test_forty_thousand_sources_stay_within_one_block(spark):
+    rows = {f"s{i}": 2 for i in range(40_000)} | {"hot": 80_000}
+    order, done = order_of_sources(spark, rows, {s: 0.5 if s == "hot" else 0.5 / 40_000 for s in rows}), Counter()
+    for place, source in enumerate(order, 1):
+        done[source] += 1
+        assert abs(done["hot"] - place / 2) < mixing.BLOCK_ROWS
+        assert abs(done[source] - place / 80_000) < mixing.BLOCK_ROWS or source == "hot"
+
+
+def test_vanishing_weights_come_last(spark):
+    order = order_of_sources(spark, {"a": 30, "b": 30, "c": 5}, {"a": 1.0, "b": 1.0, "c": 1e-300})
+    assert set(order[-4:]) == {"c"} and abs(order[:30].count("a") - 15) <= 1
+
+
 def test_small_sources_keep_their_share_while_they_last(spark):
     order = order_of_sources(spark, {"large": 60_000, "small": 1000}, {"large": 1.0, "small": 1.0})
     assert abs(order[:2000].count("small") - 1000) <= 1
