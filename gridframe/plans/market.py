@@ -1,4 +1,4 @@
-"""Market summaries: scheduled positions, the Belgian balance, what fuels earn, clearing prices and border use."""
+"""Market summaries: scheduled positions, the Belgian balance, what fuels earn, clearing prices, border use and congestion rent."""
 
 from __future__ import annotations
 
@@ -80,3 +80,29 @@ def border_utilization(spark: SparkSession, root: str, warehouse: Warehouse | No
     wh = warehouse or Warehouse.for_run(spark)
     stored = ingest.load_exchanges(spark, root, wh, publications(spark, root), CAPACITY_FEEDS)
     return directed_utilization(stored, read_table(spark, root, "areas", ["code", "name"]))
+
+
+def rent_of_schedules(schedules: DataFrame, prices: DataFrame) -> DataFrame:
+    """Monthly worth of the price differences that scheduled exchanges bridge, per border direction.
+
+    ``schedules`` are hourly net exchanges, of which the positive ones count;
+    ``prices`` are hourly prices in euros by zone name.  Hours in which power is
+    scheduled towards the cheaper zone lower the rent.  The zones of one hour
+    form one small map, so both ends get their prices in one join.
+    """
+    by_hour = (prices.where("currency = 'EUR' and bidding_zone is not null").groupBy("for_date", "bidding_zone")
+               .agg(F.avg("price").alias("price")).where("price is not null")
+               .groupBy("for_date").agg(F.map_from_entries(F.collect_list(F.struct("bidding_zone", "price"))).alias("_prices")))
+    scheduled = schedules.where("value > 0 and bidding_zone_from is not null and bidding_zone_to is not null")
+    gain = F.try_element_at("_prices", F.col("bidding_zone_to")) - F.try_element_at("_prices", F.col("bidding_zone_from"))
+    return (scheduled.join(by_hour, "for_date", "left").withColumn("_gain", gain)
+            .groupBy("bidding_zone_from", "bidding_zone_to", F.date_trunc("month", "for_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("scheduled_hours"), F.count("_gain").alias("priced_hours"),
+                 F.count_if(F.col("_gain") < 0).alias("adverse_hours"),
+                 F.sum(F.when(F.col("_gain").isNotNull(), F.col("value"))).alias("priced_mwh"),
+                 F.sum(F.col("value") * F.col("_gain")).alias("rent_eur")))
+
+
+def congestion_rent(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly congestion rent of the day-ahead schedules per border direction."""
+    return rent_of_schedules(exchanges.net_exchanges_da_comex(spark, root), ingest.hourly_prices(spark, root))
