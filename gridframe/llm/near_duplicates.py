@@ -14,12 +14,12 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridframe.llm.common import checkpointed, documents
 from gridframe.llm.components import connected_components
-from gridframe.llm.partenum import signatures
+from gridframe.llm.partenum import SPARE_BITS, signatures
 from gridframe.llm.shingles import ShingleSets, mix, shingle_sets, slices
 
 # Shingles that one task compares; larger groups are cut into chunks of this size, and every two chunks meet once.
@@ -58,11 +58,29 @@ def _sign(width: int, percent: int):
             first = np.array([i for i in first if numbers[i] not in seen], np.int64)
             seen.update(numbers[first].tolist())
             sets, numbers = sets.take(first), numbers[first]
-            row, signature = signatures(sets, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(numbers[row])], ["signature", "number"])
+            row, signature, spare = signatures(sets, percent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(signature.view(np.int64)), pa.array(numbers[row]), pa.array(spare)], ["signature", "number", "spare"])
     return run
 
 
+def _telling(signed: DataFrame) -> DataFrame:
+    """``signature`` and ``number`` without signatures of a single set, and without the commonest ones of each set.
+
+    Texts that share a passage, but little else, share signatures that many
+    texts hold.  A set leaves out as many of these as it can spare, so such
+    passages do not chain most of a corpus into one group.
+    """
+    holders = Window.partitionBy("signature")
+    shared = signed.select(
+        "*", F.count("*").over(holders).alias("holders"), F.min("number").over(holders).alias("first"),
+        F.max("number").over(holders).alias("last")).where("first < last")
+    # Several tasks may have sent the same set, so equal rows count once.
+    commonest = Window.partitionBy("number", "spare").orderBy(F.desc("holders"), "signature")
+    return shared.withColumn("place", F.dense_rank().over(commonest)).where(
+        F.col("place") > F.col("spare").bitwiseAND(F.lit((1 << SPARE_BITS) - 1))).select("signature", "number")
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by signature and set: each set with the first one that has the same signature."""
     last, hub = None, None
@@ -186,8 +204,8 @@ def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     key = dict(texts.dtypes)["doc_id"]
     known = checkpointed(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         _describe(width), f"doc_id {key}, text_hash long, n_shingles long, number long"))
-    signed = texts.select("text").mapInArrow(_sign(width, percent), "signature long, number long")
-    shared = signed.repartition("signature").sortWithinPartitions("signature", "number").mapInArrow(
+    signed = texts.select("text").mapInArrow(_sign(width, percent), "signature long, number long, spare long")
+    shared = _telling(signed).repartition("signature").sortWithinPartitions("signature", "number").mapInArrow(
         _meet, "one long, other long")
     groups = checkpointed(connected_components(shared, "one", "other").withColumnsRenamed(
         {"node": "number", "component": "group"}))

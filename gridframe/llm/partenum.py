@@ -2,16 +2,17 @@
 
 Sets are put into bands by size.  Within a band, sets whose Jaccard similarity
 reaches the threshold differ in at most ``k`` elements.  The domain of hashes is
-cut into ``groups`` ranges, each into ``parts`` smaller ones.  At most ``k``
-differences cannot spoil every group, so in some group at most ``spoiled`` parts
-differ, and the two sets agree on one of the enumerated subsets of ``parts -
-spoiled`` parts.  Each subset gives one signature: a hash of the elements that
-fall into it.
+cut into more than ``k`` groups, and each gives one signature: a hash of the
+elements that fall into it.  A difference spoils one group, so similar sets
+share the signatures of all others.
+
+As there are more groups than differences, two similar sets share several
+signatures.  Each set may therefore do without some of those that most sets
+hold, and still meets every set similar to it.
 """
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 from functools import cache
 from math import ceil
@@ -20,6 +21,10 @@ import numpy as np
 
 from gridframe.llm.shingles import ShingleSets, mix
 
+# Groups beyond those that ``k`` differences can spoil, as a share of ``k``.
+MORE_GROUPS = 0.3
+# A band's number stands above so many bits.
+SPARE_BITS = 32
 _U = np.uint64
 
 
@@ -32,13 +37,6 @@ class Band:
     high: int
     k: int
     groups: int
-    parts: int
-    spoiled: int
-
-    @property
-    def agreeing(self) -> int:
-        """Signatures that two similar sets share at least."""
-        return self.groups - self.k // (self.spoiled + 1)
 
 
 @cache
@@ -55,51 +53,45 @@ def bands(percent: int, largest: int) -> tuple[Band, ...]:
         for _ in range(2):
             high = max(high, high * 100 // percent)
         k = 2 * high * (100 - percent) // (100 + percent)
-        # Short sets have few elements a part, so there subsets of two parts in three are enumerated.
-        parts, spoiled = (3, 1) if 0 < k <= 60 else (1, 0)
-        groups = k // (spoiled + 1) + 1 + (ceil(0.1 * k) + 1 if k else 0)
-        out.append(Band(len(out), low, high, k, groups, parts, spoiled))
+        groups = k + 1 + (ceil(MORE_GROUPS * k) + 1 if k else 0)
+        out.append(Band(len(out), low, high, k, groups))
         low = high + 1
     return tuple(out)
 
 
-def _band_signatures(sets: ShingleSets, rows: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of some of the sets within one band: (row, signature)."""
+def _band_signatures(sets: ShingleSets, rows: np.ndarray, band: Band, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of some of the sets within one band: (row, signature, spare)."""
     sizes = sets.sizes[rows]
     at = np.repeat(sets.offsets[rows] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
     values = sets.values[at]
-    cells = band.groups * band.parts
-    cell = ((values >> _U(32)) * _U(cells) >> _U(32)).astype(np.int64) + np.repeat(np.arange(len(rows)), sizes) * cells
+    cell = ((values >> _U(32)) * _U(band.groups) >> _U(32)).astype(np.int64) + np.repeat(np.arange(len(rows)), sizes) * band.groups
     starts = np.flatnonzero(np.diff(cell, prepend=-1))
-    sums = np.zeros(len(rows) * cells, _U)
+    sums = np.zeros(len(rows) * band.groups, _U)
     sums[cell[starts]] = np.add.reduceat(mix(values ^ _U(0xA0761D6478BD642F)), starts)
-    sums = sums.reshape(len(rows), band.groups, band.parts)
-    out_rows, out = [], []
-    empty, held = np.zeros(len(rows), np.int64), []
-    for number, kept in enumerate(itertools.combinations(range(band.parts), band.parts - band.spoiled)):
-        weights = mix(np.array([band.number * 64 + number], _U))
-        total = np.zeros((len(rows), band.groups), _U)
-        for part in kept:
-            total += mix(sums[:, :, part] + _U(part + 1)) * (sums[:, :, part] != 0)
-        tag = mix(weights + np.arange(band.groups, dtype=_U) * _U(0x9FB21C651E98DF25))
-        nothing = total == 0
-        empty += nothing.sum(axis=1)
-        held.append((mix(total ^ tag), nothing))
-    # Agreeing on nothing is no evidence. It is left out unless so many subsets of a set are empty that it could
-    # be all that two similar sets share.
-    needed = empty >= band.agreeing
-    for signature, nothing in held:
-        row, column = np.nonzero(~nothing | needed[:, None])
-        out_rows.append(rows[row])
-        out.append(signature[row, column])
-    return np.concatenate(out_rows), np.concatenate(out)
-
-
-def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All signatures of all sets: (row, signature).  Empty sets have none."""
+    sums = sums.reshape(len(rows), band.groups)
+    tag = mix(mix(np.array([band.number], _U)) + np.arange(band.groups, dtype=_U) * _U(0x9FB21C651E98DF25))
+    nothing = sums == 0
+    empty = nothing.sum(axis=1)
+    # Agreeing on nothing is no evidence. It is left out unless so many groups of a set are empty that it could be
+    # all that two similar sets share.
+    needed = empty >= band.groups - band.k
+    # A set differs in fewer elements from its partners than the largest sets of the band do.
+    differing = (100 - percent) * (sizes + np.minimum(band.high, sizes * 100 // percent)) // (100 + percent)
+    spare = np.where(needed, 0, band.groups - np.minimum(band.k, differing) - 1 - empty)
+    row, column = np.nonzero(~nothing | needed[:, None])
+    return rows[row], mix(mix(sums) ^ tag)[row, column], (spare + (band.number << SPARE_BITS))[row]
+
+
+def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All signatures of all sets: (row, signature, band and spare).  Empty sets have none.
+
+    Of a set's signatures in one band, so many as the lowest ``SPARE_BITS`` bits
+    of the last number tell may be left out, if they are the last ones in an
+    order that all sets follow.  The bits above tell the band.
+    """
     sizes = sets.sizes
     if not len(sizes) or not sizes.max():
-        return np.zeros(0, np.int64), np.zeros(0, _U)
+        return np.zeros(0, np.int64), np.zeros(0, _U), np.zeros(0, np.int64)
     plan = bands(percent, int(sizes.max()) * 2)
     own = np.searchsorted([b.low for b in plan], sizes, "right") - 1
     out = []
@@ -107,5 +99,6 @@ def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]
         reach = (own == band.number) | ((own == band.number - 1) & (100 * sizes >= percent * band.low))
         rows = np.flatnonzero(reach & (sizes > 0))
         if len(rows):
-            out.append(_band_signatures(sets, rows, band))
-    return np.concatenate([r for r, _ in out]), np.concatenate([s for _, s in out])
+            out.append(_band_signatures(sets, rows, band, percent))
+    row, signature, spare = (np.concatenate(part) for part in zip(*out))
+    return row, signature, spare

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridframe.llm import mixing, near_duplicates, neighbours, packing, quality, repeated_text, sharding, toxicity, url_filter, warc
+from gridframe.llm.partenum import SPARE_BITS, signatures
+from gridframe.llm.shingles import ShingleSets
 from gridframe.llm.suffixes import deep_shallow_order
 
 WORDS = [f"w{i}x" for i in range(400)]
@@ -181,6 +183,39 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_a_shared_passage_does_not_join_documents_into_one_group(spark):
+    rng = random.Random(8)
+    passage = rng.choices(WORDS, k=80)
+    texts = [[*passage, *rng.choices(WORDS, k=120)] for _ in range(150)]
+    texts += [[*text[:199], "changed"] for text in texts[:20]]
+    docs = spark.createDataFrame([(" ".join(text),) for text in texts], "text string")
+    signed = docs.mapInArrow(near_duplicates._sign(4, 85), "signature long, number long, spare long")
+    holders = Counter(r.signature for r in near_duplicates._telling(signed).distinct().collect())
+    assert max(holders.values()) == 2
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_similar_sets_meet_without_their_spare_signatures(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for size in [1, 2, 3, 5, 8, 13, 30, 60, 150, 400, 1000] * 4:
+        one = rng.integers(0, 2**64, size, np.uint64)
+        # As many elements go as the similarity allows, or some go and others come.
+        gone = size * (100 - percent) // 100
+        swapped = size * (100 - percent) // (100 + percent)
+        sets += [one, one[gone:], np.append(one[swapped:], rng.integers(0, 2**64, swapped, np.uint64))]
+    sets = [np.unique(s) for s in sets]
+    row, signature, spare = signatures(ShingleSets(np.concatenate(sets), np.cumsum([0, *map(len, sets)])), percent)
+    held = Counter(signature.tolist())
+    kept = [set() for _ in sets]
+    for at in range(len(sets)):
+        for band in np.unique(spare[row == at]):
+            own = sorted(signature[(row == at) & (spare == band)].tolist(), key=lambda s: (-held[s], s))
+            kept[at].update(own[int(band) & ((1 << SPARE_BITS) - 1):])
+    for at in range(0, len(sets), 3):
+        assert kept[at] & kept[at + 1] and kept[at] & kept[at + 2]
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(4)
     a, b, c = (" ".join(rng.choices(WORDS, k=80)) for _ in range(3))
