@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridframe.sinks import TableSpec, Warehouse
+from gridframe.sinks import TableSpec, Warehouse, warehouse
 from gridframe.sinks.contracts import ColumnRule, enforce_contract
 from gridframe.sinks.export import export_csv
 from gridframe.sinks.warehouse import merge_latest
@@ -122,3 +122,13 @@ def test_appended_loads_keep_the_latest_landing(spark):
         stored = wh.upsert_latest(spark.createDataFrame([("a", v, landing)], spec.schema), spec)
         assert stored.count() == 1
     assert stored.first().v == 5 and wh.read(spec, keep_partitions=True).columns == spec.columns
+
+
+def test_stored_files_hold_no_more_rows_than_a_task_can_sort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "FILE_ROWS", 10)
+    spec = TableSpec("t", T.StructType([T.StructField("k", T.LongType())]), key=("k",), partitions=(("p", "k % 2"),))
+    wh = Warehouse(spark, str(tmp_path))
+    wh.replace(spark.range(0, 70, 1, 1).withColumnRenamed("id", "k"), spec)
+    stored = wh.upsert(spark.range(60, 90, 1, 1).withColumnRenamed("id", "k"), spec)
+    rows = stored.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in rows) == 90 and max(r["count"] for r in rows) <= 10
