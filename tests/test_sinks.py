@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridframe import session
 from gridframe.sinks import TableSpec, Warehouse, warehouse
 from gridframe.sinks.contracts import ColumnRule, enforce_contract
 from gridframe.sinks.export import export_csv
@@ -132,3 +133,16 @@ def test_stored_files_hold_no_more_rows_than_a_task_can_sort(spark, tmp_path, mo
     stored = wh.upsert(spark.range(60, 90, 1, 1).withColumnRenamed("id", "k"), spec)
     rows = stored.groupBy(F.input_file_name()).count().collect()
     assert sum(r["count"] for r in rows) == 90 and max(r["count"] for r in rows) <= 10
+
+
+def test_tasks_read_no_more_than_they_can_sort(spark):
+    before = {limit: spark.conf.get(limit) for limit in session.TASK_LIMITS}
+    try:
+        for given, wanted in (("128MB", session.TASK_BYTES), ("4m", 4 << 20), ("134217728b", session.TASK_BYTES), ("1000", 1000)):
+            for limit in session.TASK_LIMITS:
+                spark.conf.set(limit, given)
+            session.configure(spark)
+            assert {session.size_in_bytes(spark.conf.get(limit)) for limit in session.TASK_LIMITS} == {wanted}
+    finally:
+        for limit, value in before.items():
+            spark.conf.set(limit, value)
