@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridframe.llm.common import checkpointed, documents
+from gridframe.llm.common import checkpointed, documents, marked
 from gridframe.llm.components import connected_components
 from gridframe.llm.partenum import SPARE_BITS, signatures
 from gridframe.llm.shingles import ShingleSets, mix, shingle_sets, slices
@@ -26,6 +26,8 @@ from gridframe.llm.shingles import ShingleSets, mix, shingle_sets, slices
 CHUNK_SHINGLES = 6_000_000
 # Holders of a set's shingles that are counted at once.
 MET_AT_ONCE = 1 << 20
+# Shingles whose signatures one task sorts in memory; a set has about half as many signatures as shingles.
+SIGNED_SHINGLES = 4_000_000
 
 
 def set_numbers(sets: ShingleSets) -> np.ndarray:
@@ -204,7 +206,9 @@ def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     key = dict(texts.dtypes)["doc_id"]
     known = checkpointed(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         _describe(width), f"doc_id {key}, text_hash long, n_shingles long, number long"))
-    signed = texts.select("text").mapInArrow(_sign(width, percent), "signature long, number long, spare long")
+    parts = 1 + (known.agg(F.sum("n_shingles")).first()[0] or 0) // SIGNED_SHINGLES
+    signed = texts.select("text").mapInArrow(_sign(width, percent), "signature long, number long, spare long").repartition(
+        parts, "signature")
     shared = _telling(signed).repartition("signature").sortWithinPartitions("signature", "number").mapInArrow(
         _meet, "one long, other long")
     groups = checkpointed(connected_components(shared, "one", "other").withColumnsRenamed(
@@ -222,7 +226,8 @@ def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     alone = F.array(F.struct(F.pmod(F.xxhash64("group"), F.lit(bins)).alias("bin"), F.lit(-1).alias("low"), F.lit(-1).alias("high")))
     dealt = members.join(sizes, "group").select(
         "doc_id", "number", F.explode(F.when(large, others).otherwise(alone)).alias("task"))
-    first_rows = texts.where("text is not null").join(dealt, "doc_id")
+    named = marked(texts.where("text is not null"), [F.col("doc_id")], members, [F.col("doc_id")], "wanted")
+    first_rows = named.where("wanted").drop("wanted").join(dealt, "doc_id")
     links = first_rows.select("task.*", "number", "text").groupBy("bin", "low", "high").applyInArrow(
         _compare(width, percent), "one long, other long")
     linked = connected_components(links, "one", "other").withColumnsRenamed({"node": "number", "component": "class"})
@@ -262,12 +267,17 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     gone = rows.where("n > 0").join(heads, "class").where("row != head").select("row")
     repeated = rows.where("times > 1").select("row").join(gone, "row", "left_anti")
 
+    changed = checkpointed(gone.withColumn("repeated", F.lit(False)).unionByName(repeated.withColumn("repeated", F.lit(True))))
+    mark = "near_duplicate_mark"
+    seen = marked(docs, [F.col("doc_id"), F.xxhash64("text")], changed, [F.col("row.doc_id"), F.col("row.text_hash")], mark)
+
     def among(keys: DataFrame, how: str) -> DataFrame:
-        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["row.doc_id"]) & (
-            F.xxhash64(docs["text"]) == keys["row.text_hash"]), how)
+        looked_up = seen.where(mark).drop(mark)
+        return looked_up.join(keys, looked_up["doc_id"].eqNullSafe(keys["row.doc_id"]) & (
+            F.xxhash64(looked_up["text"]) == keys["row.text_hash"]), how)
 
-    return among(gone.unionByName(repeated), "left_anti").unionByName(
-        among(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return seen.where(~F.col(mark)).drop(mark).unionByName(among(changed, "left_anti")).unionByName(
+        among(changed.where("repeated"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def similar_corpus(spark: SparkSession, root: str) -> DataFrame:

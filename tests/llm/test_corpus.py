@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gridframe.llm import mixing, near_duplicates, neighbours, packing, quality, repeated_text, sharding, toxicity, url_filter, warc
+from gridframe.llm import common, mixing, near_duplicates, neighbours, packing, quality, repeated_text, sharding, toxicity, url_filter, warc
 from gridframe.llm.partenum import SPARE_BITS, signatures
 from gridframe.llm.shingles import ShingleSets
 from gridframe.llm.suffixes import deep_shallow_order
@@ -167,6 +167,29 @@ def test_repeated_strings_go_everywhere(spark):
     assert repeated_text.cut_texts(docs, length).columns == docs.columns
 
 
+def test_texts_without_copies_are_not_shuffled(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    # As on a large corpus, where the documents that go are too many to be sent to every task.
+    spark.conf.set(setting, "-1")
+    try:
+        words = F.concat_ws(" ", *(F.concat(F.lit(f"w{i}x"), F.least("id", F.lit(38))) for i in range(9)))
+        docs = spark.range(0, 40, 1, 4).select(F.col("id").alias("doc_id"), words.alias("text"))
+        kept = near_duplicates.one_of_each(docs).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r.doc_id: r.part for r in kept} == {i: i // 10 for i in range(39)}
+
+
+def test_marks_miss_no_row_with_a_partner(spark, monkeypatch):
+    monkeypatch.setattr(common, "MARK_BITS", 1 << 12)
+    rows = spark.range(2000).select(F.when(F.col("id") > 0, F.col("id")).alias("k"))
+    others = rows.where("k is null or k % 20 = 0").withColumnRenamed("k", "other")
+    found = common.marked(rows, [F.col("k")], others, [F.col("other")], "near").where("near").collect()
+    assert {r.k for r in found} >= {None, *range(20, 2000, 20)}
+    assert len(found) < 300
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     docs = sample_docs(spark)
     sets = {}
