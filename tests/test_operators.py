@@ -62,3 +62,12 @@ def test_resample_grains_and_local_calendar(spark):
     local = ser.resample(df, ["k"], "t", "v", ["day"], tz="Europe/Madrid")
     days = {r["period_start"] for r in local.collect()}
     assert dt.datetime(2024, 3, 30, 23, 0) in days
+
+
+def test_ordering_deals_out_more_ranges_as_a_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(ser, "SORTED_ROWS", 10)
+    rows = [(None if i % 13 == 0 else i * 7 % 50, i) for i in range(300)]
+    out = ser.order_series(spark.createDataFrame(rows, "k int, i int"), ["k", "i"])
+    assert [tuple(r) for r in out.collect()] == sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    parts = out.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 20 and max(r["count"] for r in parts) <= 20

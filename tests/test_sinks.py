@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridframe import session
+from gridframe.operators import series
 from gridframe.sinks import TableSpec, Warehouse, warehouse
 from gridframe.sinks.contracts import ColumnRule, enforce_contract
 from gridframe.sinks.export import export_csv
@@ -135,6 +136,16 @@ def test_stored_files_hold_no_more_rows_than_a_task_can_sort(spark, tmp_path, mo
     assert sum(r["count"] for r in rows) == 90 and max(r["count"] for r in rows) <= 10
 
 
+def test_a_sorted_table_is_written_in_small_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(series, "SORTED_ROWS", 10)
+    spec = TableSpec("t", T.StructType([T.StructField("k", T.LongType())]), partitions=(("p", "k % 2"),), sort_by=("k",))
+    rows = spark.range(0, 200, 1, 1).select((F.col("id") * 77 % 200).alias("k"))
+    stored = Warehouse(spark, str(tmp_path)).replace(rows, spec)
+    files = stored.groupBy(F.input_file_name()).agg(F.count("*").alias("n"), (F.max("k") - F.min("k")).alias("span")).collect()
+    assert sum(f.n for f in files) == 200 and max(f.n for f in files) <= 20
+    assert all(f.span == 2 * (f.n - 1) for f in files)
+
+
 def test_tasks_read_no_more_than_they_can_sort(spark):
     before = {limit: spark.conf.get(limit) for limit in session.TASK_LIMITS}
     try:
