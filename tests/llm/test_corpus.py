@@ -167,6 +167,15 @@ def test_repeated_strings_go_everywhere(spark):
     assert repeated_text.cut_texts(docs, length).columns == docs.columns
 
 
+def test_repeated_strings_go_from_documents_without_an_id(spark):
+    shared, copy = "shared " * 3 + "".join(f"passage {i} " for i in range(20)), "".join(f"copy {i} " for i in range(30))
+    texts = [(None, "one " + shared), (1, "two " + shared), (None, copy), (None, copy), (2, copy[:150] + "end"), (None, "alone " * 3)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = Counter((r.doc_id, r.n_bytes, r.n_bytes - r.n_removed) for r in repeated_text.remove_repeats(docs, 100).collect())
+    # The space before the shared passage is part of it.
+    assert rows == Counter((i, len(t), left) for (i, t), left in zip(texts, (3, 3, 0, 0, 3, 18), strict=True))
+
+
 def test_texts_without_copies_are_not_shuffled(spark):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
